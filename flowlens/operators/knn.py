@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowlens.session import ship_package
+
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("group_key", T.StringType()),
     T.StructField("qid", T.LongType()),
@@ -88,6 +90,7 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int = 5,
     neighbour_rank, tid, distance, neighbour_label``; fewer than ``k`` rows when fewer
     candidates exist.
     """
+    ship_package(queries.sparkSession)
     excl_q = F.col(exclude_col).cast("bigint") if exclude_col else F.lit(-1).cast("bigint")
     excl_t = F.col(exclude_col).cast("bigint") if exclude_col else F.lit(-2).cast("bigint")
     q = queries.select(F.col(group_col).cast("string").alias("group_key"),

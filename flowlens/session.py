@@ -10,7 +10,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "flowlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with adaptive execution, skew-join splitting and UTC time.
 
     On a cluster, pass the master through spark-submit instead and size
@@ -19,6 +20,8 @@ def build_session(master: str = "local[*]", app_name: str = "flowlens",
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -36,13 +39,18 @@ def build_session(master: str = "local[*]", app_name: str = "flowlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for durable state and lineage cuts.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).  A job that
-    needs durable state fails loudly when neither is set, rather than falling back to a
-    machine-local folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).  On a cluster
+    a job that needs durable state fails loudly when neither is set, rather than falling back
+    to a machine-local folder; only a ``local`` master gets a fresh temporary folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own temporary folder is shared by every task.
+        import tempfile
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
