@@ -31,18 +31,14 @@ def parse_double_text(text: Column) -> Column:
 def parse_integer_text(text: Column, data_type: T.DataType) -> Column:
     """Parse integer text, also accepting decimals with a zero fraction such as ``443.0``.
 
-    Empty text, a non-zero fraction, or a value out of range gives NULL.
+    Empty text, a non-zero fraction, or a value out of range gives NULL.  ``text`` should be
+    a column reference: it is used a few times.
     """
-    as_long = text.try_cast("bigint")
     as_double = text.try_cast("double")
-    whole = F.when(
-        as_double.isNotNull() & (~F.isnan(as_double)) & (as_double == F.floor(as_double))
-        & (F.abs(as_double) < F.lit(9.0e18)),
-        as_double.cast("bigint"))
-    value = F.coalesce(as_long, whole)
-    if isinstance(data_type, T.IntegerType):
-        value = F.when(value.between(-2147483648, 2147483647), value.cast("int"))
-    return F.when(text == "", F.lit(None).cast(data_type)).otherwise(value.cast(data_type))
+    whole = F.when((F.abs(as_double) < F.lit(9.0e18)) & (as_double == F.floor(as_double)),
+                   as_double.cast("bigint"))
+    value = F.coalesce(text.try_cast("bigint"), whole)
+    return value.try_cast(data_type)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

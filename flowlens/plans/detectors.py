@@ -3,7 +3,6 @@ recommendation, over exported flows labelled by the headed attack list."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from flowlens.operators.hosts import with_fan
 from flowlens.operators.knn import majority_vote, nearest_neighbours
 from flowlens.operators.labels import ground_truth_scan, truth_keys, with_labels
 from flowlens.schemas import FEATURE_COLUMNS
-from flowlens.session import run_folder
+from flowlens.session import run_folder, stored
 from flowlens.sources.flow_csv import flow_csv_scan
 from flowlens.sources.tables import read_table
 
@@ -33,10 +32,17 @@ def _truth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _splits(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept applications' labelled, standardised flows with split and fold, kept in memory
-    (or on local disk) while one job reuses them; recomputation is deterministic."""
-    return ev.detector_splits(spark, _flows(spark, folder), _truth(spark, folder)) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    """Kept applications' labelled, standardised flows with split and fold, stored once for
+    the stages of one job."""
+    return stored(spark, ev.detector_splits(spark, _flows(spark, folder), _truth(spark, folder)),
+                  "splits")
+
+
+def _predictions(spark: SparkSession, folder: str, schemes: tuple[str, ...],
+                 models: tuple[str, ...] = ev.MODELS) -> DataFrame:
+    """Stored predictions of the given schemes and models."""
+    return stored(spark, ev.predict(_splits(spark, folder), models=models, schemes=schemes),
+                  "predictions")
 
 
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +125,7 @@ def nb_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _holdout_predictions(spark: SparkSession, folder: str, models: tuple[str, ...]) -> DataFrame:
-    return ev.predict(_splits(spark, folder), models=models, schemes=("holdout",))
+    return _predictions(spark, folder, ("holdout",), models)
 
 
 def nb_classify(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,8 +153,7 @@ def knn_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
-    preds = ev.predict(_splits(spark, folder), schemes=("holdout",))
-    return ev.holdout_scores(ev.score(preds))
+    return ev.holdout_scores(ev.score(_predictions(spark, folder, ("holdout",))))
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,24 +163,19 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout counts and metrics per application and model; predictions are stored."""
-    out = run_folder(spark, "holdout")
-    preds = ev.predict(_splits(spark, folder), schemes=("holdout",))
-    preds.write.mode("overwrite").parquet(f"{out}/predictions")
-    stored = spark.read.parquet(f"{out}/predictions")
-    return ev.holdout_scores(ev.score(stored))
+    return _holdout_scores(spark, folder)
 
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold cross-validation counts and metrics per application, fold and model."""
-    preds = ev.predict(_splits(spark, folder), schemes=("cv",))
+    preds = _predictions(spark, folder, ("cv",))
     return ev.cv_scores(ev.score(preds)).select(
         APP, "fold", "model", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1")
 
 
 def confusion_report(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout confusion cells with class names, accuracy and F1."""
-    preds = ev.predict(_splits(spark, folder), schemes=("holdout",))
-    return ev.confusion_report(preds)
+    return ev.confusion_report(_predictions(spark, folder, ("holdout",)))
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,7 +238,7 @@ def score_flows(spark: SparkSession, train_flows: DataFrame, new_flows: DataFram
     together; scaling statistics and models use the training flows.  Returns
     ``source_file, line_no, application_name, knn_prediction, nb_prediction``.
     """
-    cols = ["flow_id", "source_file", "line_no", APP, "ip_src", "ip_dst", *[
+    cols = ["flow_id", "source_file", "line_no", APP, "ip_src", "ip_dst", "protocol", *[
         c for c in FEATURE_COLUMNS if c not in ("fan_out_src", "fan_in_dst")]]
     old = train_flows.withColumn("line_no", F.lit(None).cast("bigint")).select(*cols)
     new = new_flows.withColumn("flow_id", F.lit(None).cast("bigint")).select(*cols)
@@ -250,7 +250,8 @@ def score_flows(spark: SparkSession, train_flows: DataFrame, new_flows: DataFram
         feat.assemble_vectors(with_deg.where(F.col("flow_id").isNotNull())))
     train_vec = feat.apply_standard_scaler(
         feat.assemble_vectors(train_rows, keep=("flow_id", APP, "label")), means, sds) \
-        .withColumn("fold", F.lit(1)).persist(StorageLevel.MEMORY_AND_DISK)
+        .withColumn("fold", F.lit(1))
+    train_vec = stored(spark, train_vec, "training_vectors")
     new_rows = sp.filter_applications(with_deg.where(F.col("flow_id").isNull()), apps)
     new_vec = feat.apply_standard_scaler(
         feat.assemble_vectors(new_rows, keep=("source_file", "line_no", APP)), means, sds)

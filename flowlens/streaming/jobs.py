@@ -22,10 +22,17 @@ ALERT_COLUMNS = ["flow_id", "source_file", "first_timestamp", "ip_src", "port_sr
 
 def flow_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """``flow_records`` as a file stream, with the schema of the stored table."""
-    path = f"{folder.rstrip('/')}/flow_records.parquet"
+    base = folder.rstrip("/")
+    path = f"{base}/flow_records.parquet"
     schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(path))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    # A table stored as a single file: stream its folder, admitting only that file.
+    return reader.option("pathGlobFilter", "flow_records.parquet").parquet(base)
 
 
 def run_attack_alerts(flows: DataFrame, keys: DataFrame, out: str) -> None:
