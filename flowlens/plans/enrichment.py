@@ -191,3 +191,137 @@ def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:
     flows = _flows(spark, folder).select("flow_id", "first_timestamp")
     ranked = global_position(flows, [F.asc_nulls_last("first_timestamp"), F.asc("flow_id")])
     return ranked.select("flow_id", "position")
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views; tests compare the
+# jobs above with these statements.
+FAN_OUT_SQL = """
+SELECT ip_src, count(DISTINCT ip_dst) AS fan_out
+FROM flow_records WHERE ip_src IS NOT NULL GROUP BY ip_src
+"""
+
+FAN_IN_SQL = """
+SELECT ip_dst, count(DISTINCT ip_src) AS fan_in
+FROM flow_records WHERE ip_dst IS NOT NULL GROUP BY ip_dst
+"""
+
+FLOWS_WITH_FAN_SQL = """
+SELECT f.*, coalesce(o.fan_out, 0) AS fan_out_src, coalesce(i.fan_in, 0) AS fan_in_dst
+FROM flow_records f
+LEFT JOIN (""" + FAN_OUT_SQL + """) o ON f.ip_src = o.ip_src
+LEFT JOIN (""" + FAN_IN_SQL + """) i ON f.ip_dst = i.ip_dst
+"""
+
+ATTACH_FAN_FEATURES_SQL = "SELECT flow_id, fan_out_src, fan_in_dst FROM (" + FLOWS_WITH_FAN_SQL + ")"
+
+FAN_RANGES_SQL = """
+SELECT min(fan_out_src) AS min_fan_out_src, max(fan_out_src) AS max_fan_out_src,
+       min(fan_in_dst) AS min_fan_in_dst, max(fan_in_dst) AS max_fan_in_dst
+FROM (""" + FLOWS_WITH_FAN_SQL + ")"
+
+TRUTH_KEYS_SQL = """
+SELECT DISTINCT src_ip AS ip_src, src_port AS port_src, dst_ip AS ip_dst, dst_port AS port_dst,
+       protocol
+FROM attack_records
+WHERE src_ip IS NOT NULL AND src_port IS NOT NULL AND dst_ip IS NOT NULL
+  AND dst_port IS NOT NULL AND protocol IS NOT NULL
+"""
+
+LABELLED_FLOWS_SQL = """
+SELECT f.*, CASE WHEN k.ip_src IS NULL THEN 0 ELSE 1 END AS label
+FROM flow_records f LEFT JOIN (""" + TRUTH_KEYS_SQL + """) k
+  ON f.ip_src = k.ip_src AND f.port_src = k.port_src AND f.ip_dst = k.ip_dst
+ AND f.port_dst = k.port_dst AND f.protocol = k.protocol
+"""
+
+LABEL_FLOWS_SQL = "SELECT flow_id, label FROM (" + LABELLED_FLOWS_SQL + ")"
+
+LABEL_BALANCE_SQL = """
+WITH l AS (""" + LABELLED_FLOWS_SQL + """), c AS (SELECT 0 AS label, 'Normal' AS label_name
+  UNION ALL SELECT 1, 'Attack')
+SELECT c.label, c.label_name, (SELECT count(*) FROM l WHERE l.label = c.label) AS flows,
+  coalesce(100.0 * (SELECT count(*) FROM l WHERE l.label = c.label)
+           / nullif((SELECT count(*) FROM l), 0), 0) AS percent
+FROM c
+"""
+
+GROUND_TRUTH_SCAN_SQL = """
+SELECT first_timestamp_ms, last_timestamp_ms, src_ip AS ip_src, src_port AS port_src,
+       dst_ip AS ip_dst, dst_port AS port_dst, protocol, label
+FROM attack_records
+"""
+
+HOST_DEGREES_SQL = """
+WITH a AS (SELECT ip_src AS address FROM flow_records WHERE ip_src IS NOT NULL
+           UNION SELECT ip_dst FROM flow_records WHERE ip_dst IS NOT NULL)
+SELECT a.address,
+  (SELECT count(DISTINCT ip_dst) FROM flow_records WHERE ip_src = a.address) AS fan_out,
+  (SELECT count(DISTINCT ip_src) FROM flow_records WHERE ip_dst = a.address) AS fan_in,
+  (SELECT count(*) FROM flow_records WHERE ip_src = a.address) AS flows_out,
+  (SELECT count(*) FROM flow_records WHERE ip_dst = a.address) AS flows_in
+FROM a
+"""
+
+TOP_FAN_OUT_SOURCES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY fan_out DESC, ip_src ASC) AS INTEGER) AS rank,
+       ip_src, fan_out
+FROM (""" + FAN_OUT_SQL + """) ORDER BY fan_out DESC, ip_src ASC LIMIT 10
+"""
+
+WINDOWED_FAN_OUT_SQL = """
+SELECT to_timestamp(CAST(floor(first_timestamp / 300) * 300 AS BIGINT)) AS window_start,
+       ip_src, count(DISTINCT ip_dst) AS fan_out, count(*) AS flows
+FROM flow_records WHERE ip_src IS NOT NULL GROUP BY 1, 2
+"""
+
+TRUTH_MATCH_REPORT_SQL = """
+WITH k AS (""" + TRUTH_KEYS_SQL + """)
+SELECT k.*,
+  (SELECT count(*) FROM flow_records f WHERE f.ip_src = k.ip_src AND f.port_src = k.port_src
+     AND f.ip_dst = k.ip_dst AND f.port_dst = k.port_dst AND f.protocol = k.protocol)
+     AS matched,
+  (SELECT count(*) FROM flow_records f WHERE f.ip_dst = k.ip_src AND f.port_dst = k.port_src
+     AND f.ip_src = k.ip_dst AND f.port_src = k.port_dst AND f.protocol = k.protocol)
+     AS reverse_matched
+FROM k
+"""
+
+ATTACK_SUMMARY_BY_APPLICATION_SQL = """
+WITH f AS (SELECT w.*, l.label FROM (""" + FLOWS_WITH_FAN_SQL + """) w
+           JOIN (""" + LABEL_FLOWS_SQL + """) l USING (flow_id))
+SELECT application_name, count(*) AS flows, count(*) FILTER (WHERE label = 1) AS attacks,
+  100.0 * count(*) FILTER (WHERE label = 1) / count(*) AS attack_pct,
+  count(DISTINCT ip_src) FILTER (WHERE label = 1) AS attack_sources,
+  max(fan_out_src) FILTER (WHERE label = 1) AS max_attack_fan_out,
+  avg(fan_out_src) AS avg_fan_out
+FROM f GROUP BY application_name
+"""
+
+CAPTURE_ATTACK_RATES_SQL = """
+SELECT source_file, count(*) AS flows, count(*) FILTER (WHERE label = 1) AS attacks,
+  100.0 * count(*) FILTER (WHERE label = 1) / count(*) AS attack_pct
+FROM (""" + LABELLED_FLOWS_SQL + """) GROUP BY source_file
+"""
+
+APPLICATION_TRAFFIC_SUMMARY_SQL = """
+SELECT application_name, count(*) AS flows, CAST(sum(packets) AS BIGINT) AS packets,
+  CAST(sum(bytes) AS BIGINT) AS bytes, count(DISTINCT ip_src) AS sources,
+  count(*) / (SELECT count(*) FROM flow_records) AS flow_share
+FROM flow_records GROUP BY application_name
+"""
+
+DUPLICATE_FLOW_REPORT_SQL = """
+SELECT min(flow_id) AS first_flow_id, count(*) AS copies FROM flow_records
+GROUP BY source_file, first_timestamp, last_timestamp, ip_src, ip_dst, port_src, port_dst,
+  protocol, application_name, duration, packets, bytes, bytes_rev, packets_src2dst,
+  packets_dst2src, bytes_src2dst, bytes_dst2src, mean_ps, stddev_ps, mean_piat_ms,
+  stddev_piat_ms, syn_packets, ack_packets, fin_packets, rst_packets, psh_packets
+HAVING count(*) >= 2
+"""
+
+PREVIEW_SQL = "SELECT * FROM flow_records ORDER BY flow_id LIMIT 5"
+
+SORT_BY_TIME_SQL = """
+SELECT flow_id, row_number() OVER (ORDER BY first_timestamp ASC NULLS LAST, flow_id) AS position
+FROM flow_records
+"""
