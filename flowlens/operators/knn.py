@@ -62,17 +62,23 @@ def _block_top_k(k: int):
                 d2 += diff * diff
             d2[qexcl_all[start:start + QUERY_CHUNK, None] == texcl[None, :]] = np.inf
             take = min(k, t.shape[0])
-            order = np.argsort(d2, axis=1, kind="stable")[:, :take]
-            rows = np.repeat(np.arange(q.shape[0]), take)
-            cols = order.ravel()
+            # k-th smallest distance per row; every column at or below it is a candidate
+            # (more than k only on ties), then candidates are ordered by distance and
+            # training id (columns are in id order) and the first k kept.
+            kth = np.partition(d2, take - 1, axis=1)[:, take - 1:take]
+            rows, cols = np.nonzero(d2 <= kth)
             dist = d2[rows, cols]
-            keep = np.isfinite(dist)
+            order = np.lexsort((cols, dist, rows))
+            rows, cols, dist = rows[order], cols[order], dist[order]
+            first = np.searchsorted(rows, rows, side="left")
+            keep = ((np.arange(len(rows)) - first) < take) & np.isfinite(dist)
+            rows, cols, dist = rows[keep], cols[keep], dist[keep]
             out.append(pd.DataFrame({
                 "group_key": group_key,
-                "qid": qid_all[start:start + QUERY_CHUNK][rows[keep]],
-                "tid": tid[cols[keep]],
-                "distance": np.sqrt(dist[keep]),
-                "neighbour_label": tlab[cols[keep]],
+                "qid": qid_all[start:start + QUERY_CHUNK][rows],
+                "tid": tid[cols],
+                "distance": np.sqrt(dist),
+                "neighbour_label": tlab[cols],
             }))
         return pd.concat(out, ignore_index=True)
     return run
