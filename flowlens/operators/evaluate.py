@@ -22,6 +22,7 @@ from flowlens.operators.knn import majority_vote, nearest_neighbours
 from flowlens.operators.labels import truth_keys, with_labels
 from flowlens.operators.splits import kept_flows, stratified_split
 from flowlens.schemas import CLASS_NAMES, DEFAULT_FOLDS, DEFAULT_K, DEFAULT_SEED
+from flowlens.session import stored
 
 APP = "application_name"
 MODELS = ("knn", "nb")
@@ -42,10 +43,15 @@ def detector_splits(spark: SparkSession, flows: DataFrame, truth: DataFrame,
     """Labelled, standardised flows of the kept applications with ``split`` and ``fold``.
 
     Fan degrees and scaling use all flows, before the application filter, as the detectors
-    were designed.  ``truth`` is a normalised attack list (``ground_truth_scan``).
+    were designed.  ``truth`` is a normalised attack list (``ground_truth_scan``).  The
+    unscaled vectors are stored once, so fitting the scaler and splitting read the same
+    table instead of recomputing the degree and label joins.
     """
     enriched = with_labels(with_fan(flows), truth_keys(truth))
-    scaled = scaled_vectors(enriched)
+    vec = stored(spark, enriched.select("flow_id", APP, "label", feature_vector()
+                                        .alias("features")), "feature_vectors")
+    means, sds = fit_standard_scaler(vec)
+    scaled = apply_standard_scaler(vec, means, sds)
     return stratified_split(kept_flows(spark, scaled, apps), test_percent, folds, seed)
 
 

@@ -255,8 +255,8 @@ def score_flows(spark: SparkSession, train_flows: DataFrame, new_flows: DataFram
     new_rows = sp.filter_applications(with_deg.where(F.col("flow_id").isNull()), apps)
     new_vec = feat.apply_standard_scaler(
         feat.assemble_vectors(new_rows, keep=("source_file", "line_no", APP)), means, sds)
-    new_vec = global_position(new_vec, [F.asc("source_file"), F.asc("line_no")], "qid") \
-        .withColumn("task", F.lit(0))
+    new_vec = stored(spark, global_position(new_vec, [F.asc("source_file"), F.asc("line_no")],
+                                            "qid").withColumn("task", F.lit(0)), "new_vectors")
     ranges = feature_ranges(train_vec, holdout_task())
     params = nb_parameters(train_vec, holdout_task())
     nb = nb_predict(new_vec, ranges, params).select("qid", F.col("prediction")
