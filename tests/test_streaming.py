@@ -36,3 +36,31 @@ def test_running_label_balance_equals_batch(spark, folder):
     flows = read_table(spark, folder, "flow_records")
     expected = labels.label_balance(labels.with_labels(flows, _keys(spark, folder)))
     assert_same_rows(collect_pandas(got), collect_pandas(expected))
+
+
+def test_stream_assembly_equals_batch_after_restart(spark):
+    from flowlens.operators import flows as fl
+    from flowlens.streaming import flow_assembly as fa
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    out = run_folder(spark, "stream-flows")
+    packets = read_table(spark, folder, "packet_records")
+    captures = read_table(spark, folder, "capture_files")
+    rules = read_table(spark, folder, "app_rules")
+    fa.run_stream(fa.frame_stream(spark, folder), captures, rules, out, lateness="1 minute")
+    # Restarting over the same checkpoint finds no new input and emits nothing twice.
+    fa.run_stream(fa.frame_stream(spark, folder), captures, rules, out, lateness="1 minute")
+    got = fa.close_remaining(spark, packets, captures, rules, out)
+    expected = fl.export_columns(fl.build_flows(fl.capture_scan(packets, captures), rules))
+    assert_same_rows(collect_pandas(got), collect_pandas(expected))
+
+
+def test_flow_starts_follow_the_timeouts():
+    import numpy as np
+    from flowlens.streaming.flow_assembly import flow_starts
+
+    ts = np.array([0, 50_000, 100_000, 150_000, 200_000, 250_000, 300_000, 359_999, 420_000])
+    got = np.flatnonzero(flow_starts(ts, 60_000, 120_000)).tolist()
+    # Active cuts at 150 s and 300 s; 359,999 follows within 60 s; 420,000 is 60,001 later.
+    assert got == [0, 3, 6, 8]
