@@ -274,3 +274,60 @@ def score_new_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Classify newly parsed CSV flows with detectors trained on all exported flows."""
     new = flow_csv_scan(read_table(spark, folder, "flow_lines"))
     return score_flows(spark, _flows(spark, folder), new, _truth(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views.  Split sizes are
+# fixed by the class counts, so they can be stated without choosing rows.
+FILTER_APPLICATIONS_SQL = """
+SELECT flow_id, application_name FROM flow_records
+WHERE application_name IN ('HTTP', 'IMAP', 'DNS', 'SMTP', 'ICMP', 'SSH', 'FTP')
+"""
+
+DROP_SMALL_GROUPS_SQL = """
+WITH apps(application_name) AS (VALUES ('HTTP'), ('IMAP'), ('DNS'), ('SMTP'), ('ICMP'),
+  ('SSH'), ('FTP'))
+SELECT a.application_name, count(f.flow_id) AS flows, count(f.flow_id) >= 2 AS kept
+FROM apps a LEFT JOIN flow_records f USING (application_name)
+GROUP BY a.application_name
+"""
+
+SPLIT_SIZES_SQL = """
+WITH keys AS (
+  SELECT DISTINCT src_ip, src_port, dst_ip, dst_port, protocol FROM attack_records
+  WHERE src_ip IS NOT NULL AND src_port IS NOT NULL AND dst_ip IS NOT NULL
+    AND dst_port IS NOT NULL AND protocol IS NOT NULL),
+labelled AS (
+  SELECT f.application_name, CASE WHEN k.src_ip IS NULL THEN 0 ELSE 1 END AS label
+  FROM flow_records f LEFT JOIN keys k ON f.ip_src = k.src_ip AND f.port_src = k.src_port
+   AND f.ip_dst = k.dst_ip AND f.port_dst = k.dst_port AND f.protocol = k.protocol
+  WHERE f.application_name IN ('HTTP', 'IMAP', 'DNS', 'SMTP', 'ICMP', 'SSH', 'FTP')),
+counts AS (SELECT application_name, label, count(*) AS n_c FROM labelled GROUP BY ALL),
+sized AS (
+  SELECT *, sum(n_c) OVER w AS n,
+    sum(n_c) OVER w - (sum(n_c) OVER w * 20 + 99) // 100 AS n_train
+  FROM counts WINDOW w AS (PARTITION BY application_name)),
+based AS (
+  SELECT *, (n_c * n_train) // n AS base, (n_c * n_train) % n AS rem FROM sized),
+ranked AS (
+  SELECT *, n_train - sum(base) OVER (PARTITION BY application_name) AS leftover,
+    row_number() OVER (PARTITION BY application_name ORDER BY rem DESC, label) AS rr
+  FROM based),
+quota AS (
+  SELECT application_name, label, n_c, n,
+    base + CASE WHEN rr <= leftover THEN 1 ELSE 0 END AS train_c FROM ranked WHERE n >= 2)
+"""
+
+SPLIT_SUMMARY_SQL = SPLIT_SIZES_SQL + """
+SELECT application_name, max(n) AS flows, sum(train_c) AS train_rows,
+  max(n) - sum(train_c) AS test_rows,
+  coalesce(sum(train_c) FILTER (WHERE label = 1), 0) AS train_attacks,
+  coalesce(sum(n_c - train_c) FILTER (WHERE label = 1), 0) AS test_attacks
+FROM quota GROUP BY application_name
+"""
+
+SINGLE_CLASS_FALLBACK_SQL = SPLIT_SIZES_SQL + """
+SELECT application_name, CAST(count(*) FILTER (WHERE train_c > 0) AS INTEGER) AS train_classes,
+  CASE WHEN count(*) FILTER (WHERE train_c > 0) = 1
+       THEN CAST(min(label) FILTER (WHERE train_c > 0) AS INTEGER) END AS fallback_label
+FROM quota GROUP BY application_name
+"""

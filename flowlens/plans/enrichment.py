@@ -325,3 +325,16 @@ SORT_BY_TIME_SQL = """
 SELECT flow_id, row_number() OVER (ORDER BY first_timestamp ASC NULLS LAST, flow_id) AS position
 FROM flow_records
 """
+
+FLOW_CONSISTENCY_CHECK_SQL = """
+SELECT flow_id, 'packets' AS "check" FROM flow_records
+  WHERE packets <> packets_src2dst + packets_dst2src
+UNION ALL SELECT flow_id, 'bytes' FROM flow_records WHERE bytes <> bytes_src2dst + bytes_dst2src
+UNION ALL SELECT flow_id, 'bytes_rev' FROM flow_records WHERE bytes_rev <> bytes_dst2src
+UNION ALL SELECT flow_id, 'time_order' FROM flow_records
+  WHERE NOT isnan(first_timestamp) AND NOT isnan(last_timestamp)
+    AND last_timestamp < first_timestamp
+UNION ALL SELECT flow_id, 'duration' FROM flow_records
+  WHERE NOT isnan(first_timestamp) AND NOT isnan(last_timestamp) AND NOT isnan(duration)
+    AND abs(duration - (last_timestamp - first_timestamp)) > 0.0015
+"""

@@ -226,3 +226,28 @@ def incremental_capture_extraction(spark: SparkSession, folder: str) -> DataFram
             read_table(spark, folder, "app_rules"))
     extract_incrementally(spark, *args, out)
     return extract_incrementally(spark, *args, out)
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views.
+CAPTURE_SCAN_SQL = """
+SELECT DISTINCT ON (p.capture_file, p.packet_no) p.capture_file, p.packet_no, p.ts, p.ip_src,
+  p.ip_dst, coalesce(p.port_src, 0) AS port_src, coalesce(p.port_dst, 0) AS port_dst,
+  p.protocol, p.length, p.tcp_flags
+FROM packet_records p JOIN capture_files c USING (capture_file)
+WHERE (c.capture_file LIKE '%.pcap' OR c.capture_file LIKE '%.pcapng')
+  AND c.magic IN ('a1b2c3d4', 'd4c3b2a1', '0a0d0d0a')
+  AND p.protocol IS NOT NULL AND p.ip_src IS NOT NULL AND p.ip_dst IS NOT NULL
+"""
+
+CAPTURE_QUALITY_REPORT_SQL = """
+WITH f AS (SELECT DISTINCT ON (capture_file, packet_no) * FROM packet_records),
+o AS (SELECT *, lag(ts) OVER (PARTITION BY capture_file ORDER BY packet_no) AS prev_ts FROM f)
+SELECT capture_file,
+  (SELECT count(*) FROM packet_records r WHERE r.capture_file = o.capture_file) AS rows,
+  count(*) AS frames,
+  (SELECT count(*) FROM packet_records r WHERE r.capture_file = o.capture_file) - count(*)
+    AS repeated_rows,
+  count(*) FILTER (WHERE protocol IS NULL OR ip_src IS NULL OR ip_dst IS NULL) AS non_ip_frames,
+  count(*) FILTER (WHERE ts < prev_ts) AS out_of_order, min(ts) AS first_ts, max(ts) AS last_ts
+FROM o GROUP BY capture_file
+"""

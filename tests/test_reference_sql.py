@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from flowlens.plans import detectors as de
 from flowlens.plans import enrichment as en
+from flowlens.plans import extraction as ex
 from tests.conftest import assert_same_rows, collect_pandas
 
 CASES = [
@@ -26,6 +28,13 @@ CASES = [
     (en.duplicate_flow_report, en.DUPLICATE_FLOW_REPORT_SQL),
     (en.preview, en.PREVIEW_SQL),
     (en.sort_by_time, en.SORT_BY_TIME_SQL),
+    (en.flow_consistency_check, en.FLOW_CONSISTENCY_CHECK_SQL),
+    (ex.capture_scan, ex.CAPTURE_SCAN_SQL),
+    (ex.capture_quality_report, ex.CAPTURE_QUALITY_REPORT_SQL),
+    (de.filter_applications, de.FILTER_APPLICATIONS_SQL),
+    (de.drop_small_groups, de.DROP_SMALL_GROUPS_SQL),
+    (de.split_summary, de.SPLIT_SUMMARY_SQL),
+    (de.single_class_fallback, de.SINGLE_CLASS_FALLBACK_SQL),
 ]
 
 
