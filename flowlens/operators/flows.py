@@ -42,18 +42,21 @@ def admitted_captures(captures: DataFrame) -> DataFrame:
                           & F.col("magic").isin(CAPTURE_MAGICS))
 
 
-def capture_scan(packets: DataFrame, captures: DataFrame) -> DataFrame:
+def capture_scan(packets: DataFrame, captures: DataFrame, dedupe: bool = True) -> DataFrame:
     """IP frames of admitted captures, each (capture_file, packet_no) once, NULL ports as 0.
 
     Rows equal in capture file and frame number are copies, so keeping one per pair removes
     exact repeats.  The capture list holds one row per file and joins by semi join; adaptive
-    execution broadcasts it when small.
+    execution broadcasts it when small.  With ``dedupe=False`` copies are kept, for flow
+    assembly, which drops them during its own sorted pass instead of shuffling for it.
     """
     admitted = admitted_captures(captures).select("capture_file")
     ip_frames = packets.where(F.col("protocol").isNotNull() & F.col("ip_src").isNotNull()
                               & F.col("ip_dst").isNotNull())
-    return (ip_frames.join(admitted, "capture_file", "left_semi")
-            .dropDuplicates(["capture_file", "packet_no"])
+    joined = ip_frames.join(admitted, "capture_file", "left_semi")
+    if dedupe:
+        joined = joined.dropDuplicates(["capture_file", "packet_no"])
+    return (joined
             .select("capture_file", "packet_no", "ts", "ip_src", "ip_dst",
                     F.coalesce("port_src", F.lit(0)).cast("int").alias("port_src"),
                     F.coalesce("port_dst", F.lit(0)).cast("int").alias("port_dst"),
@@ -93,7 +96,20 @@ def _flow_walker(key_cols: list[str], idle_ms: int, active_ms: int):
 
     def walk(batches):
         carry = None  # (key tuple, last ts, session no, flow no, flow start ts)
+        last_frame = None  # (capture_file, packet_no) of the previous row
         for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            # Copies of a frame sort next to each other: keep the first.
+            cf = pdf["capture_file"].to_numpy()
+            pn = pdf["packet_no"].to_numpy()
+            repeat = np.zeros(len(pdf), dtype=bool)
+            repeat[1:] = (cf[1:] == cf[:-1]) & (pn[1:] == pn[:-1])
+            if last_frame is not None:
+                repeat[0] = cf[0] == last_frame[0] and pn[0] == last_frame[1]
+            last_frame = (cf[-1], pn[-1])
+            if repeat.any():
+                pdf = pdf[~repeat].reset_index(drop=True)
             n = len(pdf)
             if n == 0:
                 continue
@@ -170,6 +186,91 @@ def assign_flows(frames: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
     return ordered.mapInPandas(_flow_walker(CONVERSATION_KEY, idle_ms, active_ms), schema)
 
 
+SEGMENT_FIELDS = [
+    T.StructField("first_ms", T.LongType()), T.StructField("last_ms", T.LongType()),
+    T.StructField("packets", T.LongType()), T.StructField("bytes", T.LongType()),
+    T.StructField("first_from_a", T.BooleanType()),
+    T.StructField("packets_a", T.LongType()), T.StructField("packets_b", T.LongType()),
+    T.StructField("bytes_a", T.LongType()), T.StructField("bytes_b", T.LongType()),
+    T.StructField("mean_ps", T.DoubleType()), T.StructField("stddev_ps", T.DoubleType()),
+    T.StructField("mean_piat_ms", T.DoubleType()), T.StructField("stddev_piat_ms", T.DoubleType()),
+    *[T.StructField(name, T.LongType()) for name in TCP_FLAG_BITS],
+]
+
+
+def _segment_stats(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Per-flow figures of walked frames holding whole flows, contiguous and in order."""
+    starts = np.flatnonzero(pdf["flow_start"].to_numpy(bool))
+    n = np.diff(np.append(starts, len(pdf)))
+    seg = np.repeat(np.arange(len(starts)), n)
+    ts = pdf["ts_ms"].to_numpy(np.int64)
+    length = pdf["length"].to_numpy(np.float64)
+    a = pdf["from_a"].to_numpy(bool)
+    last = starts + n - 1
+
+    def seg_sum(x):
+        return np.add.reduceat(x, starts) if len(starts) else np.zeros(0)
+
+    mean_ps = seg_sum(length) / n
+    dev = length - mean_ps[seg]
+    var_ps = np.where(n > 1, seg_sum(dev * dev) / np.maximum(n - 1, 1), 0.0)
+    gap = pdf["gap_ms"].to_numpy(np.float64)
+    has_gap = ~np.isnan(gap)
+    gaps = np.where(has_gap, gap, 0.0)
+    n_gap = n - 1
+    mean_gap = np.where(n_gap > 0, seg_sum(gaps) / np.maximum(n_gap, 1), 0.0)
+    gdev = np.where(has_gap, gaps - mean_gap[seg], 0.0)
+    var_gap = np.where(n_gap > 1, seg_sum(gdev * gdev) / np.maximum(n_gap - 1, 1), 0.0)
+    flags = pd.to_numeric(pdf["tcp_flags"], errors="coerce").fillna(0).to_numpy(np.int64)
+    out = {c: pdf[c].to_numpy()[starts] for c in FLOW_KEY}
+    out.update(
+        first_ms=ts[starts], last_ms=ts[last], packets=n.astype(np.int64),
+        bytes=seg_sum(length).astype(np.int64), first_from_a=a[starts],
+        packets_a=seg_sum(a.astype(np.int64)), packets_b=n - seg_sum(a.astype(np.int64)),
+        bytes_a=seg_sum(np.where(a, length, 0.0)).astype(np.int64),
+        bytes_b=seg_sum(np.where(a, 0.0, length)).astype(np.int64),
+        mean_ps=mean_ps, stddev_ps=np.sqrt(var_ps), mean_piat_ms=mean_gap,
+        stddev_piat_ms=np.sqrt(var_gap))
+    for name, bit in TCP_FLAG_BITS.items():
+        out[name] = seg_sum(((flags & bit) != 0).astype(np.int64))
+    return pd.DataFrame(out)
+
+
+def _flow_assembler(key_cols: list[str], idle_ms: int, active_ms: int):
+    """Walk sorted frames and emit each flow once all its frames have been seen."""
+    walk = _flow_walker(key_cols, idle_ms, active_ms)
+
+    def assemble(batches):
+        held = None
+        for walked in walk(batches):
+            frames = walked if held is None else pd.concat([held, walked], ignore_index=True)
+            starts = np.flatnonzero(frames["flow_start"].to_numpy(bool))
+            cut = starts[-1] if len(starts) else 0
+            # The last flow may continue in the next batch; hold its frames back.
+            held = frames.iloc[cut:].reset_index(drop=True)
+            if cut:
+                yield _segment_stats(frames.iloc[:cut].reset_index(drop=True))
+        if held is not None and len(held):
+            yield _segment_stats(held)
+    return assemble
+
+
+def assemble_flows(frames: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
+                   active_ms: int = ACTIVE_TIMEOUT_MS) -> DataFrame:
+    """Per-flow figures straight from the sorted walk: one shuffle (on the conversation) for
+    the whole assembly, copies of a frame dropped on the way, no per-frame output."""
+    ship_package(frames.sparkSession)
+    keyed = with_conversation_key(frames)
+    ordered = (keyed.repartition(*CONVERSATION_KEY)
+               .sortWithinPartitions(*CONVERSATION_KEY, "ts_ms", "packet_no"))
+    key_fields = [f for f in keyed.schema.fields if f.name in CONVERSATION_KEY]
+    key_fields = sorted(key_fields, key=lambda f: CONVERSATION_KEY.index(f.name))
+    schema = T.StructType(key_fields + [T.StructField("flow_no", T.IntegerType())]
+                          + SEGMENT_FIELDS)
+    return _orient(ordered.mapInPandas(
+        _flow_assembler(CONVERSATION_KEY, idle_ms, active_ms), schema))
+
+
 def flow_aggregates(assigned: DataFrame) -> DataFrame:
     """One row per flow (``FLOW_KEY``) with every meter figure except the application."""
     first = F.struct("ts_ms", "packet_no")
@@ -188,6 +289,11 @@ def flow_aggregates(assigned: DataFrame) -> DataFrame:
         F.coalesce(F.avg("gap_ms"), F.lit(0.0)).alias("mean_piat_ms"),
         F.coalesce(F.stddev_samp("gap_ms"), F.lit(0.0)).alias("stddev_piat_ms"),
         *flags.values())
+    return _orient(agg)
+
+
+def _orient(agg: DataFrame) -> DataFrame:
+    """Per-flow figures by endpoint to the exported orientation (source = first sender)."""
     fa = F.col("first_from_a")
     return agg.select(
         *FLOW_KEY,
@@ -244,8 +350,9 @@ def name_applications(flows: DataFrame, rules: DataFrame, unknown: str = "Unknow
 
 def build_flows(frames: DataFrame, rules: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
                 active_ms: int = ACTIVE_TIMEOUT_MS) -> DataFrame:
-    """Admitted frames to flow records: the flow key plus the 25 exported columns."""
-    flows = name_applications(flow_aggregates(assign_flows(frames, idle_ms, active_ms)), rules)
+    """Admitted frames (copies allowed) to flow records: the flow key plus the 25 exported
+    columns."""
+    flows = name_applications(assemble_flows(frames, idle_ms, active_ms), rules)
     return flows.select(*FLOW_KEY, *[c for c in FLOW_COLUMNS if c not in FLOW_KEY])
 
 

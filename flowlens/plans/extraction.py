@@ -12,17 +12,18 @@ from flowlens.session import run_folder
 from flowlens.sources.tables import read_table
 
 
-def _frames(spark: SparkSession, folder: str) -> DataFrame:
+def _frames(spark: SparkSession, folder: str, dedupe: bool = True) -> DataFrame:
     return fl.capture_scan(read_table(spark, folder, "packet_records"),
-                           read_table(spark, folder, "capture_files"))
+                           read_table(spark, folder, "capture_files"), dedupe)
 
 
 def _assigned(spark: SparkSession, folder: str) -> DataFrame:
-    return fl.assign_flows(_frames(spark, folder))
+    # The sorted walk drops copies itself, so no separate de-duplication shuffle.
+    return fl.assign_flows(_frames(spark, folder, dedupe=False))
 
 
 def _aggregates(spark: SparkSession, folder: str) -> DataFrame:
-    return fl.flow_aggregates(_assigned(spark, folder))
+    return fl.assemble_flows(_frames(spark, folder, dedupe=False))
 
 
 def capture_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +85,8 @@ def flow_application(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_flows(spark: SparkSession, folder: str) -> DataFrame:
     """All admitted frames assembled into 25-column flow records."""
-    flows = fl.build_flows(_frames(spark, folder), read_table(spark, folder, "app_rules"))
+    flows = fl.build_flows(_frames(spark, folder, dedupe=False),
+                           read_table(spark, folder, "app_rules"))
     return fl.export_columns(flows)
 
 
@@ -138,7 +140,8 @@ def run_extraction(spark: SparkSession, packets: DataFrame, captures: DataFrame,
     so the assembly runs a single time and later steps do not depend on its lineage.  An
     unreadable capture only shows up as 'error' in the manifest.
     """
-    flows = fl.export_columns(fl.build_flows(fl.capture_scan(packets, captures), rules))
+    flows = fl.export_columns(fl.build_flows(fl.capture_scan(packets, captures, dedupe=False),
+                                             rules))
     flows.write.mode("overwrite").parquet(f"{out}/flow_table")
     stored = spark.read.parquet(f"{out}/flow_table")
     write_flow_files(stored, out)
@@ -199,7 +202,8 @@ def extract_incrementally(spark: SparkSession, packets: DataFrame, captures: Dat
     if pending.limit(1).count():
         run_id = uuid.uuid4().hex[:12]
         names = pending.select("capture_file")
-        frames = fl.capture_scan(packets.join(names, "capture_file", "left_semi"), captures)
+        frames = fl.capture_scan(packets.join(names, "capture_file", "left_semi"), captures,
+                                 dedupe=False)
         flows = fl.export_columns(fl.build_flows(frames, rules))
         (flows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("capture_file").parquet(f"{out}/flows"))

@@ -122,3 +122,29 @@ def test_application_rules_order(spark):
     got = [r.application_name for r in fl.name_applications(flows, rules).orderBy(
         "protocol", "port_src").collect()]
     assert got == ["ICMP", "Unknown", "HTTP", "HTTP", "DNS"]
+
+
+def test_assembly_drops_copies_itself(spark, folder):
+    packets = read_table(spark, folder, "packet_records")
+    captures = read_table(spark, folder, "capture_files")
+    rules = _rules(spark, folder)
+    raw = fl.build_flows(fl.capture_scan(packets, captures, dedupe=False), rules)
+    clean = fl.build_flows(fl.capture_scan(packets, captures), rules)
+    assert raw.count() == clean.count()
+    assert raw.exceptAll(clean).count() == 0
+
+
+def test_per_flow_pass_equals_per_frame_aggregation(spark, folder):
+    frames = fl.capture_scan(read_table(spark, folder, "packet_records"),
+                             read_table(spark, folder, "capture_files"))
+    a = fl.assemble_flows(frames).toPandas()
+    b = fl.flow_aggregates(fl.assign_flows(frames)).toPandas()
+    key = ["capture_file", "protocol", "end_a_ip", "end_a_port", "end_b_ip", "end_b_port",
+           "flow_no"]
+    m = a.merge(b, on=key, suffixes=("", "_agg"))
+    assert len(m) == len(a) == len(b)
+    for c in [c for c in a.columns if c not in key]:
+        if a[c].dtype.kind == "f":
+            assert np.allclose(m[c], m[c + "_agg"], rtol=1e-9, atol=1e-9), c
+        else:
+            assert (m[c] == m[c + "_agg"]).all(), c
