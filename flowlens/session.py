@@ -65,10 +65,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (the programmatic ``--py-files``).
+    """Make this package importable in Python workers of a local session.
 
-    Zips the installed package once per session into a new temporary folder on the driver and
-    registers it with ``addPyFile``; Spark copies it to every executor.
+    Zips the package once per session into a new temporary folder and registers it with
+    ``addPyFile``.  On a cluster the package is shipped with ``spark-submit --py-files``
+    instead, so nothing is done there.
     """
     import os
     import tempfile
@@ -76,6 +77,8 @@ def ship_package(spark: SparkSession) -> None:
 
     if getattr(spark, "_flowlens_shipped", False):
         return
+    if not spark.sparkContext.master.startswith("local"):
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="flowlens-pkg-")
     archive = os.path.join(folder, "flowlens.zip")
