@@ -53,6 +53,7 @@ def test_idle_cut_is_inclusive_and_active_clock_restarts(spark, folder):
 
 
 def test_captures_admitted_and_repeats_removed(spark):
+    # Made-up capture list: two admitted captures, an unknown magic and a partial download.
     captures = [("a.pcap", "a1b2c3d4", 1, 1, 1, EPOCH), ("b.pcapng", "0a0d0d0a", 1, 1, 1, EPOCH),
                 ("c.pcap", "ffffffff", 1, 1, 1, EPOCH), ("d.pcap.partial", "a1b2c3d4", 1, 1, 1, EPOCH)]
     rows = []
@@ -113,6 +114,7 @@ def test_extract_flows_matches_frame_loop(spark, folder):
 
 
 def test_application_rules_order(spark):
+    # Made-up rules and flows covering destination port, source port and protocol-only rules.
     rules = spark.createDataFrame(
         [(1, 6, 80, "HTTP"), (2, 17, 53, "DNS"), (3, 1, None, "ICMP")],
         "rule_id bigint, protocol int, port int, application_name string")
