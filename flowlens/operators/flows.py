@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -198,7 +199,7 @@ SEGMENT_FIELDS = [
 ]
 
 
-def _segment_stats(pdf: pd.DataFrame) -> pd.DataFrame:
+def _segment_stats(pdf: pd.DataFrame, key: list[str]) -> pd.DataFrame:
     """Per-flow figures of walked frames holding whole flows, contiguous and in order."""
     starts = np.flatnonzero(pdf["flow_start"].to_numpy(bool))
     n = np.diff(np.append(starts, len(pdf)))
@@ -222,7 +223,7 @@ def _segment_stats(pdf: pd.DataFrame) -> pd.DataFrame:
     gdev = np.where(has_gap, gaps - mean_gap[seg], 0.0)
     var_gap = np.where(n_gap > 1, seg_sum(gdev * gdev) / np.maximum(n_gap - 1, 1), 0.0)
     flags = pd.to_numeric(pdf["tcp_flags"], errors="coerce").fillna(0).to_numpy(np.int64)
-    out = {c: pdf[c].to_numpy()[starts] for c in FLOW_KEY}
+    out = {c: pdf[c].to_numpy()[starts] for c in key}
     out.update(
         first_ms=ts[starts], last_ms=ts[last], packets=n.astype(np.int64),
         bytes=seg_sum(length).astype(np.int64), first_from_a=a[starts],
@@ -239,6 +240,7 @@ def _segment_stats(pdf: pd.DataFrame) -> pd.DataFrame:
 def _flow_assembler(key_cols: list[str], idle_ms: int, active_ms: int):
     """Walk sorted frames and emit each flow once all its frames have been seen."""
     walk = _flow_walker(key_cols, idle_ms, active_ms)
+    out_key = key_cols + ["flow_no"]
 
     def assemble(batches):
         held = None
@@ -249,26 +251,62 @@ def _flow_assembler(key_cols: list[str], idle_ms: int, active_ms: int):
             # The last flow may continue in the next batch; hold its frames back.
             held = frames.iloc[cut:].reset_index(drop=True)
             if cut:
-                yield _segment_stats(frames.iloc[:cut].reset_index(drop=True))
+                yield _segment_stats(frames.iloc[:cut].reset_index(drop=True), out_key)
         if held is not None and len(held):
-            yield _segment_stats(held)
+            yield _segment_stats(held, out_key)
     return assemble
 
 
+def conversation_pieces(keyed: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
+                        slab_ms: int = 3_600_000) -> DataFrame:
+    """``piece`` number of every (conversation, time slab), from 1.
+
+    A new piece starts at a slab whose first frame comes ``idle_ms`` or more after the last
+    frame of the conversation's previous non-empty slab: that frame starts a session, so the
+    pieces can be walked independently.  The table has one row per conversation and slab
+    (aggregated map-side), so its window is small even for a conversation with a large share
+    of all frames.
+    """
+    slabs = keyed.groupBy(*CONVERSATION_KEY, F.floor(F.col("ts_ms") / slab_ms).alias("slab")) \
+        .agg(F.min("ts_ms").alias("_first"), F.max("ts_ms").alias("_last"))
+    w = Window.partitionBy(*CONVERSATION_KEY).orderBy("slab")
+    prev_last = F.lag("_last").over(w)
+    starts = slabs.withColumn(
+        "_start", (prev_last.isNull() | (F.col("_first") - prev_last >= idle_ms)).cast("int"))
+    return starts.select(*CONVERSATION_KEY, "slab", F.sum("_start").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int").alias("piece"))
+
+
 def assemble_flows(frames: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
-                   active_ms: int = ACTIVE_TIMEOUT_MS) -> DataFrame:
-    """Per-flow figures straight from the sorted walk: one shuffle (on the conversation) for
-    the whole assembly, copies of a frame dropped on the way, no per-frame output."""
+                   active_ms: int = ACTIVE_TIMEOUT_MS, slab_ms: int = 3_600_000) -> DataFrame:
+    """Per-flow figures straight from the sorted walk, copies of a frame dropped on the way.
+
+    Frames are partitioned by conversation and piece (see ``conversation_pieces``), so a busy
+    conversation with idle gaps is spread over many tasks; each piece's flows are numbered
+    locally and shifted by the flow counts of the conversation's earlier pieces.
+    """
     ship_package(frames.sparkSession)
     keyed = with_conversation_key(frames)
-    ordered = (keyed.repartition(*CONVERSATION_KEY)
-               .sortWithinPartitions(*CONVERSATION_KEY, "ts_ms", "packet_no"))
-    key_fields = [f for f in keyed.schema.fields if f.name in CONVERSATION_KEY]
-    key_fields = sorted(key_fields, key=lambda f: CONVERSATION_KEY.index(f.name))
-    schema = T.StructType(key_fields + [T.StructField("flow_no", T.IntegerType())]
-                          + SEGMENT_FIELDS)
-    return _orient(ordered.mapInPandas(
-        _flow_assembler(CONVERSATION_KEY, idle_ms, active_ms), schema))
+    pieces = conversation_pieces(keyed, idle_ms, slab_ms)
+    placed = keyed.withColumn("slab", F.floor(F.col("ts_ms") / slab_ms)).join(
+        pieces, [*CONVERSATION_KEY, "slab"]).drop("slab")
+    walk_key = [*CONVERSATION_KEY, "piece"]
+    ordered = (placed.repartition(*walk_key)
+               .sortWithinPartitions(*walk_key, "ts_ms", "packet_no"))
+    key_fields = {f.name: f for f in placed.schema.fields}
+    schema = T.StructType([key_fields[c] for c in walk_key]
+                          + [T.StructField("flow_no", T.IntegerType())] + SEGMENT_FIELDS)
+    # Read twice (piece counts and numbering); kept so the walk runs once.  Recomputing a
+    # lost block is deterministic.
+    local = ordered.mapInPandas(_flow_assembler(walk_key, idle_ms, active_ms), schema) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    counts = local.groupBy(*walk_key).agg(F.max("flow_no").alias("_n"))
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*CONVERSATION_KEY).orderBy("piece")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+    numbered = local.join(offsets, walk_key).withColumn(
+        "flow_no", (F.col("flow_no") + F.col("_offset")).cast("int")).drop("piece", "_offset")
+    return _orient(numbered)
 
 
 def flow_aggregates(assigned: DataFrame) -> DataFrame:
