@@ -171,20 +171,37 @@ def _flow_walker(key_cols: list[str], idle_ms: int, active_ms: int):
 
 
 def assign_flows(frames: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
-                 active_ms: int = ACTIVE_TIMEOUT_MS) -> DataFrame:
+                 active_ms: int = ACTIVE_TIMEOUT_MS, slab_ms: int = 3_600_000) -> DataFrame:
     """Frames (``capture_scan`` output) with conversation key, session and flow numbers.
 
     Adds ``ts_ms``, the endpoint columns, ``from_a``, ``session_no`` and ``flow_no`` (both from
     1 within the conversation), ``session_start``, ``flow_start`` and ``gap_ms`` (time since
-    the previous frame of the same flow, NULL at a flow's first frame).  One shuffle, on the
-    conversation key; the sort and the walk run inside each partition.
+    the previous frame of the same flow, NULL at a flow's first frame).  Copies of a frame
+    are dropped.  Frames are walked per conversation piece (see ``conversation_pieces``), so
+    a busy conversation is spread over tasks; numbers are shifted by per-piece offsets.
     """
     ship_package(frames.sparkSession)
     keyed = with_conversation_key(frames)
-    ordered = (keyed.repartition(*CONVERSATION_KEY)
-               .sortWithinPartitions(*CONVERSATION_KEY, "ts_ms", "packet_no"))
-    schema = T.StructType(keyed.schema.fields + ASSIGNED_FIELDS)
-    return ordered.mapInPandas(_flow_walker(CONVERSATION_KEY, idle_ms, active_ms), schema)
+    pieces = conversation_pieces(keyed, idle_ms, slab_ms)
+    placed = keyed.withColumn("slab", F.floor(F.col("ts_ms") / slab_ms)).join(
+        pieces, [*CONVERSATION_KEY, "slab"]).drop("slab")
+    walk_key = [*CONVERSATION_KEY, "piece"]
+    ordered = (placed.repartition(*walk_key)
+               .sortWithinPartitions(*walk_key, "ts_ms", "packet_no"))
+    schema = T.StructType(placed.schema.fields + ASSIGNED_FIELDS)
+    # Read twice (piece counts and numbering); kept so the walk runs once.
+    local = ordered.mapInPandas(_flow_walker(walk_key, idle_ms, active_ms), schema) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    before = Window.partitionBy(*CONVERSATION_KEY).orderBy("piece").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = local.groupBy(*walk_key).agg(
+        F.max("session_no").alias("_s"), F.max("flow_no").alias("_f")).select(
+        *walk_key, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_off"),
+        F.coalesce(F.sum("_f").over(before), F.lit(0)).alias("_f_off"))
+    return (local.join(offsets, walk_key)
+            .withColumn("session_no", (F.col("session_no") + F.col("_s_off")).cast("int"))
+            .withColumn("flow_no", (F.col("flow_no") + F.col("_f_off")).cast("int"))
+            .select(*keyed.columns, *[f.name for f in ASSIGNED_FIELDS]))
 
 
 SEGMENT_FIELDS = [
