@@ -1,12 +1,17 @@
-"""Exact k-nearest-neighbour search within groups, as a blocked join.
+"""Exact k-nearest-neighbour search within groups, as a pruned blocked join.
 
-Each group's query rows and training rows are hashed into blocks of at most ``block_rows``
-rows; the number of blocks follows the group's size, so one task never holds more than two
-blocks however large a group is.  Every (query block, training block) pair of a group meets in
-one ``cogroup``; NumPy computes the distances there and keeps only the ``k`` best candidates of
-each query row.  A final window over each query row's candidates (at most k per training
-block) keeps the global top ``k``.  The result is exact: every query row is compared with every
-eligible training row of its group, and nothing is sampled or capped.
+Each group's query rows and training rows are binned by their distance from the origin and
+split by hash into blocks of about ``block_rows`` rows; the number of blocks follows the
+group's size, so one task never holds more than two blocks however large a group is.  Each
+(query block, training block) pair that is compared meets in one ``cogroup``; NumPy computes
+the distances there and keeps only the ``k`` best candidates of each query row.  A final window
+over each query row's candidates (at most k per training block) keeps the global top ``k``.
+
+A first pass against one nearby block bounds each query row's k-th neighbour distance; the
+triangle inequality then rules out whole training bins whose radii lie further than that bound
+from the query's, so most block pairs of a large group are never compared.  Pruning only skips
+rows that provably cannot be among the ``k`` nearest: the result is exact, and nothing is
+sampled or capped.
 
 Distances are Euclidean over single-precision features widened to double, squared differences
 summed in slot order; equal distances are broken by the lower training id.
@@ -84,9 +89,37 @@ def _block_top_k(k: int):
     return run
 
 
+def _norm(features: str) -> F.Column:
+    """Euclidean length of an array<float> column, in double precision."""
+    return F.sqrt(F.aggregate(F.col(features), F.lit(0.0).cast("double"),
+                              lambda acc, x: acc + x.cast("double") * x.cast("double")))
+
+
+def _bin_of(radius: str) -> F.Column:
+    """Index of the radius bin: the number of boundaries strictly below the radius."""
+    return F.size(F.filter(F.col("bounds"), lambda b: b < F.col(radius))).cast("int")
+
+
+def _search(qx: DataFrame, t_rows: DataFrame, k: int) -> DataFrame:
+    """Top-``k`` candidates of every query row within each (query block, training block)
+    pair it visits; ``qx`` holds one query row per visit, keyed ``group_key, qbin, qsub,
+    tbin, tsub``, and each training block is sent to every query block that visits it."""
+    keys = ["group_key", "qbin", "qsub", "tbin", "tsub"]
+    pairs = qx.select(*keys).distinct()
+    # The training side takes its query-block keys from the visits; fresh aliases keep the
+    # cogroup keys of the two sides distinct.
+    fresh = [F.col(c).alias(c) for c in keys]
+    qx = qx.select(*fresh, "qid", "q_features", "q_excl")
+    tx = t_rows.join(pairs, ["group_key", "tbin", "tsub"]).select(
+        *fresh, "tid", "t_features", "label", "t_excl")
+    return (qx.groupBy(*keys).cogroup(tx.groupBy(*keys))
+            .applyInPandas(_block_top_k(k), CANDIDATE_SCHEMA))
+
+
 def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int = 5,
                        group_col: str = "application_name", block_rows: int = 2048,
-                       exclude_col: str | None = None) -> DataFrame:
+                       exclude_col: str | None = None, max_bins: int = 256,
+                       prune_min_blocks: int = 16) -> DataFrame:
     """The ``k`` nearest training rows of the same group for every query row.
 
     ``queries``: ``qid`` (unique bigint), ``group_col``, ``features`` (array<float>) and, when
@@ -95,34 +128,92 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int = 5,
     not a candidate (used to leave a validation fold out).  Returns ``group_col, qid,
     neighbour_rank, tid, distance, neighbour_label``; fewer than ``k`` rows when fewer
     candidates exist.
+
+    Work is pruned without losing exactness.  Rows are binned by their distance from the
+    origin (bin boundaries are approximate quantiles of the training radii, so bins hold
+    similar numbers of training rows, at most ``max_bins`` per group); a bin holding many
+    rows is split further by hash into blocks of about ``block_rows``.  A first pass compares
+    each query row with one training block of its own bin, which bounds its k-th neighbour
+    distance from above.  By the triangle inequality a training row whose radius differs from
+    the query's by more than that bound cannot be a neighbour, so in the second pass each query
+    row visits only the training bins whose radius range comes within its bound; a training
+    block is sent once to each query block that has a row visiting it.  A query row that found
+    fewer than ``k`` candidates in the first pass has no bound and visits every training block.
+
+    Pruning pays for its extra pass only on large groups: a group with fewer than
+    ``prune_min_blocks`` training blocks keeps a single bin and compares every block pair.
     """
     ship_package(queries.sparkSession)
     excl_q = F.col(exclude_col).cast("bigint") if exclude_col else F.lit(-1).cast("bigint")
     excl_t = F.col(exclude_col).cast("bigint") if exclude_col else F.lit(-2).cast("bigint")
     q = queries.select(F.col(group_col).cast("string").alias("group_key"),
                        F.col("qid").cast("bigint"), F.col("features").alias("q_features"),
-                       excl_q.alias("q_excl"))
+                       excl_q.alias("q_excl")).withColumn("r", _norm("q_features"))
     t = train.select(F.col(group_col).cast("string").alias("group_key"),
                      F.col("tid").cast("bigint"), F.col("features").alias("t_features"),
-                     F.col("label").cast("int"), excl_t.alias("t_excl"))
-    sizes = (q.groupBy("group_key").agg(F.count(F.lit(1)).alias("nq"))
-             .join(t.groupBy("group_key").agg(F.count(F.lit(1)).alias("nt")), "group_key")
-             .select("group_key",
-                     F.expr(f"cast(ceil(nq / {block_rows}) as int)").alias("q_blocks"),
-                     F.expr(f"cast(ceil(nt / {block_rows}) as int)").alias("t_blocks")))
-    # One row per group (application), so broadcasting it is bounded by the group count.
-    sizes = F.broadcast(sizes)
-    q_blocks = (q.join(sizes, "group_key")
-                .withColumn("qb", F.pmod(F.xxhash64("qid"), F.col("q_blocks")).cast("int"))
-                .withColumn("tb", F.explode(F.sequence(F.lit(0), F.col("t_blocks") - 1)))
-                .drop("q_blocks", "t_blocks"))
-    t_blocks = (t.join(sizes, "group_key")
-                .withColumn("tb", F.pmod(F.xxhash64("tid"), F.col("t_blocks")).cast("int"))
-                .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("q_blocks") - 1)))
-                .drop("q_blocks", "t_blocks"))
-    candidates = (q_blocks.groupBy("group_key", "qb", "tb")
-                  .cogroup(t_blocks.groupBy("group_key", "qb", "tb"))
-                  .applyInPandas(_block_top_k(k), CANDIDATE_SCHEMA))
+                     F.col("label").cast("int"), excl_t.alias("t_excl")
+                     ).withColumn("r", _norm("t_features"))
+
+    # Bin boundaries per group: every step-th of (max_bins - 1) radius quantiles, the step
+    # chosen so that a bin holds about block_rows training rows; none for a small group.
+    percents = [i / max_bins for i in range(1, max_bins)]
+    blocks = F.expr(f"ceil(nt / {block_rows})")
+    bounds = (t.groupBy("group_key")
+              .agg(F.count(F.lit(1)).alias("nt"), F.percentile_approx("r", percents).alias("qs"))
+              .withColumn("pruned", blocks >= prune_min_blocks)
+              .withColumn("step", F.when(F.col("pruned"), F.greatest(
+                  F.lit(1), F.ceil(F.lit(max_bins) / blocks).cast("int"))).otherwise(max_bins))
+              .select("group_key", "pruned", F.array_distinct(F.filter(
+                  "qs", lambda b, i: (i + 1) % F.col("step") == 0)).alias("bounds")))
+    # One row per group holding at most max_bins boundaries: bounded by the group count.
+    bounds = F.broadcast(bounds)
+    q_binned = q.join(bounds, "group_key").withColumn("qbin", _bin_of("r")).drop("bounds")
+    t_binned = (t.join(bounds, "group_key").withColumn("tbin", _bin_of("r"))
+                .drop("bounds", "pruned"))
+
+    def per_bin(rows: DataFrame, bin_col: str, sub_col: str) -> DataFrame:
+        return (rows.groupBy("group_key", bin_col)
+                .agg(F.count(F.lit(1)).alias("n"), F.min("r").alias("rmin"),
+                     F.max("r").alias("rmax"))
+                .withColumn(sub_col, F.expr(f"cast(ceil(n / {block_rows}) as int)")))
+
+    # Both have one row per (group, bin): at most groups x max_bins rows.
+    q_bins = F.broadcast(per_bin(q_binned, "qbin", "nqsub"))
+    t_bins = F.broadcast(per_bin(t_binned, "tbin", "ntsub"))
+    q_rows = (q_binned.join(q_bins.select("group_key", "qbin", "nqsub"), ["group_key", "qbin"])
+              .withColumn("qsub", F.pmod(F.xxhash64("qid"), F.col("nqsub")).cast("int"))
+              .drop("nqsub"))
+    t_rows = (t_binned.join(t_bins.select("group_key", "tbin", "ntsub"), ["group_key", "tbin"])
+              .withColumn("tsub", F.pmod(F.xxhash64("tid"), F.col("ntsub")).cast("int"))
+              .drop("ntsub", "r"))
+
+    # First pass (large groups only): each query row against the first training block of
+    # its own bin.
+    first_visits = q_rows.where("pruned").join(
+        t_bins.select("group_key", F.col("tbin").alias("qbin")), ["group_key", "qbin"]
+    ).withColumn("tbin", F.col("qbin")).withColumn("tsub", F.lit(0))
+    first = _search(first_visits, t_rows, k)
+    inf = F.lit(float("inf"))
+    kth = first.groupBy("qid").agg(
+        F.when(F.count(F.lit(1)) >= k, F.max("distance")).otherwise(inf).alias("kth"))
+
+    # Second pass: each query row visits only the training bins whose radius range meets
+    # [r - bound, r + bound]; the slack covers rounding between radii and block distances.
+    t_ranges = t_bins.groupBy("group_key").agg(F.collect_list(F.struct(
+        "tbin", "ntsub", F.col("rmin").alias("tmin"), F.col("rmax").alias("tmax"))).alias("tb"))
+    bound = F.coalesce(F.col("kth"), inf) * (1 + 1e-9) + 1e-9
+    lo = F.col("r") - bound
+    hi = F.col("r") + bound
+    unknown = F.isnan(lo) | F.isnan(hi)
+    visits = (
+        q_rows.join(kth, "qid", "left")
+        .join(t_ranges, "group_key")
+        .withColumn("tb", F.explode(F.filter("tb", lambda b: unknown | F.isnan(b["tmin"])
+                                             | F.isnan(b["tmax"])
+                                             | ((b["tmax"] >= lo) & (b["tmin"] <= hi)))))
+        .withColumn("tbin", F.col("tb.tbin"))
+        .withColumn("tsub", F.explode(F.sequence(F.lit(0), F.col("tb.ntsub") - 1))))
+    candidates = _search(visits, t_rows, k)
     rank_w = Window.partitionBy("qid").orderBy("distance", "tid")
     return (candidates.withColumn("neighbour_rank", F.row_number().over(rank_w).cast("int"))
             .where(F.col("neighbour_rank") <= k)

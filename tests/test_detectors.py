@@ -127,6 +127,74 @@ def test_knn_leaves_own_fold_out(spark):
         assert (r.qid < 5) != (r.tid < 5)
 
 
+def _brute_force_knn(queries, train, k):
+    """Per query id: the k (tid, distance) pairs by distance then tid, same group and an
+    exclusion value different from the query's."""
+    out = {}
+    for qid, group, qf, qex in queries:
+        cands = []
+        for tid, tgroup, tf, _label, tex in train:
+            if tgroup != group or tex == qex:
+                continue
+            a = np.asarray(qf, dtype=np.float32).astype(np.float64)
+            b = np.asarray(tf, dtype=np.float32).astype(np.float64)
+            cands.append((float(np.sqrt(((a - b) ** 2).sum())), tid))
+        cands.sort()
+        out[qid] = [(t, d) for d, t in cands[:k]]
+    return out
+
+
+def test_pruned_knn_matches_brute_force_on_awkward_groups(spark):
+    # Made-up points: a large clustered group with one point repeated many times (a hot
+    # radius), exact distance ties, a group with fewer rows than k, two exclusion folds and
+    # queries far outside the training range.
+    rng = np.random.default_rng(7)
+    train, queries = [], []
+    tid = 0
+    for centre in ([0.0, 0.0, 0.0], [5.0, 5.0, 0.0], [-3.0, 8.0, 2.0]):
+        for _ in range(150):
+            point = (np.asarray(centre) + rng.normal(0, 0.5, 3)).round(2).tolist()
+            train.append((tid, "big", point, int(rng.integers(0, 2)), tid % 2))
+            tid += 1
+    for _ in range(200):
+        train.append((tid, "big", [1.0, 1.0, 1.0], tid % 2, tid % 2))
+        tid += 1
+    for point in ([1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0], [-1.0, 0.0, 0.0]):
+        train.append((tid, "big", point, 1, 2))
+        tid += 1
+    for i in range(3):
+        train.append((tid, "tiny", [float(i), 0.0, 0.0], 0, 0))
+        tid += 1
+    qid = 10_000
+    for point in ([0.0, 0.0, 0.0], [1.0, 1.0, 1.0], [40.0, -40.0, 3.0], [5.0, 5.0, 0.0]):
+        for fold in (0, 1, 2):
+            queries.append((qid, "big", point, fold))
+            qid += 1
+    for _ in range(60):
+        centre = [0.0, 0.0, 0.0] if rng.random() < 0.5 else [5.0, 5.0, 0.0]
+        point = (np.asarray(centre) + rng.normal(0, 1.0, 3)).round(2).tolist()
+        queries.append((qid, "big", point, int(rng.integers(0, 3))))
+        qid += 1
+    queries.append((qid, "tiny", [0.5, 0.0, 0.0], 9))
+    queries.append((qid + 1, "none", [0.0, 0.0, 0.0], 9))
+
+    q_df = spark.createDataFrame(queries, "qid bigint, application_name string, "
+                                 "features array<float>, fold int")
+    t_df = spark.createDataFrame(train, "tid bigint, application_name string, "
+                                 "features array<float>, label int, fold int")
+    got = nearest_neighbours(q_df, t_df, k=5, block_rows=32, exclude_col="fold",
+                             max_bins=16).collect()
+    mine = {}
+    for r in sorted(got, key=lambda r: (r.qid, r.neighbour_rank)):
+        mine.setdefault(r.qid, []).append((r.tid, r.distance))
+    expect = _brute_force_knn(queries, train, 5)
+    for q, pairs in expect.items():
+        assert [t for t, _ in mine.get(q, [])] == [t for t, _ in pairs], q
+        assert np.allclose([d for _, d in mine.get(q, [])], [d for _, d in pairs])
+    assert len(mine.get(qid, [])) == 3
+    assert qid + 1 not in mine
+
+
 def test_naive_bayes_matches_numpy(spark, split_rows):
     app = "HTTP"
     rows = [r for r in split_rows if r.application_name == app and r.split == "train"]
