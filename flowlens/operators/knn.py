@@ -116,6 +116,25 @@ def _search(qx: DataFrame, t_rows: DataFrame, k: int) -> DataFrame:
             .applyInPandas(_block_top_k(k), CANDIDATE_SCHEMA))
 
 
+def _all_pairs(q: DataFrame, t: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """Candidates from every (query block, training block) pair of each group; blocks are
+    hash splits of about ``block_rows`` rows."""
+    sizes = (q.groupBy("group_key").agg(F.count(F.lit(1)).alias("nq"))
+             .join(t.groupBy("group_key").agg(F.count(F.lit(1)).alias("nt")), "group_key")
+             .select("group_key",
+                     F.expr(f"cast(ceil(nq / {block_rows}) as int)").alias("nqsub"),
+                     F.expr(f"cast(ceil(nt / {block_rows}) as int)").alias("ntsub")))
+    # One row per group: bounded by the group count.
+    sizes = F.broadcast(sizes)
+    visits = (q.join(sizes, "group_key")
+              .withColumn("qbin", F.lit(0)).withColumn("tbin", F.lit(0))
+              .withColumn("qsub", F.pmod(F.xxhash64("qid"), F.col("nqsub")).cast("int"))
+              .withColumn("tsub", F.explode(F.sequence(F.lit(0), F.col("ntsub") - 1))))
+    t_rows = (t.join(sizes, "group_key").withColumn("tbin", F.lit(0))
+              .withColumn("tsub", F.pmod(F.xxhash64("tid"), F.col("ntsub")).cast("int")))
+    return _search(visits, t_rows, k)
+
+
 def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int = 5,
                        group_col: str = "application_name", block_rows: int = 2048,
                        exclude_col: str | None = None, max_bins: int = 256,
@@ -141,18 +160,37 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int = 5,
     fewer than ``k`` candidates in the first pass has no bound and visits every training block.
 
     Pruning pays for its extra pass only on large groups: a group with fewer than
-    ``prune_min_blocks`` training blocks keeps a single bin and compares every block pair.
+    ``prune_min_blocks`` training blocks keeps a single bin and compares every block pair, and
+    when no group is that large (one small count decides) the plain all-pairs plan is used.
     """
     ship_package(queries.sparkSession)
     excl_q = F.col(exclude_col).cast("bigint") if exclude_col else F.lit(-1).cast("bigint")
     excl_t = F.col(exclude_col).cast("bigint") if exclude_col else F.lit(-2).cast("bigint")
     q = queries.select(F.col(group_col).cast("string").alias("group_key"),
                        F.col("qid").cast("bigint"), F.col("features").alias("q_features"),
-                       excl_q.alias("q_excl")).withColumn("r", _norm("q_features"))
+                       excl_q.alias("q_excl"))
     t = train.select(F.col(group_col).cast("string").alias("group_key"),
                      F.col("tid").cast("bigint"), F.col("features").alias("t_features"),
-                     F.col("label").cast("int"), excl_t.alias("t_excl")
-                     ).withColumn("r", _norm("t_features"))
+                     F.col("label").cast("int"), excl_t.alias("t_excl"))
+
+    largest = t.groupBy("group_key").count().agg(F.max("count")).first()[0] or 0
+    if -(-largest // block_rows) < prune_min_blocks:
+        candidates = _all_pairs(q, t, k, block_rows)
+    else:
+        candidates = _pruned(q, t, k, block_rows, max_bins, prune_min_blocks)
+    rank_w = Window.partitionBy("qid").orderBy("distance", "tid")
+    return (candidates.withColumn("neighbour_rank", F.row_number().over(rank_w).cast("int"))
+            .where(F.col("neighbour_rank") <= k)
+            .select(F.col("group_key").alias(group_col), "qid", "neighbour_rank", "tid",
+                    "distance", "neighbour_label"))
+
+
+def _pruned(q: DataFrame, t: DataFrame, k: int, block_rows: int, max_bins: int,
+            prune_min_blocks: int) -> DataFrame:
+    """Candidates from radius-binned blocks: a first pass bounds each query row's k-th
+    distance, the second visits only training bins within that bound."""
+    q = q.withColumn("r", _norm("q_features"))
+    t = t.withColumn("r", _norm("t_features"))
 
     # Bin boundaries per group: every step-th of (max_bins - 1) radius quantiles, the step
     # chosen so that a bin holds about block_rows training rows; none for a small group.
@@ -213,12 +251,7 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int = 5,
                                              | ((b["tmax"] >= lo) & (b["tmin"] <= hi)))))
         .withColumn("tbin", F.col("tb.tbin"))
         .withColumn("tsub", F.explode(F.sequence(F.lit(0), F.col("tb.ntsub") - 1))))
-    candidates = _search(visits, t_rows, k)
-    rank_w = Window.partitionBy("qid").orderBy("distance", "tid")
-    return (candidates.withColumn("neighbour_rank", F.row_number().over(rank_w).cast("int"))
-            .where(F.col("neighbour_rank") <= k)
-            .select(F.col("group_key").alias(group_col), "qid", "neighbour_rank", "tid",
-                    "distance", "neighbour_label"))
+    return _search(visits, t_rows, k)
 
 
 def majority_vote(neighbours: DataFrame) -> DataFrame:
