@@ -1,6 +1,5 @@
 """Column expressions used across operators (all JVM-side built-ins)."""
 
 from flowlens.functions.columns import (
-    broadcast_if_small, global_position, nan_to_zero, parse_integer_text, parse_double_text,
-    safe_ratio,
+    global_position, nan_to_zero, parse_double_text, parse_integer_text, safe_ratio,
 )

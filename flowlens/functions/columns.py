@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowlens.session import stored
+
 
 def nan_to_zero(col: Column | str) -> Column:
     """Double value with both NULL and NaN replaced by 0."""
@@ -41,28 +43,20 @@ def parse_integer_text(text: Column, data_type: T.DataType) -> Column:
     return value.try_cast(data_type)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that its row count is bounded.
-
-    Beyond the bound the plain DataFrame is returned and the optimizer (with adaptive
-    execution) picks a shuffle join.  The count is one cheap job over a small side.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a dense 1-based position in the given global order, without a single-task window.
 
     The rows are range-partitioned and sorted by ``order``; each row then gets
     ``monotonically_increasing_id`` (partition index in the high bits, row index within the
-    partition in the low bits).  Per-partition counts (one row per partition) give the
-    offsets, which are summed up in a tiny window and broadcast back.
+    partition in the low bits).  The numbered rows are stored once: counts and positions must
+    come from the same partitions, which two evaluations of a range partitioning needn't give.
+    Per-partition counts (one row per partition) are summed up in a tiny window and broadcast.
     """
     tagged = (df.orderBy(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), 33))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
+    tagged = stored(df.sparkSession, tagged, "positions")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

@@ -20,13 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.functions.columns import broadcast_if_small
 from flowlens.session import ship_package
 from flowlens.schemas import ACTIVE_TIMEOUT_MS, CAPTURE_MAGICS, CAPTURE_SUFFIXES, \
     CONVERSATION_KEY, FLOW_COLUMNS, FLOW_KEY, IDLE_TIMEOUT_MS, TCP_FLAG_BITS
 
 # Configuration tables (rules) are broadcast only below this row count.
-RULES_BROADCAST_ROWS = 100_000
 
 
 def is_capture_name(name: Column) -> Column:
@@ -378,14 +376,12 @@ def name_applications(flows: DataFrame, rules: DataFrame, unknown: str = "Unknow
     """Add ``application_name`` from port rules: destination port, then source port, then the
     protocol's port-less rule, else ``unknown``.  On duplicate rules the lowest rule id wins.
 
-    The rule table is configuration; it is broadcast after a size check.
+    The rule table is configuration; adaptive execution broadcasts it while it is small.
     """
-    by_port = broadcast_if_small(
-        rules.where(F.col("port").isNotNull()).groupBy("protocol", "port")
-        .agg(F.min_by("application_name", "rule_id").alias("name")), RULES_BROADCAST_ROWS)
-    by_proto = broadcast_if_small(
-        rules.where(F.col("port").isNull()).groupBy("protocol")
-        .agg(F.min_by("application_name", "rule_id").alias("name")), RULES_BROADCAST_ROWS)
+    by_port = (rules.where(F.col("port").isNotNull()).groupBy("protocol", "port")
+               .agg(F.min_by("application_name", "rule_id").alias("name")))
+    by_proto = (rules.where(F.col("port").isNull()).groupBy("protocol")
+                .agg(F.min_by("application_name", "rule_id").alias("name")))
     dst = by_port.select(F.col("protocol").alias("_p1"), F.col("port").alias("_port1"),
                          F.col("name").alias("_by_dst"))
     src = by_port.select(F.col("protocol").alias("_p2"), F.col("port").alias("_port2"),

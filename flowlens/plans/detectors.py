@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from flowlens.operators import evaluate as ev
 from flowlens.operators import features as feat
 from flowlens.operators import splits as sp
-from flowlens.functions.columns import global_position
 from flowlens.operators.bayes import feature_ranges, holdout_task, nb_parameters, nb_predict, \
     rescale
 from flowlens.operators.hosts import with_fan
@@ -243,7 +242,8 @@ def score_flows(spark: SparkSession, train_flows: DataFrame, new_flows: DataFram
     old = train_flows.withColumn("line_no", F.lit(None).cast("bigint")).select(*cols)
     new = new_flows.withColumn("flow_id", F.lit(None).cast("bigint")).select(*cols)
     both = old.unionByName(new)
-    with_deg = with_fan(both)
+    # Training rows, scaler and new rows all read this copy, so lines are parsed once.
+    with_deg = stored(spark, with_fan(both), "scored_flows")
     train_rows = with_labels(sp.filter_applications(with_deg.where(F.col("flow_id").isNotNull()),
                                                     apps), truth_keys(truth))
     means, sds = feat.fit_standard_scaler(
@@ -255,8 +255,9 @@ def score_flows(spark: SparkSession, train_flows: DataFrame, new_flows: DataFram
     new_rows = sp.filter_applications(with_deg.where(F.col("flow_id").isNull()), apps)
     new_vec = feat.apply_standard_scaler(
         feat.assemble_vectors(new_rows, keep=("source_file", "line_no", APP)), means, sds)
-    new_vec = stored(spark, global_position(new_vec, [F.asc("source_file"), F.asc("line_no")],
-                                            "qid").withColumn("task", F.lit(0)), "new_vectors")
+    # Any unique number serves as row id once it is stored with the row.
+    new_vec = stored(spark, new_vec.withColumn("qid", F.monotonically_increasing_id())
+                     .withColumn("task", F.lit(0)), "new_vectors")
     ranges = feature_ranges(train_vec, holdout_task())
     params = nb_parameters(train_vec, holdout_task())
     nb = nb_predict(new_vec, ranges, params).select("qid", F.col("prediction")

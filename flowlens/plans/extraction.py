@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import csv, fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flowlens.operators import flows as fl
-from flowlens.schemas import CONVERSATION_KEY, FLOW_COLUMNS, FLOW_KEY
-from flowlens.session import run_folder
+from flowlens.schemas import CONVERSATION_KEY, FLOW_COLUMNS, FLOW_KEY, FLOW_TYPES
+from flowlens.session import run_folder, stored
 from flowlens.sources.tables import read_table
 
 
@@ -120,16 +126,41 @@ def extraction_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_flow_files(flows: DataFrame, out: str) -> None:
-    """One headed CSV per capture with flows, under ``out/csv_file=<name>/``.
+    """One headed CSV per capture with flows, under ``out/flows`` and its manifest name.
 
-    Rows are hash-partitioned by capture so each capture is written by one task as one file;
-    dynamic partition overwrite replaces a re-extracted capture's file and leaves the others.
+    Rows are partitioned and sorted by file name and written as they stream by.  A file appears
+    under its name only when complete, so a repeated task replaces it by an equal one.
     """
-    with_name = flows.withColumn(
-        "csv_file", F.regexp_replace("capture_file", r"\.[^./]*$", ".csv"))
-    (with_name.repartition("csv_file").select("csv_file", *FLOW_COLUMNS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("csv_file").option("header", True).csv(f"{out}/flows"))
+    columns = [F.col(c) for c in FLOW_COLUMNS]
+    rows = flows.select(F.regexp_replace("capture_file", r"\.[^./]*$", ".csv").alias("csv_file"),
+                        *columns).repartition("csv_file").sortWithinPartitions("csv_file")
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(out)
+        name = partial = writer = None
+
+        def finish() -> None:
+            writer.close()
+            system.move(partial, f"{root}/flows/{name}")
+
+        for batch in batches:
+            names = batch.column(0).to_pylist()
+            starts = [i for i, n in enumerate(names) if i == 0 or n != names[i - 1]]
+            for start, end in zip(starts, [*starts[1:], len(names)]):
+                part = batch.slice(start, end - start).drop_columns(["csv_file"])
+                if names[start] != name:
+                    if writer is not None:
+                        finish()
+                    name = names[start]
+                    partial = f"{root}/flows/{name}.{uuid.uuid4().hex}.partial"
+                    system.create_dir(partial.rsplit("/", 1)[0], recursive=True)
+                    writer = csv.CSVWriter(system.open_output_stream(partial), part.schema)
+                writer.write_batch(part)
+        if writer is not None:
+            finish()
+        yield from ()
+
+    rows.mapInArrow(save, "csv_file string").count()
 
 
 def run_extraction(spark: SparkSession, packets: DataFrame, captures: DataFrame,
@@ -138,15 +169,16 @@ def run_extraction(spark: SparkSession, packets: DataFrame, captures: DataFrame,
 
     Flows are written once as Parquet (``out/flow_table``) and everything else reads that,
     so the assembly runs a single time and later steps do not depend on its lineage.  An
-    unreadable capture only shows up as 'error' in the manifest.
+    unreadable capture only shows up as 'error' in the manifest.  ``out`` must be a new folder,
+    so that no file of an earlier run remains among the results.
     """
     flows = fl.export_columns(fl.build_flows(fl.capture_scan(packets, captures, dedupe=False),
                                              rules))
-    flows.write.mode("overwrite").parquet(f"{out}/flow_table")
-    stored = spark.read.parquet(f"{out}/flow_table")
-    write_flow_files(stored, out)
-    manifest(captures, stored).write.mode("overwrite").parquet(f"{out}/manifest")
-    return stored
+    flows.write.parquet(f"{out}/flow_table")
+    table = spark.read.parquet(f"{out}/flow_table")
+    write_flow_files(table, out)
+    manifest(captures, table).write.parquet(f"{out}/manifest")
+    return table
 
 
 def extract_flow_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,59 +199,65 @@ def flow_cut_summary(spark: SparkSession, folder: str) -> DataFrame:
     return fl.flow_cut_summary(_assigned(spark, folder))
 
 
-def _completed(spark: SparkSession, out: str) -> DataFrame | None:
-    """Latest completion record per capture, or None before the first finished run."""
+COMPLETED = ("capture_file string, byte_size bigint, modified_at timestamp, "
+             "finished_at timestamp, run string")
+
+
+def _read_state(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A state table with its declared schema; empty before the first run has written it."""
     try:
-        log = spark.read.parquet(f"{out}/completed")
-    except Exception as exc:  # no run has finished yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    latest = F.max_by(F.struct("byte_size", "modified_at"), "finished_at")
-    return log.groupBy("capture_file").agg(latest.alias("_s")).select(
-        "capture_file", "_s.byte_size", "_s.modified_at")
+        return spark.createDataFrame([], schema)
+
+
+def _completed(spark: SparkSession, out: str) -> DataFrame:
+    """Latest completion record per capture, with the run that holds its flows."""
+    latest = F.max_by(F.struct("byte_size", "modified_at", "run"), F.struct("finished_at", "run"))
+    return _read_state(spark, f"{out}/completed", COMPLETED).groupBy("capture_file").agg(
+        latest.alias("_s")).select("capture_file", "_s.*")
 
 
 def extract_incrementally(spark: SparkSession, packets: DataFrame, captures: DataFrame,
                           rules: DataFrame, out: str) -> DataFrame:
     """Extract only captures not yet completed (or changed since); safe to stop and rerun.
 
-    State lives under ``out``: ``flows`` (Parquet partitioned by capture) and ``completed``,
-    an append-only log with one folder per finished run listing the captures it completed
-    with their size and modification time.  A run extracts the pending captures, overwrites
-    exactly their flow partitions (dynamic overwrite: a rerun after a stop replaces rather
-    than duplicates), and only then appends its completion record.  A capture whose size or
-    time changed is pending again and its flows are replaced whole.  Each run's manifest goes
-    to ``manifests/run=<id>``.  Returns the full flow output.
+    State lives under ``out`` and only grows.  Each run writes the flows of the pending captures
+    to ``flows/run=<id>`` and then appends the captures it completed, with their size and
+    modification time, to ``completed``.  A capture's flows are those of its latest completed
+    run, so a changed capture is replaced whole, even by no flows at all, and what a stopped run
+    left behind is never read.  Each run's manifest goes to ``manifests/run=<id>``.  Returns the
+    full flow output.
     """
-    import uuid
-
     admitted = fl.admitted_captures(captures).select("capture_file", "byte_size", "modified_at")
-    done = _completed(spark, out)
-    pending = admitted if done is None else admitted.join(
-        done, ["capture_file", "byte_size", "modified_at"], "left_anti")
-    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
-    if pending.limit(1).count():
-        run_id = uuid.uuid4().hex[:12]
+    run = f"r{uuid.uuid4().hex[:12]}"
+    pending = stored(spark, admitted.join(
+        _completed(spark, out).drop("run"), ["capture_file", "byte_size", "modified_at"],
+        "left_anti"), "pending")
+    if not pending.isEmpty():
         names = pending.select("capture_file")
         frames = fl.capture_scan(packets.join(names, "capture_file", "left_semi"), captures,
                                  dedupe=False)
         flows = fl.export_columns(fl.build_flows(frames, rules))
-        (flows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("capture_file").parquet(f"{out}/flows"))
-        written = read_flow_output(spark, out).join(names, "capture_file", "left_semi")
+        flows.write.parquet(f"{out}/flows/run={run}")
+        written = spark.read.schema(flows.schema).parquet(f"{out}/flows/run={run}")
         manifest(captures.join(names, "capture_file", "left_semi"), written) \
-            .write.mode("overwrite").parquet(f"{out}/manifests/run={run_id}")
+            .write.parquet(f"{out}/manifests/run={run}")
         pending.withColumn("finished_at", F.current_timestamp()) \
-            .write.mode("overwrite").parquet(f"{out}/completed/run={run_id}")
-    pending.unpersist()
+            .write.parquet(f"{out}/completed/run={run}")
     return read_flow_output(spark, out)
 
 
 def read_flow_output(spark: SparkSession, out: str) -> DataFrame:
     """The incremental flow output with ``capture_file`` first and the 25 flow columns."""
-    stored = spark.read.parquet(f"{out}/flows")
-    return stored.select("capture_file", *FLOW_COLUMNS)
+    schema = StructType([StructField("capture_file", StringType()),
+                         *[StructField(c, FLOW_TYPES[c]) for c in FLOW_COLUMNS],
+                         StructField("run", StringType())])
+    current = _completed(spark, out).select("capture_file", "run")
+    return _read_state(spark, f"{out}/flows", schema).join(
+        current, ["capture_file", "run"]).select("capture_file", *FLOW_COLUMNS)
 
 
 def incremental_capture_extraction(spark: SparkSession, folder: str) -> DataFrame:

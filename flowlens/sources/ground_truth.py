@@ -23,10 +23,10 @@ def ground_truth_scan_delimited(lines: DataFrame) -> DataFrame:
     """Parse ``source_file, line_no, text`` positional lines into the seven key fields.
 
     Per file, the separator is a tab when its first line holds a tab, else a run of spaces.
-    Lines are trimmed and empty ones skipped; the first line is dropped unless its first field,
+    Lines are trimmed and empty ones skipped; the first of the others is dropped unless its first field,
     without '.' and '-', is all digits (a header); lines under seven fields are dropped.
     """
-    firsts = lines.groupBy("source_file").agg(
+    firsts = lines.where(F.trim("text") != "").groupBy("source_file").agg(
         F.min("line_no").alias("_first_no"),
         F.min_by("text", "line_no").contains("\t").alias("_tabbed"))
     trimmed = lines.select("source_file", "line_no",

@@ -65,19 +65,12 @@ def test_flow_files_round_trip(spark, folder):
     flows = extraction.run_extraction(
         spark, read_table(spark, folder, "packet_records"),
         read_table(spark, folder, "capture_files"), read_table(spark, folder, "app_rules"), out)
-    files = [os.path.join(root, f) for root, _, names in os.walk(f"{out}/flows")
-             for f in names if f.endswith(".csv")]
+    files = {os.path.relpath(os.path.join(root, f), f"{out}/flows")
+             for root, _, names in os.walk(f"{out}/flows") for f in names if f.endswith(".csv")}
     manifest = extraction.manifest(read_table(spark, folder, "capture_files"), flows).collect()
-    done = [r for r in manifest if r.status == "done"]
-    assert len(files) == len(done)
-    text = spark.read.text(f"{out}/flows").withColumn("source_file", F.col("csv_file"))
-    text = text.select("source_file", F.monotonically_increasing_id().alias("_i"), "value")
-    # Lines of each written file, numbered from 1 in file order, parsed back.
-    from pyspark.sql import Window
-    numbered = text.withColumn("line_no", F.row_number().over(
-        Window.partitionBy("source_file").orderBy("_i"))).select(
-        "source_file", "line_no", F.col("value").alias("text"))
-    parsed = flow_csv.flow_csv_scan(numbered)
+    assert files == {r.csv_file for r in manifest if r.status == "done"}
+    parsed, rejected, unreadable = flow_csv.read_flow_folder(spark, f"{out}/flows")
+    assert rejected.isEmpty() and unreadable.isEmpty()
     assert parsed.count() == flows.count()
     back = parsed.drop("source_file", "line_no").exceptAll(flows.drop("capture_file"))
     assert back.count() == 0
@@ -85,6 +78,53 @@ def test_flow_files_round_trip(spark, folder):
     assert totals["total"] == flows.count()
 
 
+def test_largest_integers_are_accepted(spark):
+    # Made-up lines at the limits of each integer type.
+    lines = spark.createDataFrame([
+        ("a.csv", 1, "port_src,bytes,duration"), ("a.csv", 2, "2147483647,9223372036854775807,1e3"),
+        ("a.csv", 3, "2147483648,1,1"), ("a.csv", 4, "1,9223372036854775808,1"),
+        ("a.csv", 5, "1,1,1.5d")], LINES)
+    ok, rejected, _ = flow_csv.parse_flow_lines(lines)
+    row = ok.collect()
+    assert [(r.port_src, r.bytes, r.duration) for r in row] == [(2147483647, 9223372036854775807, 1000.0)]
+    assert sorted(r.line_no for r in rejected.collect()) == [3, 4, 5]
+
+
+def test_reading_a_folder_with_different_headers(spark, tmp_path):
+    # Made-up files: two column orders and one without any known column.
+    (tmp_path / "in" / "x").mkdir(parents=True)
+    (tmp_path / "in" / "x" / "1.csv").write_text("ip_src,packets\n10.0.0.1,5\n10.0.0.2,6\n")
+    (tmp_path / "in" / "2.csv").write_text("packets,ip_src\n7,10.0.0.3\n")
+    (tmp_path / "in" / "bad.csv").write_text("\x01\x02\nzz\n")
+    ok, _, unreadable = flow_csv.read_flow_folder(spark, str(tmp_path / "in"))
+    assert sorted((r.source_file, r.line_no, r.ip_src, r.packets) for r in ok.collect()) == [
+        ("2.csv", 2, "10.0.0.3", 7), ("x/1.csv", 2, "10.0.0.1", 5), ("x/1.csv", 3, "10.0.0.2", 6)]
+    assert [r.source_file for r in unreadable.collect()] == ["bad.csv"]
+
+
+def test_merge_replaces_a_file_named_by_digits(spark, folder):
+    path = f"{run_folder(spark, 'merge')}/table"
+    some = ingest.union_flows(spark, folder).limit(6)
+    ingest.merge_flow_files(spark, path, some.withColumn("source_file", F.lit("007")))
+    merged = ingest.merge_flow_files(spark, path, some.limit(2).withColumn("source_file", F.lit("007")))
+    assert [(r.source_file, r["count"]) for r in merged.groupBy("source_file").count().collect()] == [
+        ("007", 2)]
+
+
+def test_changed_capture_without_flows_replaces_the_old_ones(spark, folder):
+    out = run_folder(spark, "emptied")
+    packets, captures, rules = (read_table(spark, folder, t) for t in (
+        "packet_records", "capture_files", "app_rules"))
+    name = extraction.extract_flows(spark, folder).first().capture_file
+    one = captures.where(F.col("capture_file") == name)
+    none = packets.limit(0)
+    assert extraction.extract_incrementally(spark, none, one, rules, out).count() == 0
+    changed = one.withColumn("byte_size", F.col("byte_size") + 1)
+    assert extraction.extract_incrementally(spark, packets, changed, rules, out).count() > 0
+    again = one.withColumn("byte_size", F.col("byte_size") + 2)
+    assert extraction.extract_incrementally(spark, none, again, rules, out).count() == 0
+
+
 def test_merge_is_idempotent(spark, folder):
     first = ingest.flow_table_merge(spark, folder)
     exported = read_table(spark, folder, "flow_records")

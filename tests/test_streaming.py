@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from flowlens.operators import hosts, labels
 from flowlens.session import run_folder
 from flowlens.sources.tables import read_table
@@ -56,6 +58,30 @@ def test_stream_assembly_equals_batch_after_restart(spark):
     assert_same_rows(collect_pandas(got), collect_pandas(expected))
 
 
+def test_late_captures_in_several_files_equal_batch(spark, tmp_path):
+    from flowlens.operators import flows as fl
+    from flowlens.streaming import flow_assembly as fa
+    from tests.conftest import data_dir
+
+    source = data_dir("sf0.001")
+    packets = read_table(spark, source, "packet_records")
+    captures = read_table(spark, source, "capture_files")
+    rules = read_table(spark, source, "app_rules")
+    # Newest captures first, one file each: most frames then arrive behind the watermark.
+    names = [r.capture_file for r in packets.groupBy("capture_file").agg(
+        F.min("ts").alias("t")).orderBy(F.desc("t")).collect()]
+    for name in names[:6]:
+        packets.where(F.col("capture_file") == name).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "packet_records.parquet"))
+    some = spark.read.parquet(str(tmp_path / "packet_records.parquet"))
+    out = run_folder(spark, "late-flows")
+    fa.run_stream(fa.frame_stream(spark, str(tmp_path)), captures, rules, out, "1 minute")
+    assert spark.read.parquet(f"{out}/flows").count() > 0
+    got = fa.close_remaining(spark, some, captures, rules, out)
+    expected = fl.export_columns(fl.build_flows(fl.capture_scan(some, captures), rules))
+    assert_same_rows(collect_pandas(got), collect_pandas(expected))
+
+
 def test_flow_starts_follow_the_timeouts():
     import numpy as np
     from flowlens.streaming.flow_assembly import flow_starts
