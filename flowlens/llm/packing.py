@@ -137,7 +137,8 @@ def pack(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text",
         Window.unboundedPreceding, -1)
     earlier = counts.select("length", "part",
                             F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    ranked = pieces.join(earlier, ["length", "part"]).withColumn(
+    # This table grows with the number of partitions, so it is never broadcast.
+    ranked = pieces.join(earlier.hint("merge"), ["length", "part"]).withColumn(
         "rank", F.col("before") + F.col("nth"))
     placed = ranked.join(F.broadcast(slots), (F.col("length") == F.col("size"))
                          & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
