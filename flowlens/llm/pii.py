@@ -223,11 +223,11 @@ def fit(docs: DataFrame, text: str = "text", key: str = "doc_id", max_texts: int
         F.sum("label").alias("right"), F.count("*").alias("all")).collect()
     thresholds = {}
     for kind in KINDS:
-        right = total = 0
-        for r in sorted((r for r in bins if r["kind"] == kind), key=lambda r: -r["bin"]):
-            right, total = right + r["right"], total + r["all"]
-            if right >= precision * total and r["bin"] >= 25:
-                thresholds[kind] = r["bin"] / 50
+        own = [r for r in bins if r["kind"] == kind]
+        for cut in range(49, 24, -1):
+            above = [r for r in own if r["bin"] >= cut]
+            if above and sum(r["right"] for r in above) >= precision * sum(r["all"] for r in above):
+                thresholds[kind] = cut / 50
     return score, thresholds
 
 
