@@ -37,22 +37,46 @@ def scaled_vectors(labelled_with_fan: DataFrame, keep: tuple[str, ...] = ("flow_
     return apply_standard_scaler(vec, means, sds)
 
 
-def detector_splits(spark: SparkSession, flows: DataFrame, truth: DataFrame,
-                    apps: list[str] | None = None, test_percent: int = 20,
-                    folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Labelled, standardised flows of the kept applications with ``split`` and ``fold``.
+def detector_rows(spark: SparkSession, flows: DataFrame, truth: DataFrame,
+                  apps: list[str] | None = None) -> DataFrame:
+    """Labelled, standardised flows of the kept applications.
 
     Fan degrees and scaling use all flows, before the application filter, as the detectors
     were designed.  ``truth`` is a normalised attack list (``ground_truth_scan``).  The
-    unscaled vectors are stored once, so fitting the scaler and splitting read the same
+    unscaled vectors are stored once, so fitting the scaler and later steps read the same
     table instead of recomputing the degree and label joins.
     """
     enriched = with_labels(with_fan(flows), truth_keys(truth))
     vec = stored(spark, enriched.select("flow_id", APP, "label", feature_vector()
                                         .alias("features")), "feature_vectors")
     means, sds = fit_standard_scaler(vec)
-    scaled = apply_standard_scaler(vec, means, sds)
-    return stratified_split(kept_flows(spark, scaled, apps), test_percent, folds, seed)
+    return kept_flows(spark, apply_standard_scaler(vec, means, sds), apps)
+
+
+def detector_splits(spark: SparkSession, flows: DataFrame, truth: DataFrame,
+                    apps: list[str] | None = None, test_percent: int = 20,
+                    folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``detector_rows`` with ``split`` and ``fold``."""
+    return stratified_split(detector_rows(spark, flows, truth, apps), test_percent, folds, seed)
+
+
+def alarm_curve(neighbours: DataFrame, rows: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Counts and metrics per application when ``min_votes`` attack neighbours raise an alarm.
+
+    ``neighbours`` holds up to ``k`` neighbours of every row of ``rows``.  Rows are first counted
+    by application, label and votes, so the thresholds multiply only that small table.
+    """
+    votes = neighbours.groupBy(F.col("qid").alias("flow_id")).agg(
+        F.count_if(F.col("neighbour_label") == 1).alias("votes"))
+    counted = rows.join(votes, "flow_id", "left").groupBy(
+        APP, "label", F.coalesce("votes", F.lit(0)).alias("votes")).agg(F.count(F.lit(1)).alias("n"))
+    alarm, attack = F.col("votes") >= F.col("min_votes"), F.col("label") == 1
+    cells = {"tp": attack & alarm, "fp": ~attack & alarm, "fn": attack & ~alarm,
+             "tn": ~attack & ~alarm}
+    return with_metrics(counted.withColumn(
+        "min_votes", F.explode(F.sequence(F.lit(1), F.lit(k)))).groupBy(APP, "min_votes").agg(
+        *[F.sum(F.when(c, F.col("n")).otherwise(0)).alias(name) for name, c in cells.items()])
+    ).drop("accuracy")
 
 
 def evaluation_rows(splits: DataFrame, schemes: tuple[str, ...] = SCHEMES) -> DataFrame:

@@ -15,17 +15,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.session import ship_package
+from flowlens.session import ship_package, stored
 from flowlens.schemas import ACTIVE_TIMEOUT_MS, CAPTURE_MAGICS, CAPTURE_SUFFIXES, \
     CONVERSATION_KEY, FLOW_COLUMNS, FLOW_KEY, IDLE_TIMEOUT_MS, TCP_FLAG_BITS
 
-# Configuration tables (rules) are broadcast only below this row count.
-
 
 def is_capture_name(name: Column) -> Column:
     """File names the capture reader looks at (case-sensitive suffixes)."""
@@ -81,6 +78,8 @@ def with_conversation_key(frames: DataFrame) -> DataFrame:
         src_first.alias("from_a"))
 
 
+#: All that the walk over sorted frames reads besides the conversation key.
+FRAME_COLUMNS = ["packet_no", "ts_ms", "from_a", "length", "tcp_flags"]
 ASSIGNED_FIELDS = [
     T.StructField("session_no", T.IntegerType()),
     T.StructField("flow_no", T.IntegerType()),
@@ -168,6 +167,42 @@ def _flow_walker(key_cols: list[str], idle_ms: int, active_ms: int):
     return walk
 
 
+def _in_pieces(keyed: DataFrame, idle_ms: int, slab_ms: int) -> DataFrame:
+    """Keyed frames with their conversation's ``piece`` (see ``conversation_pieces``)."""
+    pieces = conversation_pieces(keyed, idle_ms, slab_ms)
+    return keyed.withColumn("slab", F.floor(F.col("ts_ms") / slab_ms)).join(
+        pieces, [*CONVERSATION_KEY, "slab"]).drop("slab")
+
+
+def _numbered(local: DataFrame, numbers: list[str]) -> DataFrame:
+    """Shift each piece's local ``numbers`` by those of the conversation's earlier pieces."""
+    before = Window.partitionBy(*CONVERSATION_KEY).orderBy("piece").rowsBetween(
+        Window.unboundedPreceding, -1)
+    last = local.groupBy(*CONVERSATION_KEY, "piece").agg(*[F.max(c).alias(f"_{c}") for c in numbers])
+    offsets = last.select(*CONVERSATION_KEY, "piece", *[
+        F.coalesce(F.sum(f"_{c}").over(before), F.lit(0)).alias(f"_{c}") for c in numbers])
+    return local.join(offsets, [*CONVERSATION_KEY, "piece"]).withColumns({
+        c: (F.col(c) + F.col(f"_{c}")).cast("int") for c in numbers}).drop(
+        "piece", *[f"_{c}" for c in numbers])
+
+
+def idle_sessions(frames: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
+                  slab_ms: int = 3_600_000) -> DataFrame:
+    """``capture_file, packet_no, session_no`` of distinct frames, by built-in windows only.
+
+    A session starts ``idle_ms`` or more after the conversation's previous frame.
+    """
+    placed = _in_pieces(with_conversation_key(frames), idle_ms, slab_ms).select(
+        *CONVERSATION_KEY, "piece", "packet_no", "ts_ms")
+    order = Window.partitionBy(*CONVERSATION_KEY, "piece").orderBy("ts_ms", "packet_no")
+    starts = F.coalesce(F.col("ts_ms") - F.lag("ts_ms").over(order) >= idle_ms, F.lit(True))
+    local = placed.withColumn("_start", starts.cast("int")).withColumn(
+        "session_no", F.sum("_start").over(order.rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)).cast("int"))
+    return _numbered(stored(frames.sparkSession, local.drop("_start", "ts_ms"), "sessions"),
+                     ["session_no"]).select("capture_file", "packet_no", "session_no")
+
+
 def assign_flows(frames: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
                  active_ms: int = ACTIVE_TIMEOUT_MS, slab_ms: int = 3_600_000) -> DataFrame:
     """Frames (``capture_scan`` output) with conversation key, session and flow numbers.
@@ -178,28 +213,18 @@ def assign_flows(frames: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
     are dropped.  Frames are walked per conversation piece (see ``conversation_pieces``), so
     a busy conversation is spread over tasks; numbers are shifted by per-piece offsets.
     """
-    ship_package(frames.sparkSession)
-    keyed = with_conversation_key(frames)
-    pieces = conversation_pieces(keyed, idle_ms, slab_ms)
-    placed = keyed.withColumn("slab", F.floor(F.col("ts_ms") / slab_ms)).join(
-        pieces, [*CONVERSATION_KEY, "slab"]).drop("slab")
+    spark = frames.sparkSession
+    ship_package(spark)
+    placed = _in_pieces(with_conversation_key(frames), idle_ms, slab_ms).select(
+        *CONVERSATION_KEY, "piece", *FRAME_COLUMNS)
     walk_key = [*CONVERSATION_KEY, "piece"]
     ordered = (placed.repartition(*walk_key)
                .sortWithinPartitions(*walk_key, "ts_ms", "packet_no"))
     schema = T.StructType(placed.schema.fields + ASSIGNED_FIELDS)
-    # Read twice (piece counts and numbering); kept so the walk runs once.
-    local = ordered.mapInPandas(_flow_walker(walk_key, idle_ms, active_ms), schema) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    before = Window.partitionBy(*CONVERSATION_KEY).orderBy("piece").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = local.groupBy(*walk_key).agg(
-        F.max("session_no").alias("_s"), F.max("flow_no").alias("_f")).select(
-        *walk_key, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_off"),
-        F.coalesce(F.sum("_f").over(before), F.lit(0)).alias("_f_off"))
-    return (local.join(offsets, walk_key)
-            .withColumn("session_no", (F.col("session_no") + F.col("_s_off")).cast("int"))
-            .withColumn("flow_no", (F.col("flow_no") + F.col("_f_off")).cast("int"))
-            .select(*keyed.columns, *[f.name for f in ASSIGNED_FIELDS]))
+    # Read twice (piece counts and numbering), so the walk's result is stored once.
+    local = stored(spark, ordered.mapInPandas(_flow_walker(walk_key, idle_ms, active_ms), schema),
+                   "walked-frames")
+    return _numbered(local, ["session_no", "flow_no"])
 
 
 SEGMENT_FIELDS = [
@@ -214,61 +239,83 @@ SEGMENT_FIELDS = [
 ]
 
 
-def _segment_stats(pdf: pd.DataFrame, key: list[str]) -> pd.DataFrame:
-    """Per-flow figures of walked frames holding whole flows, contiguous and in order."""
+def _segment_totals(pdf: pd.DataFrame, key: list[str]) -> pd.DataFrame:
+    """Mergeable figures of each flow in walked frames; the first row may continue a flow.
+
+    All are whole numbers, so their sums are exact however the frames fall into batches.
+    """
     starts = np.flatnonzero(pdf["flow_start"].to_numpy(bool))
+    if not len(starts) or starts[0]:
+        starts = np.concatenate(([0], starts))
     n = np.diff(np.append(starts, len(pdf)))
-    seg = np.repeat(np.arange(len(starts)), n)
     ts = pdf["ts_ms"].to_numpy(np.int64)
-    length = pdf["length"].to_numpy(np.float64)
+    length = pdf["length"].fillna(0).to_numpy(np.int64)
     a = pdf["from_a"].to_numpy(bool)
-    last = starts + n - 1
 
     def seg_sum(x):
-        return np.add.reduceat(x, starts) if len(starts) else np.zeros(0)
+        return np.add.reduceat(x, starts)
 
-    mean_ps = seg_sum(length) / n
-    dev = length - mean_ps[seg]
-    var_ps = np.where(n > 1, seg_sum(dev * dev) / np.maximum(n - 1, 1), 0.0)
     gap = pdf["gap_ms"].to_numpy(np.float64)
-    has_gap = ~np.isnan(gap)
-    gaps = np.where(has_gap, gap, 0.0)
-    n_gap = n - 1
-    mean_gap = np.where(n_gap > 0, seg_sum(gaps) / np.maximum(n_gap, 1), 0.0)
-    gdev = np.where(has_gap, gaps - mean_gap[seg], 0.0)
-    var_gap = np.where(n_gap > 1, seg_sum(gdev * gdev) / np.maximum(n_gap - 1, 1), 0.0)
+    gaps = np.nan_to_num(gap).astype(np.int64)
     flags = pd.to_numeric(pdf["tcp_flags"], errors="coerce").fillna(0).to_numpy(np.int64)
     out = {c: pdf[c].to_numpy()[starts] for c in key}
     out.update(
-        first_ms=ts[starts], last_ms=ts[last], packets=n.astype(np.int64),
-        bytes=seg_sum(length).astype(np.int64), first_from_a=a[starts],
+        first_ms=ts[starts], last_ms=ts[starts + n - 1], packets=n.astype(np.int64),
+        bytes=seg_sum(length), first_from_a=a[starts],
         packets_a=seg_sum(a.astype(np.int64)), packets_b=n - seg_sum(a.astype(np.int64)),
-        bytes_a=seg_sum(np.where(a, length, 0.0)).astype(np.int64),
-        bytes_b=seg_sum(np.where(a, 0.0, length)).astype(np.int64),
-        mean_ps=mean_ps, stddev_ps=np.sqrt(var_ps), mean_piat_ms=mean_gap,
-        stddev_piat_ms=np.sqrt(var_gap))
+        bytes_a=seg_sum(np.where(a, length, 0)), bytes_b=seg_sum(np.where(a, 0, length)),
+        squared_bytes=seg_sum(length * length), gaps=seg_sum((~np.isnan(gap)).astype(np.int64)),
+        gap_sum=seg_sum(gaps), squared_gaps=seg_sum(gaps * gaps))
     for name, bit in TCP_FLAG_BITS.items():
         out[name] = seg_sum(((flags & bit) != 0).astype(np.int64))
     return pd.DataFrame(out)
 
 
+SUMMED = ["packets", "bytes", "packets_a", "packets_b", "bytes_a", "bytes_b", "squared_bytes",
+          "gaps", "gap_sum", "squared_gaps", *TCP_FLAG_BITS]
+
+
+def _merge_totals(a: dict, b: dict) -> dict:
+    """Figures of one flow from those of an earlier and a later stretch of its frames."""
+    return {**a, "last_ms": b["last_ms"], **{name: int(a[name]) + int(b[name]) for name in SUMMED}}
+
+
+def _finished(totals: pd.DataFrame) -> pd.DataFrame:
+    """Totals of whole flows with means and sample deviations in place of the squares."""
+    for count, total, squares, unit in (("packets", "bytes", "squared_bytes", "ps"),
+                                        ("gaps", "gap_sum", "squared_gaps", "piat_ms")):
+        # Python integers: the difference of large squares must not be rounded.
+        n, x, xx = (totals[c].to_numpy().astype(object) for c in (count, total, squares))
+        spread = (n * xx - x * x).astype(np.float64)
+        n = n.astype(np.float64)
+        totals[f"mean_{unit}"] = x.astype(np.float64) / np.maximum(n, 1)
+        totals[f"stddev_{unit}"] = np.sqrt(spread / np.maximum(n * (n - 1), 1))
+    return totals.drop(columns=["squared_bytes", "gaps", "gap_sum", "squared_gaps"])
+
+
 def _flow_assembler(key_cols: list[str], idle_ms: int, active_ms: int):
-    """Walk sorted frames and emit each flow once all its frames have been seen."""
+    """Walk sorted frames and emit each flow once all its frames have been seen.
+
+    Between batches only the open flow's totals are kept, never its frames.
+    """
     walk = _flow_walker(key_cols, idle_ms, active_ms)
     out_key = key_cols + ["flow_no"]
 
     def assemble(batches):
         held = None
         for walked in walk(batches):
-            frames = walked if held is None else pd.concat([held, walked], ignore_index=True)
-            starts = np.flatnonzero(frames["flow_start"].to_numpy(bool))
-            cut = starts[-1] if len(starts) else 0
-            # The last flow may continue in the next batch; hold its frames back.
-            held = frames.iloc[cut:].reset_index(drop=True)
-            if cut:
-                yield _segment_stats(frames.iloc[:cut].reset_index(drop=True), out_key)
-        if held is not None and len(held):
-            yield _segment_stats(held, out_key)
+            totals = _segment_totals(walked, out_key)
+            if held is not None:
+                if walked["flow_start"].iloc[0]:
+                    yield _finished(pd.DataFrame([held]))
+                else:
+                    merged = pd.DataFrame([_merge_totals(held, totals.iloc[0].to_dict())])
+                    totals = pd.concat([merged, totals.iloc[1:]], ignore_index=True)
+            held = totals.iloc[-1].to_dict()
+            if len(totals) > 1:
+                yield _finished(totals.iloc[:-1].copy())
+        if held is not None:
+            yield _finished(pd.DataFrame([held]))
     return assemble
 
 
@@ -300,28 +347,20 @@ def assemble_flows(frames: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
     conversation with idle gaps is spread over many tasks; each piece's flows are numbered
     locally and shifted by the flow counts of the conversation's earlier pieces.
     """
-    ship_package(frames.sparkSession)
-    keyed = with_conversation_key(frames)
-    pieces = conversation_pieces(keyed, idle_ms, slab_ms)
-    placed = keyed.withColumn("slab", F.floor(F.col("ts_ms") / slab_ms)).join(
-        pieces, [*CONVERSATION_KEY, "slab"]).drop("slab")
+    spark = frames.sparkSession
+    ship_package(spark)
+    placed = _in_pieces(with_conversation_key(frames), idle_ms, slab_ms).select(
+        *CONVERSATION_KEY, "piece", *FRAME_COLUMNS)
     walk_key = [*CONVERSATION_KEY, "piece"]
     ordered = (placed.repartition(*walk_key)
                .sortWithinPartitions(*walk_key, "ts_ms", "packet_no"))
     key_fields = {f.name: f for f in placed.schema.fields}
     schema = T.StructType([key_fields[c] for c in walk_key]
                           + [T.StructField("flow_no", T.IntegerType())] + SEGMENT_FIELDS)
-    # Read twice (piece counts and numbering); kept so the walk runs once.  Recomputing a
-    # lost block is deterministic.
-    local = ordered.mapInPandas(_flow_assembler(walk_key, idle_ms, active_ms), schema) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    counts = local.groupBy(*walk_key).agg(F.max("flow_no").alias("_n"))
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.partitionBy(*CONVERSATION_KEY).orderBy("piece")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
-    numbered = local.join(offsets, walk_key).withColumn(
-        "flow_no", (F.col("flow_no") + F.col("_offset")).cast("int")).drop("piece", "_offset")
-    return _orient(numbered)
+    # Read twice (piece counts and numbering), so the flows are stored once.
+    local = stored(spark, ordered.mapInPandas(_flow_assembler(walk_key, idle_ms, active_ms),
+                                              schema), "walked-flows")
+    return _orient(_numbered(local, ["flow_no"]))
 
 
 def flow_aggregates(assigned: DataFrame) -> DataFrame:

@@ -1,17 +1,16 @@
-"""Exact k-nearest-neighbour search within groups, as a pruned blocked join.
+"""Exact k-nearest-neighbour search within groups, over cells of nearby training rows.
 
-Each group's query rows and training rows are binned by their distance from the origin and
-split by hash into blocks of about ``block_rows`` rows; the number of blocks follows the
-group's size, so one task never holds more than two blocks however large a group is.  Each
-(query block, training block) pair that is compared meets in one ``cogroup``; NumPy computes
-the distances there and keeps only the ``k`` best candidates of each query row.  A final window
-over each query row's candidates (at most k per training block) keeps the global top ``k``.
+Training rows are routed into cells by medians of a bounded sample, so that a cell holds rows that
+lie close together.  The box around each cell (its exact smallest and largest values) gives a lower
+bound on the distance from any point to its rows.  A query row first searches the cell whose box is
+nearest, which bounds its k-th distance tightly; after that it visits only cells whose boxes lie
+within that bound.  What is skipped provably holds no neighbour: the result is exact, nothing is
+capped, and the sample decides only how well the cells are balanced.
 
-A first pass against one nearby block bounds each query row's k-th neighbour distance; the
-triangle inequality then rules out whole training bins whose radii lie further than that bound
-from the query's, so most block pairs of a large group are never compared.  Pruning only skips
-rows that provably cannot be among the ``k`` nearest: the result is exact, and nothing is
-sampled or capped.
+Work and shuffle follow the number of visits, mostly a few for each query row, instead of all
+pairs of a group.  Of training rows with equal features only the first ``k`` ids can be neighbours,
+so heavily repeated flows shrink before the search.  A cell with many rows or many visitors is
+split by hash into blocks that meet one by one, which bounds a task's memory.
 
 Distances are Euclidean over single-precision features widened to double, squared differences
 summed in slot order; equal distances are broken by the lower training id.
@@ -19,13 +18,16 @@ summed in slot order; equal distances are broken by the lower training id.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.session import ship_package
+from flowlens.session import ship_package, stored
 
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("group_key", T.StringType()),
@@ -89,56 +91,99 @@ def _block_top_k(k: int):
     return run
 
 
-def _norm(features: str) -> F.Column:
-    """Euclidean length of an array<float> column, in double precision."""
-    return F.sqrt(F.aggregate(F.col(features), F.lit(0.0).cast("double"),
-                              lambda acc, x: acc + x.cast("double") * x.cast("double")))
-
-
-def _bin_of(radius: str) -> F.Column:
-    """Index of the radius bin: the number of boundaries strictly below the radius."""
-    return F.size(F.filter(F.col("bounds"), lambda b: b < F.col(radius))).cast("int")
-
-
-def _search(qx: DataFrame, t_rows: DataFrame, k: int) -> DataFrame:
-    """Top-``k`` candidates of every query row within each (query block, training block)
-    pair it visits; ``qx`` holds one query row per visit, keyed ``group_key, qbin, qsub,
-    tbin, tsub``, and each training block is sent to every query block that visits it."""
-    keys = ["group_key", "qbin", "qsub", "tbin", "tsub"]
-    pairs = qx.select(*keys).distinct()
-    # The training side takes its query-block keys from the visits; fresh aliases keep the
-    # cogroup keys of the two sides distinct.
-    fresh = [F.col(c).alias(c) for c in keys]
-    qx = qx.select(*fresh, "qid", "q_features", "q_excl")
-    tx = t_rows.join(pairs, ["group_key", "tbin", "tsub"]).select(
-        *fresh, "tid", "t_features", "label", "t_excl")
-    return (qx.groupBy(*keys).cogroup(tx.groupBy(*keys))
-            .applyInPandas(_block_top_k(k), CANDIDATE_SCHEMA))
-
-
-def _all_pairs(q: DataFrame, t: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Candidates from every (query block, training block) pair of each group; blocks are
-    hash splits of about ``block_rows`` rows."""
-    sizes = (q.groupBy("group_key").agg(F.count(F.lit(1)).alias("nq"))
-             .join(t.groupBy("group_key").agg(F.count(F.lit(1)).alias("nt")), "group_key")
-             .select("group_key",
-                     F.expr(f"cast(ceil(nq / {block_rows}) as int)").alias("nqsub"),
-                     F.expr(f"cast(ceil(nt / {block_rows}) as int)").alias("ntsub")))
-    # One row per group: bounded by the group count.
-    sizes = F.broadcast(sizes)
-    visits = (q.join(sizes, "group_key")
-              .withColumn("qbin", F.lit(0)).withColumn("tbin", F.lit(0))
-              .withColumn("qsub", F.pmod(F.xxhash64("qid"), F.col("nqsub")).cast("int"))
-              .withColumn("tsub", F.explode(F.sequence(F.lit(0), F.col("ntsub") - 1))))
-    t_rows = (t.join(sizes, "group_key").withColumn("tbin", F.lit(0))
-              .withColumn("tsub", F.pmod(F.xxhash64("tid"), F.col("ntsub")).cast("int")))
-    return _search(visits, t_rows, k)
+def _halved(points: np.ndarray, cells: int, names: Iterator[int]):
+    """A tree of (slot, limit, low part, high part), halving the widest slot at its median.
+
+    Leaves are cell numbers.  Points that are all equal can't be parted and stay one cell.
+    """
+    if cells > 1 and len(points) > 1:
+        slot = int(np.ptp(points, axis=0).argmax())
+        values = points[:, slot]
+        limit = float(np.median(values))
+        if limit == values.max():
+            smaller = values[values < limit]
+            limit = float(smaller.max()) if len(smaller) else limit
+        low = values <= limit
+        if not low.all():
+            return (slot, limit, _halved(points[low], cells // 2, names),
+                    _halved(points[~low], cells - cells // 2, names))
+    return next(names)
+
+
+def _routed(tree, points: np.ndarray) -> np.ndarray:
+    """Cell number of every point."""
+    cell = np.zeros(len(points), dtype=np.int32)
+    todo = [(tree, np.arange(len(points)))]
+    while todo:
+        node, rows = todo.pop()
+        if isinstance(node, int):
+            cell[rows] = node
+            continue
+        slot, limit, low, high = node
+        below = points[rows, slot] <= limit
+        todo += [(low, rows[below]), (high, rows[~below])]
+    return cell
+
+
+def _fit_cells(train: DataFrame, block_rows: int, max_cells: int, max_sample: int) -> dict:
+    """A cell tree for each group, from at most about ``max_sample`` rows of all groups."""
+    sizes = {r["group_key"]: r["count"] for r in train.groupBy("group_key").count().collect()}
+    total = sum(sizes.values())
+    draw = F.pmod(F.xxhash64(F.lit("cells"), "tid"), F.lit(1 << 20))
+    sample = train.where(draw < int((1 << 20) * min(1.0, max_sample / max(total, 1)))).select(
+        "group_key", "t_features").toPandas()
+    trees = {}
+    for group, part in sample.groupby("group_key"):
+        wanted = min(-(-sizes[group] // block_rows), max_cells * sizes[group] // total, len(part) // 8)
+        trees[group] = _halved(_matrix(part["t_features"]), max(1, wanted), count())
+    return trees
+
+
+def _box_distances(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Distance from every point to every box, 0 inside."""
+    total = np.zeros((len(points), len(low)))
+    for j in range(points.shape[1]):
+        x = points[:, j:j + 1]
+        gap = np.maximum(np.maximum(low[None, :, j] - x, x - high[None, :, j]), 0)
+        total += gap * gap
+    return np.sqrt(total)
+
+
+def _per_group(groups: pd.Series, features: pd.Series, boxes: dict):
+    """(rows, distances to the group's boxes, cell numbers), a bounded stretch at a time."""
+    for group, rows in groups.groupby(groups).indices.items():
+        if group in boxes:
+            cells, low, high = boxes[group]
+            for at in range(0, len(rows), QUERY_CHUNK):
+                part = rows[at:at + QUERY_CHUNK]
+                yield part, _box_distances(_matrix(features.iloc[part]), low, high), cells
+
+
+def _search(visits: DataFrame, t_rows: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """Top-``k`` candidates of every visit (query row and cell) within each block of the cell."""
+    asked = visits.groupBy("group_key", "cell").agg(
+        F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("q_parts"))
+    held = t_rows.groupBy("group_key", "cell").agg(
+        F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("t_parts"))
+    # One row for each cell, at most max_cells and one a group.
+    parts = F.broadcast(asked.join(held, ["group_key", "cell"]))
+    keys = ["group_key", "cell", "q_part", "t_part"]
+
+    def dealt(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        return rows.join(parts, ["group_key", "cell"]).withColumns({
+            f"{own}_part": F.pmod(F.xxhash64(row_id), F.col(f"{own}_parts")).cast("int"),
+            f"{other}_part": F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))})
+
+    q_blocks = dealt(visits, "qid", "q", "t").select(*keys, "qid", "q_features", "q_excl")
+    t_blocks = dealt(t_rows, "tid", "t", "q").select(*keys, "tid", "t_features", "label", "t_excl")
+    return q_blocks.groupBy(*keys).cogroup(t_blocks.groupBy(*keys)).applyInPandas(
+        _block_top_k(k), CANDIDATE_SCHEMA)
 
 
 def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int = 5,
                        group_col: str = "application_name", block_rows: int = 2048,
-                       exclude_col: str | None = None, max_bins: int = 256,
-                       prune_min_blocks: int = 16) -> DataFrame:
+                       exclude_col: str | None = None, max_cells: int = 4096,
+                       max_sample: int = 200_000) -> DataFrame:
     """The ``k`` nearest training rows of the same group for every query row.
 
     ``queries``: ``qid`` (unique bigint), ``group_col``, ``features`` (array<float>) and, when
@@ -146,114 +191,80 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int = 5,
     ``label`` and ``exclude_col``.  A training row whose ``exclude_col`` equals the query's is
     not a candidate (used to leave a validation fold out).  Returns ``group_col, qid,
     neighbour_rank, tid, distance, neighbour_label``; fewer than ``k`` rows when fewer
-    candidates exist.
-
-    Work is pruned without losing exactness.  Rows are binned by their distance from the
-    origin (bin boundaries are approximate quantiles of the training radii, so bins hold
-    similar numbers of training rows, at most ``max_bins`` per group); a bin holding many
-    rows is split further by hash into blocks of about ``block_rows``.  A first pass compares
-    each query row with one training block of its own bin, which bounds its k-th neighbour
-    distance from above.  By the triangle inequality a training row whose radius differs from
-    the query's by more than that bound cannot be a neighbour, so in the second pass each query
-    row visits only the training bins whose radius range comes within its bound; a training
-    block is sent once to each query block that has a row visiting it.  A query row that found
-    fewer than ``k`` candidates in the first pass has no bound and visits every training block.
-
-    Pruning pays for its extra pass only on large groups: a group with fewer than
-    ``prune_min_blocks`` training blocks keeps a single bin and compares every block pair, and
-    when no group is that large (one small count decides) the plain all-pairs plan is used.
+    candidates exist.  Rows without a group take no part.
+
+    The boxes of all cells, at most ``max_cells`` and one for each group, are shared with every
+    task.  A query row that finds fewer than ``k`` candidates in its first cell visits all cells.
     """
-    ship_package(queries.sparkSession)
+    spark = queries.sparkSession
+    ship_package(spark)
     excl_q = F.col(exclude_col).cast("bigint") if exclude_col else F.lit(-1).cast("bigint")
     excl_t = F.col(exclude_col).cast("bigint") if exclude_col else F.lit(-2).cast("bigint")
-    q = queries.select(F.col(group_col).cast("string").alias("group_key"),
-                       F.col("qid").cast("bigint"), F.col("features").alias("q_features"),
-                       excl_q.alias("q_excl"))
-    t = train.select(F.col(group_col).cast("string").alias("group_key"),
-                     F.col("tid").cast("bigint"), F.col("features").alias("t_features"),
-                     F.col("label").cast("int"), excl_t.alias("t_excl"))
-
-    largest = t.groupBy("group_key").count().agg(F.max("count")).first()[0] or 0
-    if -(-largest // block_rows) < prune_min_blocks:
-        candidates = _all_pairs(q, t, k, block_rows)
-    else:
-        candidates = _pruned(q, t, k, block_rows, max_bins, prune_min_blocks)
-    rank_w = Window.partitionBy("qid").orderBy("distance", "tid")
-    return (candidates.withColumn("neighbour_rank", F.row_number().over(rank_w).cast("int"))
+    group = F.col(group_col).cast("string").alias("group_key")
+    q = queries.where(F.col(group_col).isNotNull()).select(
+        group, F.col("qid").cast("bigint"), F.col("features").alias("q_features"),
+        excl_q.alias("q_excl"))
+    t = train.where(F.col(group_col).isNotNull()).select(
+        group, F.col("tid").cast("bigint"), F.col("features").alias("t_features"),
+        F.col("label").cast("int"), excl_t.alias("t_excl"))
+    copies = Window.partitionBy("group_key", "t_features", "t_excl").orderBy("tid")
+    t = t.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
+
+    trees = spark.sparkContext.broadcast(_fit_cells(t, block_rows, max_cells, max_sample))
+
+    @F.pandas_udf("int")
+    def cell_of(groups: pd.Series, features: pd.Series) -> pd.Series:
+        out = np.zeros(len(groups), dtype=np.int32)
+        for name, rows in groups.groupby(groups).indices.items():
+            if name in trees.value:
+                out[rows] = _routed(trees.value[name], _matrix(features.iloc[rows]))
+        return pd.Series(out)
+
+    t = stored(spark, t.withColumn("cell", cell_of("group_key", "t_features")), "cells")
+    first_row = t.select(F.size("t_features")).first()
+    slots = [F.col("t_features")[i].cast("double") for i in range(first_row[0] if first_row else 0)]
+    boxes: dict = {}
+    for r in t.groupBy("group_key", "cell").agg(
+            F.array(*[F.min(x) for x in slots]).alias("low"),
+            F.array(*[F.max(x) for x in slots]).alias("high")).collect():
+        boxes.setdefault(r["group_key"], []).append((r["cell"], r["low"], r["high"]))
+    shared = spark.sparkContext.broadcast({
+        name: tuple(np.array(x) for x in zip(*rows)) for name, rows in boxes.items()})
+
+    @F.pandas_udf("int")
+    def nearest_cell(groups: pd.Series, features: pd.Series) -> pd.Series:
+        out = np.full(len(groups), -1, dtype=np.int32)
+        for rows, far, cells in _per_group(groups, features, shared.value):
+            out[rows] = cells[far.argmin(axis=1)]
+        return pd.Series(out)
+
+    @F.pandas_udf("array<int>")
+    def further_cells(groups: pd.Series, features: pd.Series, seen: pd.Series,
+                      bound: pd.Series) -> pd.Series:
+        out = np.full(len(groups), None, dtype=object)
+        # The slack covers rounding between box distances and row distances.
+        limit, done = bound.to_numpy() * (1 + 1e-9) + 1e-9, seen.to_numpy()
+        for rows, far, cells in _per_group(groups, features, shared.value):
+            wanted = ~(far > limit[rows, None]) & (cells[None, :] != done[rows, None])
+            for row, mask in zip(rows, wanted):
+                out[row] = cells[mask]
+        return pd.Series(out)
+
+    visits = stored(spark, q.withColumn("cell", nearest_cell("group_key", "q_features")),
+                    "first-visits").where("cell >= 0")
+    first = stored(spark, _search(visits, t, k, block_rows), "first-candidates")
+    ranked = Window.partitionBy("qid").orderBy("distance", "tid")
+    kth = first.withColumn("_rank", F.row_number().over(ranked)).where(F.col("_rank") == k).select(
+        "qid", F.col("distance").alias("bound"))
+    further = visits.join(kth, "qid", "left").withColumn("cell", F.explode(further_cells(
+        "group_key", "q_features", "cell", F.coalesce("bound", F.lit(float("inf")))))).drop("bound")
+    candidates = first.unionByName(_search(stored(spark, further, "further-visits"), t, k, block_rows))
+    return (candidates.withColumn("neighbour_rank", F.row_number().over(ranked).cast("int"))
             .where(F.col("neighbour_rank") <= k)
             .select(F.col("group_key").alias(group_col), "qid", "neighbour_rank", "tid",
                     "distance", "neighbour_label"))
 
 
-def _pruned(q: DataFrame, t: DataFrame, k: int, block_rows: int, max_bins: int,
-            prune_min_blocks: int) -> DataFrame:
-    """Candidates from radius-binned blocks: a first pass bounds each query row's k-th
-    distance, the second visits only training bins within that bound."""
-    q = q.withColumn("r", _norm("q_features"))
-    t = t.withColumn("r", _norm("t_features"))
-
-    # Bin boundaries per group: every step-th of (max_bins - 1) radius quantiles, the step
-    # chosen so that a bin holds about block_rows training rows; none for a small group.
-    percents = [i / max_bins for i in range(1, max_bins)]
-    blocks = F.expr(f"ceil(nt / {block_rows})")
-    bounds = (t.groupBy("group_key")
-              .agg(F.count(F.lit(1)).alias("nt"), F.percentile_approx("r", percents).alias("qs"))
-              .withColumn("pruned", blocks >= prune_min_blocks)
-              .withColumn("step", F.when(F.col("pruned"), F.greatest(
-                  F.lit(1), F.ceil(F.lit(max_bins) / blocks).cast("int"))).otherwise(max_bins))
-              .select("group_key", "pruned", F.array_distinct(F.filter(
-                  "qs", lambda b, i: (i + 1) % F.col("step") == 0)).alias("bounds")))
-    # One row per group holding at most max_bins boundaries: bounded by the group count.
-    bounds = F.broadcast(bounds)
-    q_binned = q.join(bounds, "group_key").withColumn("qbin", _bin_of("r")).drop("bounds")
-    t_binned = (t.join(bounds, "group_key").withColumn("tbin", _bin_of("r"))
-                .drop("bounds", "pruned"))
-
-    def per_bin(rows: DataFrame, bin_col: str, sub_col: str) -> DataFrame:
-        return (rows.groupBy("group_key", bin_col)
-                .agg(F.count(F.lit(1)).alias("n"), F.min("r").alias("rmin"),
-                     F.max("r").alias("rmax"))
-                .withColumn(sub_col, F.expr(f"cast(ceil(n / {block_rows}) as int)")))
-
-    # Both have one row per (group, bin): at most groups x max_bins rows.
-    q_bins = F.broadcast(per_bin(q_binned, "qbin", "nqsub"))
-    t_bins = F.broadcast(per_bin(t_binned, "tbin", "ntsub"))
-    q_rows = (q_binned.join(q_bins.select("group_key", "qbin", "nqsub"), ["group_key", "qbin"])
-              .withColumn("qsub", F.pmod(F.xxhash64("qid"), F.col("nqsub")).cast("int"))
-              .drop("nqsub"))
-    t_rows = (t_binned.join(t_bins.select("group_key", "tbin", "ntsub"), ["group_key", "tbin"])
-              .withColumn("tsub", F.pmod(F.xxhash64("tid"), F.col("ntsub")).cast("int"))
-              .drop("ntsub", "r"))
-
-    # First pass (large groups only): each query row against the first training block of
-    # its own bin.
-    first_visits = q_rows.where("pruned").join(
-        t_bins.select("group_key", F.col("tbin").alias("qbin")), ["group_key", "qbin"]
-    ).withColumn("tbin", F.col("qbin")).withColumn("tsub", F.lit(0))
-    first = _search(first_visits, t_rows, k)
-    inf = F.lit(float("inf"))
-    kth = first.groupBy("qid").agg(
-        F.when(F.count(F.lit(1)) >= k, F.max("distance")).otherwise(inf).alias("kth"))
-
-    # Second pass: each query row visits only the training bins whose radius range meets
-    # [r - bound, r + bound]; the slack covers rounding between radii and block distances.
-    t_ranges = t_bins.groupBy("group_key").agg(F.collect_list(F.struct(
-        "tbin", "ntsub", F.col("rmin").alias("tmin"), F.col("rmax").alias("tmax"))).alias("tb"))
-    bound = F.coalesce(F.col("kth"), inf) * (1 + 1e-9) + 1e-9
-    lo = F.col("r") - bound
-    hi = F.col("r") + bound
-    unknown = F.isnan(lo) | F.isnan(hi)
-    visits = (
-        q_rows.join(kth, "qid", "left")
-        .join(t_ranges, "group_key")
-        .withColumn("tb", F.explode(F.filter("tb", lambda b: unknown | F.isnan(b["tmin"])
-                                             | F.isnan(b["tmax"])
-                                             | ((b["tmax"] >= lo) & (b["tmin"] <= hi)))))
-        .withColumn("tbin", F.col("tb.tbin"))
-        .withColumn("tsub", F.explode(F.sequence(F.lit(0), F.col("tb.ntsub") - 1))))
-    return _search(visits, t_rows, k)
-
-
 def majority_vote(neighbours: DataFrame) -> DataFrame:
     """``qid, prediction``: the most frequent neighbour label, a tie going to 0."""
     return neighbours.groupBy("qid").agg(

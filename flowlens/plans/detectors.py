@@ -3,7 +3,7 @@ recommendation, over exported flows labelled by the headed attack list."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.operators import evaluate as ev
@@ -14,7 +14,8 @@ from flowlens.operators.bayes import feature_ranges, holdout_task, nb_parameters
 from flowlens.operators.hosts import with_fan
 from flowlens.operators.knn import majority_vote, nearest_neighbours
 from flowlens.operators.labels import ground_truth_scan, truth_keys, with_labels
-from flowlens.schemas import FEATURE_COLUMNS
+from flowlens.plans.extraction import extract_flows
+from flowlens.schemas import DEFAULT_K, FEATURE_COLUMNS
 from flowlens.session import run_folder, stored
 from flowlens.sources.flow_csv import flow_csv_scan
 from flowlens.sources.tables import read_table
@@ -30,6 +31,12 @@ def _truth(spark: SparkSession, folder: str) -> DataFrame:
     return ground_truth_scan(read_table(spark, folder, "attack_records"))
 
 
+def _label_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept applications' flow ids and labels with split and fold; needs no features."""
+    labelled = with_labels(_flows(spark, folder), truth_keys(_truth(spark, folder)))
+    return sp.stratified_split(sp.kept_flows(spark, labelled.select("flow_id", APP, "label")))
+
+
 def _splits(spark: SparkSession, folder: str) -> DataFrame:
     """Kept applications' labelled, standardised flows with split and fold, stored once for
     the stages of one job."""
@@ -76,14 +83,13 @@ def drop_small_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Exact stratified 80/20 split per kept application."""
-    return ev.detector_splits(spark, _flows(spark, folder), _truth(spark, folder)).select(
-        "flow_id", APP, "label", "split")
+    return _label_splits(spark, folder).select("flow_id", APP, "label", "split")
 
 
 def stratified_kfold(spark: SparkSession, folder: str) -> DataFrame:
     """Class-balanced fold (1..5) of every training flow."""
-    return ev.detector_splits(spark, _flows(spark, folder), _truth(spark, folder)).where(
-        F.col("split") == "train").select("flow_id", APP, "label", "fold")
+    return _label_splits(spark, folder).where(F.col("split") == "train").select(
+        "flow_id", APP, "label", "fold")
 
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,8 +99,7 @@ def split_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per class in train, test and each fold's parts."""
-    splits = ev.detector_splits(spark, _flows(spark, folder), _truth(spark, folder))
-    return sp.class_distribution(splits.select(APP, "split", "fold", "label"))
+    return sp.class_distribution(_label_splits(spark, folder))
 
 
 def split_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,6 +156,20 @@ def knn_join(spark: SparkSession, folder: str) -> DataFrame:
         F.col("tid").alias("neighbour_flow_id"), "distance", "neighbour_label")
 
 
+def alarm_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Missed attacks against false alarms per number of attack neighbours that raise an alarm."""
+    rows = stored(spark, ev.detector_rows(spark, _flows(spark, folder), _truth(spark, folder)),
+                  "detector_rows")
+    # A flow is among its own nearest, so one more is searched and the flow itself left out.
+    near = nearest_neighbours(
+        rows.select(F.col("flow_id").alias("qid"), APP, "features"),
+        rows.select(F.col("flow_id").alias("tid"), APP, "features", "label"), k=DEFAULT_K + 1)
+    order = Window.partitionBy("qid").orderBy("neighbour_rank")
+    others = near.where(F.col("qid") != F.col("tid")).withColumn(
+        "nth", F.row_number().over(order)).where(F.col("nth") <= DEFAULT_K)
+    return ev.alarm_curve(others, rows)
+
+
 def _holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
     return ev.holdout_scores(ev.score(_predictions(spark, folder, ("holdout",))))
 
@@ -277,6 +296,36 @@ def score_new_flows(spark: SparkSession, folder: str) -> DataFrame:
     return score_flows(spark, _flows(spark, folder), new, _truth(spark, folder))
 
 
+def run_capture_detection(spark: SparkSession, train_flows: DataFrame, captured: DataFrame,
+                          truth: DataFrame, out: str) -> DataFrame:
+    """Score captured flows, write ``out/alerts``, and measure each detector.
+
+    ``captured`` holds ``capture_file`` and the flow columns.  An alert is a flow that either
+    detector calls an attack.  The result has one row per application and model; where an
+    application has no training flows, all columns after ``flows`` are NULL.
+    """
+    new = stored(spark, with_labels(captured.withColumnRenamed("capture_file", "source_file")
+                                    .withColumn("line_no", F.monotonically_increasing_id()),
+                                    truth_keys(truth)), "captured_flows")
+    scored = stored(spark, score_flows(spark, train_flows, new, truth).join(
+        new.drop(APP), ["source_file", "line_no"]), "scored_captures")
+    scored.where("knn_prediction = 1 OR nb_prediction = 1").drop("line_no").write.parquet(
+        f"{out}/alerts")
+    each = scored.select(APP, "label", F.explode(F.create_map(
+        F.lit("knn"), F.col("knn_prediction"), F.lit("nb"), F.col("nb_prediction"))).alias(
+        "model", "prediction"))
+    flows = each.groupBy(APP, "model").agg(F.count(F.lit(1)).alias("flows"))
+    measured = ev.with_metrics(ev.confusion_counts(
+        each.where(F.col("prediction").isNotNull()), [APP, "model"]))
+    return flows.join(measured, [APP, "model"], "left")
+
+
+def detect_attacks_in_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Detectors trained on exported flows, applied to flows assembled from captures."""
+    return run_capture_detection(spark, _flows(spark, folder), extract_flows(spark, folder),
+                                 _truth(spark, folder), run_folder(spark, "capture_detection"))
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views.  Split sizes are
 # fixed by the class counts, so they can be stated without choosing rows.
 FILTER_APPLICATIONS_SQL = """

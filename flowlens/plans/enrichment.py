@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import global_position, safe_ratio
-from flowlens.operators import hosts, labels
+from flowlens.operators import hosts, incidents, labels
 from flowlens.operators.features import feature_null_report as null_report
 from flowlens.schemas import FLOW_COLUMNS
 from flowlens.sources.tables import read_table
@@ -85,6 +85,16 @@ def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     return labels.label_balance(_labelled(spark, folder))
 
 
+def attack_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of attack flows per source address."""
+    return incidents.attack_incidents(_labelled(spark, folder).where("label = 1"))
+
+
+def label_time_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Attack flows whose time agrees with their attack's listed times, and by how much not."""
+    return incidents.label_time_audit(_flows(spark, folder), ground_truth_scan(spark, folder))
+
+
 def truth_match_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per attack key: flows matched directly and flows matched only in reverse."""
     return labels.truth_match_report(_flows(spark, folder), _keys(spark, folder))

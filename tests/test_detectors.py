@@ -182,8 +182,7 @@ def test_pruned_knn_matches_brute_force_on_awkward_groups(spark):
                                  "features array<float>, fold int")
     t_df = spark.createDataFrame(train, "tid bigint, application_name string, "
                                  "features array<float>, label int, fold int")
-    got = nearest_neighbours(q_df, t_df, k=5, block_rows=32, exclude_col="fold",
-                             max_bins=16).collect()
+    got = nearest_neighbours(q_df, t_df, k=5, block_rows=32, exclude_col="fold").collect()
     mine = {}
     for r in sorted(got, key=lambda r: (r.qid, r.neighbour_rank)):
         mine.setdefault(r.qid, []).append((r.tid, r.distance))

@@ -150,3 +150,27 @@ def test_per_flow_pass_equals_per_frame_aggregation(spark, folder):
             assert np.allclose(m[c], m[c + "_agg"], rtol=1e-9, atol=1e-9), c
         else:
             assert (m[c] == m[c + "_agg"]).all(), c
+
+
+def test_a_flow_over_many_batches_has_the_same_figures():
+    # Made-up frames of two conversations; the first one's flow lasts through many batches.
+    rng = np.random.default_rng(3)
+    n = 400
+    frames = pd.DataFrame({
+        "capture_file": "c.pcap", "protocol": np.repeat([6, 17], n // 2), "packet_no": range(n),
+        "ts_ms": np.concatenate([np.sort(rng.integers(0, 300_000, n // 2)) for _ in range(2)]),
+        "from_a": rng.random(n) < 0.5, "length": rng.integers(60, 1500, n),
+        "tcp_flags": rng.integers(0, 32, n)})
+
+    def run(size):
+        parts = [frames.iloc[i:i + size].reset_index(drop=True) for i in range(0, n, size)]
+        return pd.concat(fl._flow_assembler(["capture_file", "protocol"], 60_000, 120_000)(parts),
+                         ignore_index=True)
+
+    whole = run(n)
+    assert len(whole) == 6 and whole["packets"].sum() == n
+    first = frames.iloc[:whole["packets"][0]]
+    assert np.isclose(whole["stddev_ps"][0], first["length"].std())
+    assert np.isclose(whole["stddev_piat_ms"][0], first["ts_ms"].diff().std())
+    for size in (1, 7, 64):
+        pd.testing.assert_frame_equal(run(size)[whole.columns], whole, check_dtype=False)
