@@ -125,7 +125,7 @@ def _routed(tree, points: np.ndarray) -> np.ndarray:
     return cell
 
 
-def _fit_cells(train: DataFrame, block_rows: int, max_cells: int, max_sample: int) -> dict:
+def _fit_cells(train: DataFrame, cell_rows: int, max_cells: int, max_sample: int) -> dict:
     """A cell tree for each group, from at most about ``max_sample`` rows of all groups."""
     sizes = {r["group_key"]: r["count"] for r in train.groupBy("group_key").count().collect()}
     total = sum(sizes.values())
@@ -134,7 +134,7 @@ def _fit_cells(train: DataFrame, block_rows: int, max_cells: int, max_sample: in
         "group_key", "t_features").toPandas()
     trees = {}
     for group, part in sample.groupby("group_key"):
-        wanted = min(-(-sizes[group] // block_rows), max_cells * sizes[group] // total, len(part) // 8)
+        wanted = min(-(-sizes[group] // cell_rows), max_cells * sizes[group] // total, len(part) // 8)
         trees[group] = _halved(_matrix(part["t_features"]), max(1, wanted), count())
     return trees
 
@@ -182,8 +182,8 @@ def _search(visits: DataFrame, t_rows: DataFrame, k: int, block_rows: int) -> Da
 
 def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int = 5,
                        group_col: str = "application_name", block_rows: int = 2048,
-                       exclude_col: str | None = None, max_cells: int = 4096,
-                       max_sample: int = 200_000) -> DataFrame:
+                       exclude_col: str | None = None, cell_rows: int = 512,
+                       max_cells: int = 4096, max_sample: int = 200_000) -> DataFrame:
     """The ``k`` nearest training rows of the same group for every query row.
 
     ``queries``: ``qid`` (unique bigint), ``group_col``, ``features`` (array<float>) and, when
@@ -210,7 +210,7 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int = 5,
     copies = Window.partitionBy("group_key", "t_features", "t_excl").orderBy("tid")
     t = t.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
 
-    trees = spark.sparkContext.broadcast(_fit_cells(t, block_rows, max_cells, max_sample))
+    trees = spark.sparkContext.broadcast(_fit_cells(t, cell_rows, max_cells, max_sample))
 
     @F.pandas_udf("int")
     def cell_of(groups: pd.Series, features: pd.Series) -> pd.Series:

@@ -3,15 +3,21 @@ reports."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import global_position, safe_ratio
 from flowlens.operators import hosts, incidents, labels
-from flowlens.operators.features import feature_null_report as null_report
-from flowlens.schemas import FLOW_COLUMNS
+from flowlens.operators.features import feature_null_report as null_report, feature_vector, \
+    standard_scale
+from flowlens.schemas import FEATURE_COLUMNS, FLOW_COLUMNS, METER_FEATURE_COLUMNS, TIME_COLUMNS
+from flowlens.session import stored
 from flowlens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _flows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "flow_records")
@@ -95,6 +101,27 @@ def label_time_audit(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.label_time_audit(_flows(spark, folder), ground_truth_scan(spark, folder))
 
 
+def vectorised_export(flows: DataFrame) -> DataFrame:
+    """``flow_id, position, features`` of an export, by whichever known columns it has.
+
+    ``position`` follows the first time column present, missing times last; without any, a
+    warning is logged and it is NULL.  The features used are logged in slot order.
+    """
+    enriched = hosts.with_fan(flows)
+    used = [c for c in FEATURE_COLUMNS + METER_FEATURE_COLUMNS if c in enriched.columns]
+    log.info("features used: %s", ", ".join(used))
+    time = next((c for c in TIME_COLUMNS if c in flows.columns), None)
+    vectors = stored(flows.sparkSession, enriched.select(
+        "flow_id", F.col(time or "flow_id").alias("_time"), feature_vector(used).alias("features")),
+        "vectors")
+    scaled = standard_scale(vectors)
+    if time is None:
+        log.warning("none of the time columns %s is present; flows stay unsorted", TIME_COLUMNS)
+        return scaled.select("flow_id", F.lit(None).cast("bigint").alias("position"), "features")
+    return global_position(scaled, [F.asc_nulls_last("_time"), F.asc("flow_id")]).select(
+        "flow_id", "position", "features")
+
+
 def truth_match_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per attack key: flows matched directly and flows matched only in reverse."""
     return labels.truth_match_report(_flows(spark, folder), _keys(spark, folder))

@@ -44,6 +44,14 @@ FEATURE_COLUMNS: list[str] = [
     "rst_packets",
 ]
 
+# What the flow meter itself calls some of these figures, for exports that weren't renamed.
+METER_FEATURE_COLUMNS: list[str] = [
+    "src2dst_packets", "dst2src_packets", "src2dst_bytes", "dst2src_bytes",
+    "bidirectional_packets", "bidirectional_bytes", "bidirectional_duration_ms",
+]
+# Columns that can order flows in time, the preferred one first.
+TIME_COLUMNS: list[str] = ["first_timestamp", "bidirectional_first_seen_ms", "timestamp"]
+
 # Application names the detectors are trained for, matched exactly (case and spaces count).
 MODELLED_APPLICATIONS: list[str] = ["HTTP", "IMAP", "DNS", "SMTP", "ICMP", "SSH", "FTP"]
 

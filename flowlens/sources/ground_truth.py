@@ -6,14 +6,19 @@ protocol``) so that labelling reads one set of names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import parse_double_text, parse_integer_text
 from flowlens.operators.labels import ground_truth_scan
 from flowlens.schemas import KEY_COLUMNS
+from flowlens.session import stored
+from flowlens.sources.flow_csv import folder_lines, split_csv_line
 from pyspark.sql import types as T
 
+# What a headed attack list must name to be read as one.
+HEADED_KEYS = ["src_ip", "src_port", "dst_ip", "dst_port", "protocol"]
+
 # Field order of a positional attack line; later fields (label, category) are ignored.
 POSITIONAL_FIELDS = ["first_timestamp", "last_timestamp", "ip_src", "ip_dst", "port_src",
                      "port_dst", "protocol"]
@@ -49,6 +54,39 @@ def ground_truth_scan_delimited(lines: DataFrame) -> DataFrame:
         parse_integer_text(f[6], T.IntegerType()).alias("protocol"))
 
 
+def read_attack_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """All attack lists below ``folder``, whatever their layout: (rows, layout of each file).
+
+    A file whose first line with text names the five key columns is a comma-separated table, bound
+    by name with every row kept; any other is positional.  Blank lines never matter.
+    """
+    lines = stored(spark, folder_lines(spark, folder).where(F.trim(F.regexp_replace(
+        "text", r"\s", "")) != ""), "attack-lines")
+    first = lines.groupBy("source_file").agg(
+        F.min("line_no").alias("_first"), split_csv_line(F.min_by("text", "line_no")).alias("_names"))
+    headed = F.size(F.array_intersect("_names", F.array(*map(F.lit, HEADED_KEYS)))) == len(HEADED_KEYS)
+    layouts = first.select("source_file", "_first", "_names",
+                           F.when(headed, "headed").otherwise("positional").alias("layout"))
+    known = lines.join(layouts, "source_file")
+    table = known.where((F.col("layout") == "headed") & (F.col("line_no") > F.col("_first"))).withColumn(
+        "_fields", split_csv_line(F.col("text")))
+
+    def field(name: str):
+        at = F.array_position("_names", F.lit(name)).cast("int")
+        return F.when(at > 0, F.try_element_at("_fields", F.greatest(at, F.lit(1))))
+
+    names = ["first_timestamp_ms", "last_timestamp_ms", "src_ip", "dst_ip", "src_port", "dst_port",
+             "protocol"]
+    raw = table.select("source_file", *[field(n).alias(c) for n, c in zip(names, POSITIONAL_FIELDS)])
+    rows = raw.select(
+        "source_file", *[parse_double_text(F.col(c)).alias(c) for c in POSITIONAL_FIELDS[:2]],
+        *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in POSITIONAL_FIELDS[2:4]],
+        *[parse_integer_text(F.col(c), T.IntegerType()).alias(c) for c in POSITIONAL_FIELDS[4:]])
+    others = ground_truth_scan_delimited(known.where("layout = 'positional'").select(
+        "source_file", "line_no", "text"))
+    return rows.unionByName(others.drop("line_no")), layouts.select("source_file", "layout")
+
+
 def _usable() -> F.Column:
     cond = F.lit(True)
     for c in KEY_COLUMNS:

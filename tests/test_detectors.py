@@ -101,7 +101,7 @@ def test_knn_matches_brute_force(spark, split_rows):
                                           "features"),
         df.where("split = 'train'").select(F.col("flow_id").alias("tid"), "application_name",
                                            "features", "label"),
-        k=5, block_rows=64).collect()
+        k=5, block_rows=64, cell_rows=32).collect()
     by_q = {}
     for r in got:
         by_q.setdefault(r.qid, []).append((r.neighbour_rank, r.tid, r.distance))
@@ -182,7 +182,7 @@ def test_pruned_knn_matches_brute_force_on_awkward_groups(spark):
                                  "features array<float>, fold int")
     t_df = spark.createDataFrame(train, "tid bigint, application_name string, "
                                  "features array<float>, label int, fold int")
-    got = nearest_neighbours(q_df, t_df, k=5, block_rows=32, exclude_col="fold").collect()
+    got = nearest_neighbours(q_df, t_df, k=5, block_rows=32, cell_rows=16, exclude_col="fold").collect()
     mine = {}
     for r in sorted(got, key=lambda r: (r.qid, r.neighbour_rank)):
         mine.setdefault(r.qid, []).append((r.tid, r.distance))
