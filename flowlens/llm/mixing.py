@@ -6,7 +6,7 @@ what a whole branch can't use goes to the branch's siblings.  Each source then y
 as a prefix of seeded epochs: whole passes over its texts in ever new orders, the last one partly.
 
 Defined results: NULL tree values form a group of their own; texts without tokens count one token;
-repeated rows stand or fall together; an empty table gives no rows.
+rows that share a key, NULL included, stand or fall together; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -127,12 +127,12 @@ def mix(docs: DataFrame, budget: float | None = None, smoothing: float = 0.7, ma
     rows = docs.withColumns({names[n]: c for n, c in tree.items()})
     ends = ends.select(*[F.col(n).alias(names[n]) for n in path], F.col("epochs"),
                        F.col("end.bucket").alias("_mix_end")).withColumnRenamed("epochs", "_mix_epochs")
-    extra = extra.select(F.col("key").alias("_mix_key"))
+    extra = extra.select(F.col("key").alias("_mix_key"), F.lit(True).alias("_mix_last"))
     spot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("_mix_epochs"), F.col(key)),
                                 64 - BUCKET_BITS)
-    partly = (F.coalesce(spot < F.col("_mix_end"), F.lit(True)) | F.col("_mix_key").isNotNull())
+    partly = F.coalesce(spot < F.col("_mix_end"), F.lit(True)) | F.col("_mix_last").isNotNull()
     chosen = rows.join(ends, list(names.values())).join(
-        extra, F.col(key) == F.col("_mix_key"), "left").withColumn(
+        extra, F.col(key).eqNullSafe(F.col("_mix_key")), "left").withColumn(
         "_mix_copies", F.col("_mix_epochs") + partly.cast("int")).where("_mix_copies > 0")
     return chosen.select(*docs.columns, F.explode(
         F.sequence(F.lit(0), F.col("_mix_copies") - 1)).alias("epoch"))

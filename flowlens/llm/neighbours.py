@@ -6,7 +6,7 @@ centroids by walking an in-memory neighbour graph.  A query visits the lists who
 not much farther than its nearest one, and distances there are exact.
 
 Defined results: vectors that are NULL, zero, hold a NULL or non-finite component, or have another
-than the most common length take no part; equal distances are ordered by the smaller key; a table
+than the most common length take no part, nor do rows with a NULL key; equal distances are ordered by the smaller key; a table
 without usable vectors gives no rows.
 """
 
@@ -177,7 +177,7 @@ def search(vectors: DataFrame, is_query: Column, neighbours: int = 10, key: str
     vector doesn't fill one task.
     """
     spark = vectors.sparkSession
-    rows = usable(vectors, vector)
+    rows = usable(vectors.where(F.col(key).isNotNull()), vector)
     kind = vectors.schema[key].dataType.simpleString()
     graph = fit(rows, key, vector)
     if graph is None:

@@ -9,7 +9,8 @@ Groups report who hangs together, not every pair, and the components of those li
 near-duplicate groups.
 
 Defined results: a NULL text counts as one without words; texts without words share fingerprint
-zero and are linked like any others; repeated rows share a fingerprint.
+zero and are linked like any others; repeated rows share a fingerprint.  Rows with a NULL key
+belong to groups like any others; a group of such rows only has the component id NULL.
 """
 
 from __future__ import annotations
@@ -210,31 +211,52 @@ def links(codes: DataFrame, distance: int = 4) -> DataFrame:
     return sorted_rows.mapInArrow(search, f"a {id_type.simpleString()}, b {id_type.simpleString()}")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id",
-                    text: str = "text") -> DataFrame:
-    """(key, fingerprint, component_id) for every row of ``docs``.
+def _grouped(docs: DataFrame, shingle: int, distance: int, key: str, text: str) -> DataFrame:
+    """(key, code, component) for every row of ``docs``.
 
-    ``component_id`` is the smallest key reachable through links of at most ``distance`` bits.
+    Fingerprints are named by (nameless, id, code), which puts the smallest key first and those
+    that have NULL keys only last; ``component`` is the first name in the group.
     """
     spark = docs.sparkSession
     hashed = stored(spark, docs.select(key, fingerprints(F.col(text), shingle).alias("code")),
                     "fingerprints")
-    codes = stored(spark, hashed.groupBy("code").agg(F.min(key).alias("id")), "codes")
+    codes = stored(spark, hashed.groupBy("code").agg(F.min(key).alias("smallest")).select(
+        "code", F.struct(F.col("smallest").isNull().alias("nameless"), F.col("smallest").alias("id"),
+                         "code").alias("id")), "codes")
     groups = components(links(codes, distance))
     of_code = codes.join(groups, F.col("id") == F.col("node"), "left").select(
-        "code", F.coalesce("component", "id").alias("component_id"))
-    return hashed.join(of_code, "code").select(
-        key, F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+        "code", F.coalesce("component", "id").alias("component"))
+    return hashed.join(of_code, "code").select(key, "code", "component")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id",
+                    text: str = "text") -> DataFrame:
+    """(key, fingerprint, component_id) for every row of ``docs``.
+
+    ``component_id`` is the smallest key reachable through links of at most ``distance`` bits.
+    """
+    return _grouped(docs, shingle, distance, key, text).select(
+        key, F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
+        F.col("component.id").alias("component_id"))
 
 
 def keep_first(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id",
                text: str = "text") -> DataFrame:
     """One row of each near-duplicate group: that with the group's smallest key.
 
-    Where rows repeat that key, any one of them stays.
+    Where rows repeat that key, any one of them stays, as does any one row of a group whose keys
+    are all NULL.
     """
-    groups = near_duplicates(docs, shingle, distance, key, text)
-    kept = groups.where(F.col(key) == F.col("component_id")).groupBy(key).count()
+    groups = stored(docs.sparkSession, _grouped(docs, shingle, distance, key, text).where(
+        F.col(key).eqNullSafe(F.col("component.id")) & (
+            F.col(key).isNotNull() | (F.col("code") == F.col("component.code")))).groupBy(
+        key, F.when(F.col(key).isNull(), F.col("code")).alias("code")).count(), "kept")
+    kept = groups.where(F.col(key).isNotNull())
     once = docs.join(kept.where("count = 1"), key, "left_semi")
     again = docs.join(kept.where("count > 1"), key, "left_semi").dropDuplicates([key])
-    return once.unionByName(again).select(docs.columns)
+    nameless = docs.where(F.col(key).isNull()).withColumn(
+        "_fingerprint", fingerprints(F.col(text), shingle))
+    nameless = nameless.join(groups.where(F.col(key).isNull()).select(
+        F.col("code").alias("_fingerprint")), "_fingerprint", "left_semi").dropDuplicates(
+        ["_fingerprint"])
+    return once.unionByName(again).unionByName(nameless.select(docs.columns)).select(docs.columns)

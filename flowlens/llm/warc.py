@@ -6,7 +6,8 @@ directory holds each block's first key.  A lookup finds its block by binary sear
 directory and reads only that block; records are fetched by byte range.
 
 Defined results: a NULL payload is empty; a NULL address has the empty key; pages with the same
-address are told apart by their id; repeated rows are written once each.
+address are told apart by their id; repeated rows are written once each; pages that share an id
+keep their own payloads; a page without an id is always a response.
 """
 
 from __future__ import annotations
@@ -70,13 +71,13 @@ def parse_record(member: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def revisits(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
-    """(key, refers_to) of pages whose payload, of 1000 bytes or more, has a page of larger id."""
+    """(key, digest, refers_to) of pages whose payload, of 1000 bytes or more, has a page of larger id."""
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     facts = pages.select(key, F.sha1(payload).alias("digest"), F.octet_length(payload).alias("n"))
     facts = stored(pages.sparkSession, facts.where(F.col("n") >= MIN_REVISIT_BYTES), "payloads")
     last = facts.groupBy("digest").agg(F.max(key).alias("refers_to"), F.count("*").alias("copies"))
     return facts.join(last.where("copies > 1"), "digest").where(
-        F.col(key) != F.col("refers_to")).select(key, "refers_to").distinct()
+        F.col(key) != F.col("refers_to")).select(key, "digest", "refers_to").distinct()
 
 
 def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
@@ -88,9 +89,10 @@ def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
     """
     spark = pages.sparkSession
     others = stored(spark, revisits(pages, key, html), "revisits")
-    rows = pages.select(F.col(key), F.col(url).alias("url"), F.col(html).alias("html")).join(
-        others, key, "left").select(F.col(key).cast("string").alias("page"), "url", "html",
-                                    F.col("refers_to").cast("string"))
+    rows = pages.select(F.col(key), F.col(url).alias("url"), F.col(html).alias("html"), F.sha1(
+        F.col(html).cast("binary")).alias("digest")).join(others, [key, "digest"], "left").select(
+        F.coalesce(F.col(key).cast("string"), F.lit("")).alias("page"), "url", "html",
+        F.col("refers_to").cast("string"))
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
@@ -252,9 +254,10 @@ def archive_and_read(pages: DataFrame, key: str = "page_id", url: str = "url",
     read = stored(spark, fetch(lookup(captures, files, folder), folder).drop("payload"), "records")
     kind = pages.schema[key].dataType
     full = read.where("record_type = 'response'").select(
-        F.col("page").alias("refers_to"), F.col("payload_bytes").alias("full_bytes")).distinct()
-    again = read.where("record_type = 'revisit'").join(full, "refers_to")
-    columns = [F.col("page").cast(kind).alias(key), "payload_bytes", "payload_digest",
+        F.col("page").alias("refers_to"), "payload_digest",
+        F.col("payload_bytes").alias("full_bytes")).distinct()
+    again = read.where("record_type = 'revisit'").join(full, ["refers_to", "payload_digest"])
+    columns = [F.nullif("page", F.lit("")).cast(kind).alias(key), "payload_bytes", "payload_digest",
                "record_type", F.col("refers_to").cast(kind).alias("refers_to")]
     return read.where("record_type = 'response'").select(columns).unionByName(
         again.drop("payload_bytes").withColumnRenamed("full_bytes", "payload_bytes").select(columns))
