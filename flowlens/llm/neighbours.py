@@ -6,8 +6,8 @@ centroids by walking an in-memory neighbour graph.  A query visits the lists who
 not much farther than its nearest one, and distances there are exact.
 
 Defined results: vectors that are NULL, zero, hold a NULL or non-finite component, or have another
-than the most common length take no part, nor do rows with a NULL key; equal distances are ordered by the smaller key; a table
-without usable vectors gives no rows.
+than the most common length take no part, nor do rows with a NULL key; equal distances are ordered
+by the smaller key; a table without usable vectors gives no rows.
 """
 
 from __future__ import annotations

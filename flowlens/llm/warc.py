@@ -71,7 +71,7 @@ def parse_record(member: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def revisits(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
-    """(key, digest, refers_to) of pages whose payload, of 1000 bytes or more, has a page of larger id."""
+    """(key, digest, refers_to) of payloads of 1000 bytes or more that a page of larger id has too."""
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     facts = pages.select(key, F.sha1(payload).alias("digest"), F.octet_length(payload).alias("n"))
     facts = stored(pages.sparkSession, facts.where(F.col("n") >= MIN_REVISIT_BYTES), "payloads")

@@ -77,6 +77,8 @@ def test_epochs_repeat_small_sources_and_keep_every_text(spark):
     half = mixing.mix(docs, budget=25_000, smoothing=1.0, max_epochs=1)
     assert abs(half.count() - 250) <= 3 and half.select("doc_id").distinct().count() == half.count()
     assert mixing.mix(docs.limit(0)).count() == 0
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert mixing.mix(nameless, smoothing=1.0, max_epochs=1).count() == 501
 
 
 def test_neighbours_reach_brute_force(spark, monkeypatch):
@@ -86,7 +88,7 @@ def test_neighbours_reach_brute_force(spark, monkeypatch):
     values[100:1100] = values[100]
     rows = [(i, v.tolist(), 1.0) for i, v in enumerate(values)]
     odd = [(9000, None, 1.0), (9100, [0.0] * 12, 1.0), (9200, [float("nan")] * 12, 1.0),
-           (9300, [None] * 12, 1.0), (9400, [1.0], 1.0), (9500, [], 1.0)]
+           (9300, [None] * 12, 1.0), (None, values[0].tolist(), 1.0), (9400, [1.0], 1.0), (9500, [], 1.0)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, score double")
     found: dict[int, list] = {}
     for r in neighbours.search(table, F.col("vec_id") % 100 == 0).collect():
@@ -123,6 +125,18 @@ def test_archives_return_what_was_written(spark):
     assert warc.archive_and_read(pages.limit(0)).count() == 0
 
 
+def test_archived_pages_without_or_with_repeated_ids(spark):
+    long, other = "<p>a</p>" * 200, "<p>b</p>" * 300
+    rows = [(1, "u", long), (1, "u", "short"), (None, "u", long), (None, "u", other), (9, "u", long),
+            (9, "u", other), (2, None, other)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = sorted((r["page_id"] or 0, r["payload_bytes"], r["record_type"], r["refers_to"] or 0)
+                   for r in warc.archive_and_read(pages).collect())
+    assert found == [(0, 1600, "response", 0), (0, 2400, "response", 0), (1, 5, "response", 0),
+                     (1, 1600, "revisit", 9), (2, 2400, "revisit", 9), (9, 1600, "response", 0),
+                     (9, 2400, "response", 0)]
+
+
 def test_lookup_finds_single_addresses(spark, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_LINES", 7)
     pages = spark.range(200).select(F.col("id").alias("page_id"), F.format_string(

@@ -85,6 +85,19 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert kept == set(plain_groups(codes, 4).values())
 
 
+def test_near_duplicates_without_keys(spark):
+    words = [f"w{i}" for i in range(400)]
+    near = [" ".join([*words[:i], "other", *words[i + 1:]]) for i in (50, 150, 250)]
+    rows = [(None, near[0], "a"), (7, near[1], "b"), (9, near[2], "c"), (None, "alone", "d"),
+            (None, "alone", "e"), (3, "x y", "f"), (3, "x y", "g"), (None, None, "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, code string")
+    found = simhash.near_duplicates(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [
+        (0, 0), (0, 0), (0, 0), (0, 7), (3, 3), (3, 3), (7, 7), (9, 7)]
+    kept = sorted(r["code"] for r in simhash.keep_first(docs).collect())
+    assert len(kept) == 4 and kept[0] == "b" and kept[1] in "de" and kept[2] in "fg" and kept[3] == "h"
+
+
 def test_tree_search_links_what_all_pairs_link():
     pick = np.random.default_rng(4)
     centres = pick.integers(0, 1 << 63, 12, dtype=np.uint64)
