@@ -9,7 +9,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -81,23 +81,21 @@ def host_degrees(flows: DataFrame) -> DataFrame:
     )
 
 
-def approx_host_degrees(flows: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated fan-out and fan-in per address with HyperLogLog++ sketches.
+def approx_host_degrees(flows: DataFrame, precision: int = 13) -> DataFrame:
+    """Estimated fan-out and fan-in per address with HyperLogLog sketches.
 
     One pass and no distinct shuffle: sketches are built map-side and merged, so the cost grows
-    with the number of addresses, not of pairs.  ``relative_sd`` 0.01 keeps almost every
-    estimate within a few percent.  The address set itself is exact, and an address that never
-    has a role gets exactly 0.
+    with the number of addresses, not of pairs.  A sketch lists its peers while they are few and
+    grows to at most 2 ** ``precision`` registers, whose standard error is about 1 %.  The address
+    set itself is exact, and an address that never has a role gets exactly 0.
     """
-    roles = _roles(flows)
-    return roles.groupBy("address").agg(
-        F.coalesce(F.approx_count_distinct(F.when(F.col("outgoing"), F.col("peer")),
-                                           relative_sd), F.lit(0)).cast("bigint")
-        .alias("approx_fan_out"),
-        F.coalesce(F.approx_count_distinct(F.when(~F.col("outgoing"), F.col("peer")),
-                                           relative_sd), F.lit(0)).cast("bigint")
-        .alias("approx_fan_in"),
-    )
+    def estimate(role: Column) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(
+            F.when(role, F.col("peer")), F.lit(precision))), F.lit(0)).cast("bigint")
+
+    return _roles(flows).groupBy("address").agg(
+        estimate(F.col("outgoing")).alias("approx_fan_out"),
+        estimate(~F.col("outgoing")).alias("approx_fan_in"))
 
 
 def top_fan_out_sources(flows: DataFrame, n: int = 10) -> DataFrame:
