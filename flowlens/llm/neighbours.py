@@ -1,9 +1,11 @@
 """Approximate nearest neighbours over balanced posting lists.
 
-Centroids are fitted on a bounded sample by balanced halving.  Every vector goes to the list of its
-nearest centroid and, where it lies near a boundary, to those of further centroids too.  Tasks find
-centroids by walking an in-memory neighbour graph.  A query visits the lists whose centroids are
-not much farther than its nearest one, and distances there are exact.
+Centroids are fitted on the distinct vectors of a bounded sample by balanced halving.  Every vector
+goes to the list of its nearest centroid and, where it lies near a boundary, to those of further
+centroids too.  Of equal vectors only those with the smallest keys are listed, as many as any result
+can name.  Tasks find centroids by walking an in-memory neighbour graph.  A query visits the lists
+whose centroids are not much farther than its nearest one, and more until these hold enough rows for
+a full result; distances there are exact.
 
 Defined results: vectors that are NULL, zero, hold a NULL or non-finite component, or have another
 than the most common length take no part, nor do rows with a NULL key; equal distances are ordered
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 from flowlens.session import stored
 
 GROUP_ROWS = 8192
+#: Equal vectors are ranked in so many groups, so that a very common one doesn't fill one task.
+COPY_GROUPS = 16
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def balanced_centroids(sample: np.ndarray, count: int, seed: int = 1) -> np.ndarray:
-    """Means of ``count`` (a power of two) parts of equal size.
+    """Distinct means of ``count`` (a power of two) parts of equal size.
 
     Each part is halved at the median along the line between two centres found by a few steps
     of two-means.
@@ -58,7 +62,7 @@ def balanced_centroids(sample: np.ndarray, count: int, seed: int = 1) -> np.ndar
             order = np.argsort(part @ (pair[1] - pair[0]), kind="stable")
             halves += [part[order[:len(part) // 2]], part[order[len(part) // 2:]]]
         parts = halves
-    return np.stack([part.mean(0) for part in parts])
+    return np.unique(np.stack([part.mean(0) for part in parts]), axis=0)
 
 
 def build_graph(centroids: np.ndarray, degree: int = 16, entries: int = 16) -> CentroidGraph:
@@ -134,33 +138,51 @@ def fit(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
         vector).toPandas()[vector]
     if not len(rows):
         rows = vectors.select(vector).limit(1).toPandas()[vector]
-    sample = np.stack(rows.to_numpy()).astype(np.float64)
+    sample = np.unique(np.stack(rows.to_numpy()).astype(np.float64), axis=0)
     lists = 1 << int(np.log2(max(1, min(max_lists, count / list_rows, len(sample) / 4))))
     return build_graph(balanced_centroids(sample, lists))
 
 
+def without_surplus(vectors: DataFrame, most: int, key: str, vector: str) -> DataFrame:
+    """(id, vector) without the rows that at least ``most`` equal vectors of smaller key precede.
+
+    Up to ``COPY_GROUPS`` times as many of a vector may stay.
+    """
+    rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<float>").alias("vector"))
+    group = F.pmod(F.xxhash64(F.lit("copies"), "id"), F.lit(COPY_GROUPS))
+    equal = Window.partitionBy(F.xxhash64("vector"), "vector", group).orderBy("id")
+    return rows.withColumn("nth", F.row_number().over(equal)).where(F.col("nth") <= most).drop("nth")
+
+
 def posted(vectors: DataFrame, graph: CentroidGraph, width: int, ratio: float, copies: int,
-           key: str, vector: str) -> DataFrame:
-    """(list, key, vector): each vector at most ``copies`` times, for centroids within
-    ``ratio`` of its nearest one's distance."""
-    shared = vectors.sparkSession.sparkContext.broadcast(graph)
+           sizes: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """(list, id, vector, nth): each vector at most ``copies`` times, for centroids within
+    ``ratio`` of its nearest one's distance; ``nth`` is 0 for the nearest.
+
+    With the lists' ``sizes``, further ones follow until they hold ``least`` rows.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast((graph, sizes))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centroids, held = shared.value
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
                 values = np.stack(batch.column(1).to_numpy(zero_copy_only=False)).astype(float)
-                ids, far = search_graph(shared.value, values, width)
-                ids, far = ids[:, :copies], far[:, :copies]
-                row, nth = np.nonzero(far <= ratio * far[:, :1])
+                ids, far = search_graph(centroids, values, width)
+                wanted = far <= ratio * far[:, :1]
+                wanted[:, copies:] = False
+                if held is not None:
+                    before = held[ids].cumsum(1) - held[ids]
+                    wanted |= (before < least) & np.isfinite(far)
+                row, nth = np.nonzero(wanted)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[row, nth].astype(np.int32)), *[c.take(pa.array(row))
-                                                                for c in batch.columns]],
-                    names=["list", "id", "vector"])
+                                                                for c in batch.columns],
+                     pa.array(nth.astype(np.int32))], names=["list", "id", "vector", "nth"])
 
-    kind = vectors.schema[key].dataType.simpleString()
-    return vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<float>").alias(
-        "vector")).mapInArrow(place, f"list int, id {kind}, vector array<float>")
+    kind = vectors.schema["id"].dataType.simpleString()
+    return vectors.mapInArrow(place, f"list int, id {kind}, vector array<float>, nth int")
 
 
 def _parts(rows: DataFrame, name: str) -> DataFrame:
@@ -169,10 +191,12 @@ def _parts(rows: DataFrame, name: str) -> DataFrame:
 
 def search(vectors: DataFrame, is_query: Column, neighbours: int = 10, key: str = "vec_id",
            vector: str = "embedding", width: int = 64, probes: int = 48,
-           probe_ratio: float = 1.35, copies: int = 4, copy_ratio: float = 1.08) -> DataFrame:
+           probe_ratio: float = 1.35, copies: int = 4, copy_ratio: float = 1.08,
+           candidates: int = 100) -> DataFrame:
     """(query_id, rank, vec_id, score): the nearest other rows found for each query row.
 
-    ``score`` is the Euclidean distance in double precision.  A list with more than
+    ``score`` is the Euclidean distance in double precision.  A query meets about ``candidates``
+    rows or more for each result, as far as ``width`` lists hold them.  A list with more than
     ``GROUP_ROWS`` vectors or queries is cut into parts that meet pairwise, so one very common
     vector doesn't fill one task.
     """
@@ -182,9 +206,18 @@ def search(vectors: DataFrame, is_query: Column, neighbours: int = 10, key: str
     graph = fit(rows, key, vector)
     if graph is None:
         return spark.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double")
-    lists = stored(spark, posted(rows, graph, width, copy_ratio, copies, key, vector), "lists")
-    asked = stored(spark, posted(rows.where(is_query), graph, width, probe_ratio, probes, key,
-                                 vector), "asked")
+    width = max(width, neighbours + 1)
+    lists = stored(spark, posted(without_surplus(rows, neighbours + 1, key, vector), graph, width,
+                                 copy_ratio, copies), "lists")
+    # A row is nearest to one centroid only, so these sizes count no row twice.  Queries look among
+    # lists that have such rows: ``width`` of them, or all, always hold enough for a full result.
+    sizes = {r["list"]: r["count"] for r in lists.where("nth = 0").groupBy("list").count().collect()}
+    names = np.array(sorted(sizes))
+    queries = rows.where(is_query).select(F.col(key).alias("id"), F.col(vector).cast(
+        "array<float>").alias("vector"))
+    asked = posted(queries, build_graph(graph.centroids[names]), width, probe_ratio, probes,
+                   np.array([sizes[n] for n in names]), max(2, candidates) * neighbours)
+    asked = stored(spark, asked.withColumn("list", F.get(F.lit(names.tolist()), "list")), "asked")
     parts = _parts(lists, "list_parts").join(_parts(asked, "query_parts"), "list")
 
     def dealt(table: DataFrame, own: str, other: str, mine: str, theirs: str) -> DataFrame:

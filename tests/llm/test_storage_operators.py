@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from flowlens.llm import mixing, neighbours, packing, warc
@@ -106,6 +107,35 @@ def test_neighbours_reach_brute_force(spark, monkeypatch):
     assert neighbours.search(table.where("vec_id >= 9000"), F.lit(True)).count() == 0
 
 
+def test_neighbours_around_a_very_common_vector(spark):
+    random_numbers = np.random.default_rng(5)
+    values = random_numbers.normal(size=(30_000, 8)).astype(np.float32)
+    values[::3] = 0.01
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(values)), "embedding": list(values)}))
+    found: dict[int, list] = {}
+    for r in neighbours.search(table, F.col("vec_id") % 100 == 0).collect():
+        found.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
+    assert sorted(found) == list(range(0, 30_000, 100))
+    right = 0
+    for query, near in found.items():
+        far = np.sqrt(((values.astype(float) - values[query].astype(float)) ** 2).sum(1))
+        far[query] = np.inf
+        best = np.lexsort((np.arange(len(values)), far))[:10]
+        assert [n[0] for n in sorted(near)] == list(range(1, 11))
+        right += len({v for _, v, _ in near} & set(best.tolist()))
+    assert right >= 0.95 * 10 * len(found)
+
+
+def test_far_vectors_have_full_results(spark):
+    # Four vectors far from all others fill a list of their own; their further neighbours are elsewhere.
+    random_numbers = np.random.default_rng(6)
+    values = random_numbers.normal(size=(4000, 8)).astype(np.float32)
+    values[:4] += 1000
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(values)), "embedding": list(values)}))
+    rows = neighbours.search(table, F.col("vec_id") < 4, neighbours=150).groupBy("query_id").count().collect()
+    assert sorted(tuple(r) for r in rows) == [(i, 150) for i in range(4)]
+
+
 def test_archives_return_what_was_written(spark):
     long = "<p>é</p>" * 200
     rows = [(1, "https://www.a.org/x?y=1", long, "z"), (2, "http://a.org/x?y=1", long, "z"),
