@@ -2,8 +2,8 @@
 
 Tasks write one archive each, a gzip member per record, through the file system that the folder's
 address names.  Captures are then sorted by reversed-host URL key into compressed blocks; a sparse
-directory holds each block's first key.  A lookup finds its block by binary search in the
-directory and reads only that block; records are fetched by byte range.
+directory holds each block's first key.  A lookup finds its first block by binary search in the
+directory and reads on only while blocks start with the wanted key; records are fetched by byte range.
 
 Defined results: a NULL payload is empty; a NULL address has the empty key; pages with the same
 address are told apart by their id; repeated rows are written once each; pages that share an id
@@ -16,7 +16,7 @@ import hashlib
 import json
 import uuid
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -29,6 +29,7 @@ from flowlens.session import run_folder, stored
 
 MIN_REVISIT_BYTES = 1000
 BLOCK_LINES = 1000
+FOUND_ROWS = 10_000
 FETCH_BYTES = 32 << 20
 RECORD_DATE = "2026-01-01T00:00:00Z"
 
@@ -159,6 +160,11 @@ def build_index(captures: DataFrame, folder: str) -> DataFrame:
         blocks, "first string, file string, directory_start long"), "index-files")
 
 
+def located(found: list[list]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)],
+                                      names=["page", "file", "start", "size"])
+
+
 def lookup(wanted: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """Find captures by (url_key, page): returns (page, file, start, size) of those in the index.
 
@@ -174,30 +180,42 @@ def lookup(wanted: DataFrame, files: DataFrame, folder: str) -> DataFrame:
         firsts = [x[0] for x in index.value]
         file_at = block_at = -1
         directory, starts, block, data = [], [], {}, None
-        for batch in batches:
-            found = []
-            for key in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                at = bisect_right(firsts, key) - 1
-                if at < 0:
-                    continue
+
+        def matches(key: tuple[str, str]) -> Iterator[list]:
+            """Captures of ``key`` from the last block that starts before it and from those that
+            start with it, in whichever files they are."""
+            nonlocal file_at, block_at, directory, starts, block, data
+            for at in range(max(bisect_left(firsts, key) - 1, 0), len(firsts)):
+                if firsts[at] > key:
+                    return
                 if at != file_at:
                     _, name, start = index.value[at]
                     data = system.open_input_file(f"{root}/{name}")
                     directory = json.loads(zlib.decompress(data.read_at(data.size() - start, start)))
                     starts = [tuple(x[0]) for x in directory]
                     file_at, block_at = at, -1
-                inside = bisect_right(starts, key) - 1
-                if inside != block_at:
-                    _, start, size = directory[inside]
-                    lines = zlib.decompress(data.read_at(size, start)).decode().split("\n")
-                    block = {}
-                    for line in map(json.loads, lines):
-                        block.setdefault((line[0], line[1]), []).append(line[1:])
-                    block_at = inside
-                found += block.get(key, [])
+                for inside in range(max(bisect_left(starts, key) - 1, 0), len(starts)):
+                    if starts[inside] > key:
+                        return
+                    if inside != block_at:
+                        _, start, size = directory[inside]
+                        lines = zlib.decompress(data.read_at(size, start)).decode().split("\n")
+                        block = {}
+                        for line in map(json.loads, lines):
+                            block.setdefault((line[0], line[1]), []).append(line[1:])
+                        block_at = inside
+                    yield from block.get(key, [])
+
+        for batch in batches:
+            found = []
+            for key in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for capture in matches(key):
+                    found.append(capture)
+                    if len(found) == FOUND_ROWS:
+                        yield located(found)
+                        found = []
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)],
-                                                 names=["page", "file", "start", "size"])
+                yield located(found)
 
     ordered = wanted.select("url_key", "page").distinct().repartitionByRange(
         "url_key", "page").sortWithinPartitions("url_key", "page")

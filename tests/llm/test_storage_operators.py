@@ -177,3 +177,13 @@ def test_lookup_finds_single_addresses(spark, monkeypatch):
                                     ("nobody)/", "1")], "url_key string, page string")
     got = warc.fetch(warc.lookup(wanted, files, folder), folder).collect()
     assert [(r["page"], bytes(r["payload"])) for r in got] == [("30", b"x")]
+
+
+def test_captures_of_one_key_fill_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_LINES", 2)
+    monkeypatch.setattr(warc, "FOUND_ROWS", 3)
+    rows = [(None, None, f"a{i}") for i in range(9)] + [(None, "http://a.org/", f"b{i}") for i in range(7)]
+    rows += [(5, "http://b.org/", "c")] * 5 + [(i, "http://b.org/", f"d{i}") for i in range(10, 20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = sorted((r["page_id"] or 0, r["payload_digest"]) for r in warc.archive_and_read(pages).collect())
+    assert found == sorted((i or 0, hashlib.sha1(h.encode()).hexdigest()) for i, _, h in rows)
