@@ -17,8 +17,13 @@ from flowlens.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set each document's language; documents without any recognisable one go."""
+    """Set each document's language; documents without any letter go.
+
+    Without any label to learn from, the languages stay unknown.
+    """
     model = language.fit(docs, F.lit(True))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model, into="_language")
     kept = found.where(F.col("_language.lang") != language.UNDETERMINED)
     return kept.withColumn("lang", F.col("_language.lang")).select(docs.columns)

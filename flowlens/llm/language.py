@@ -9,8 +9,11 @@ is NULL are never learned from; with no labelled row at all every text gets ``un
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -78,42 +81,48 @@ def _hashed(rows: list[int], parts: list[np.ndarray]):
 
 
 def fit(docs: DataFrame, train: Column, text: str = "text", label: str = "lang",
-        key: str = "doc_id", max_rows_per_language: int = 5000, max_languages: int = 64,
-        smoothing: float = 0.1) -> LanguageModel:
+        key: str = "doc_id", max_rows_per_language: int = 5000, smoothing: float = 0.1) -> LanguageModel:
     """Learn from the rows where ``train`` holds and the label is not NULL.
 
-    At most about ``max_rows_per_language`` rows of each of the ``max_languages`` most frequent
-    labels are used, chosen by a hash of ``key``, so the sample doesn't depend on partitioning.
+    Every label is learned, from at most about ``max_rows_per_language`` rows, chosen by a hash of
+    ``key``, so the sample doesn't depend on partitioning.
     """
     labelled = docs.where(train & F.col(label).isNotNull())
-    sizes = (labelled.groupBy(F.col(label).alias("lang")).count()
-             .orderBy(F.desc("count"), "lang").limit(max_languages).collect())
-    languages = sorted(r["lang"] for r in sizes)
+    sizes = labelled.groupBy(F.col(label).alias("lang")).count().orderBy("lang").collect()
+    languages = [r["lang"] for r in sizes]
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((0, BUCKETS + 1), np.float32))
-    share = F.create_map(*[F.lit(x) for r in sizes for x in
-                           (r["lang"], min(1.0, max_rows_per_language / r["count"]))])
+    shares = docs.sparkSession.createDataFrame(
+        [(r["lang"], min(1.0, max_rows_per_language / r["count"])) for r in sizes],
+        "lang string, share double")
     draw = F.pmod(F.xxhash64(F.lit("language sample"), F.col(key)), F.lit(1 << 20)) / (1 << 20)
-    sample = (labelled.where(F.col(label).isin(languages) & (draw < share[F.col(label)]))
-              .select(F.col(label).alias("lang"), F.col(text).alias("text")).repartition(8))
+    sample = labelled.select(F.col(label).alias("lang"), F.col(text).alias("text"), draw.alias(
+        "draw")).join(F.broadcast(shares), "lang").where("draw < share").select(
+        "lang", "text").repartition(8).sortWithinPartitions("lang")
     index = {name: i for i, name in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(index), BUCKETS + 1), dtype=np.int64)
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({
+                "lang": pa.array([name], pa.string()),
+                "counts": pa.array([zlib.compress(totals.tobytes(), 1)], pa.binary())})
+
+        name, totals = None, np.zeros(BUCKETS + 1, dtype=np.int64)
         for batch in batches:
-            of = np.array([index[x] for x in batch.column("lang").to_pylist()], dtype=np.int64)
-            for rows, starts, buckets in _chunks(batch.column("text").to_pylist()):
-                sizes = np.diff(np.append(starts, buckets.shape[1]))
-                flat = np.repeat(of[rows], sizes) * (BUCKETS + 1)
-                for grams in buckets:
-                    totals += np.bincount(flat + grams, minlength=totals.size).reshape(totals.shape)
-        yield pa.RecordBatch.from_pydict({
-            "lang": pa.array(list(index), pa.string()),
-            "counts": pa.array([t.tobytes() for t in totals], pa.binary())})
+            rows = zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist())
+            for lang, same in groupby(rows, key=itemgetter(0)):
+                if lang != name:
+                    if name is not None:
+                        yield counted()
+                    name, totals = lang, np.zeros(BUCKETS + 1, dtype=np.int64)
+                for _, _, buckets in _chunks([t for _, t in same]):
+                    totals += np.bincount(buckets.ravel(), minlength=BUCKETS + 1)
+        if name is not None:
+            yield counted()
 
     counts = np.zeros((len(languages), BUCKETS + 1))
     for row in sample.mapInArrow(count, "lang string, counts binary").toLocalIterator():
-        counts[index[row["lang"]]] += np.frombuffer(row["counts"], dtype=np.int64)
+        counts[index[row["lang"]]] += np.frombuffer(zlib.decompress(row["counts"]), dtype=np.int64)
     counts = counts[:, :BUCKETS] + smoothing
     log_prob = np.zeros((len(languages), BUCKETS + 1), dtype=np.float32)
     log_prob[:, :BUCKETS] = np.log(counts / counts.sum(axis=1, keepdims=True))
@@ -150,7 +159,7 @@ def score_texts(model: LanguageModel, texts: list[str | None]) -> pd.DataFrame:
 def predictor(docs: DataFrame, model: LanguageModel):
     """A column function text -> struct(lang, score), with the model broadcast.
 
-    The model holds at most ``max_languages`` x 32,769 single-precision figures (8 MB).  It is
+    The model holds 32,769 single-precision figures (130 KB) a language.  It is
     marked as nondeterministic so that a later filter on the result doesn't score texts twice.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

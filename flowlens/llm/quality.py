@@ -107,21 +107,18 @@ def binomial_upper_bound_holds(rejected: int, total: int, risk: float, delta: fl
     return top + math.log(sum(math.exp(x - top) for x in logs)) <= math.log(delta)
 
 
-def thresholds(figures: DataFrame, risk: float = 0.02, delta: float = 0.05,
-               max_strata: int = 64) -> DataFrame:
+def thresholds(figures: DataFrame, risk: float = 0.02, delta: float = 0.05) -> DataFrame:
     """(stratum, cutoff): the strictest proven cutoff on ``severity`` in each stratum.
 
     ``figures`` has a row (stratum, severity) for each good text of the holdout.  Cutoffs are
     tested from the loosest on and testing stops at the first that isn't proven, which needs no
-    correction; ``delta`` is divided among the strata.  The ``max_strata`` largest strata are
-    tested, so at most ``max_strata`` x cutoffs counts reach the driver.
+    correction; ``delta`` is divided among the strata.  A count for each stratum and cutoff reaches
+    the driver.
     """
     beyond = sum((F.col("severity") > c).cast("int") for c in CUTOFFS)
     counts = figures.groupBy("stratum", beyond.alias("beyond")).count()
-    largest = figures.groupBy("stratum").count().orderBy(F.desc("count"), "stratum").limit(
-        max_strata).select("stratum")
     strata: dict[str, list[int]] = {}
-    for r in counts.join(F.broadcast(largest), "stratum").collect():
+    for r in counts.collect():
         strata.setdefault(r["stratum"], [0] * (len(CUTOFFS) + 1))[r["beyond"]] = r["count"]
     proven = []
     for name, sizes in strata.items():
@@ -154,7 +151,7 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         "severity", F.greatest(*map(F.expr, RULES))).withColumn("base_failed", base), "figures")
     known = labels.where(F.col(label).isNotNull()).groupBy(key).agg(
         (F.min(label) > 0).alias("good"))
-    # The limits have a row for each tested stratum, at most max_strata.
+    # The limits have at most one row for each stratum.
     limits = thresholds(figures.where(~F.col("base_failed")).join(known.where("good"), key), risk,
                         delta)
     judged = figures.join(F.broadcast(limits), "stratum", "left").withColumn(

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flowlens.llm import language, licenses, pii, quality, simhash, toxicity
 
 WORDS = {"aa": "lomi kasu tere vola nipo rega", "bb": "schunk wrilt thrapp glonst blemf drask"}
@@ -46,6 +47,20 @@ def test_language_without_labels(spark):
     assert language.identify(docs, model).first()["language"]["lang"] == "und"
 
 
+def test_every_label_is_learned(spark):
+    rows = [(i, chr(0x4E00 + i % 80) * 9, f"l{i % 80:02}") for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify(docs, language.fit(docs, F.lit(True))).collect()
+    assert all(r["language"]["lang"] == r["lang"] for r in found)
+
+
+def test_unlabelled_corpora_keep_their_texts(spark):
+    docs = spark.createDataFrame([(1, "abc", None), (2, "12 3", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [
+        (1, "abc", None)]
+
+
 def plain_fingerprint(text: str | None) -> str:
     lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
@@ -160,6 +175,12 @@ def test_quality_rejects_junk_only_where_proven(spark):
     assert (kept[900], kept[901], kept[902]) == (False, True, False)
 
 
+def test_every_stratum_has_a_cutoff(spark):
+    figures = spark.range(80 * 500).select(
+        F.concat(F.lit("l"), F.col("id") % 80).alias("stratum"), F.lit(0.1).alias("severity"))
+    assert quality.thresholds(figures).count() == 80
+
+
 def plain_spans(text: str | None) -> list[tuple]:
     def luhn(digits):
         doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
