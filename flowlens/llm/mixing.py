@@ -1,6 +1,7 @@
 """Mixing sources to target weights with built-in DataFrame operations only.
 
-Weights run down a tree of domain, language and source.  A node that can't use its share, because
+Weights run down a tree of domain, language and source; they follow from stated shares of the whole
+mixture, and where none are stated from sizes.  A node that can't use its share, because
 its texts would have to repeat more than ``max_epochs`` times, passes the rest to its siblings; only
 what a whole branch can't use goes to the branch's siblings.  Each source then yields its tokens
 as a prefix of seeded epochs: whole passes over its texts in ever new orders, the last one partly.
@@ -11,6 +12,7 @@ rows that share a key, NULL included, stand or fall together; an empty table giv
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,11 +53,63 @@ def _filled(nodes: DataFrame, parent: list[str]) -> DataFrame:
             F.col("weight") * F.greatest(F.lit(0.0), F.col("even"))))
 
 
-def budgets(leaves: DataFrame, budget: float | None, smoothing: float, max_epochs: int) -> DataFrame:
+def scaled_to_targets(parts: np.ndarray, within: np.ndarray, wanted: np.ndarray,
+                      rounds: int = 1000) -> np.ndarray:
+    """``parts`` scaled until those ``within`` each target (a row of flags) sum to what is wanted.
+
+    Targets are met in turn until none moves any more.  One that covers nothing or everything can't
+    be met and is passed over; contradictory ones end in a compromise.
+    """
+    parts = parts / parts.sum()
+    for _ in range(rounds):
+        before = parts
+        for inside, share in zip(within, wanted):
+            now = parts[inside].sum()
+            if 0 < now and parts[~inside].sum() > 0:
+                parts = np.where(inside, parts * share / now, parts * (1 - share) / (1 - now))
+        if np.abs(parts - before).max() < 1e-12:
+            break
+    return parts
+
+
+def _aimed(leaves: DataFrame, targets: DataFrame) -> DataFrame:
+    """``leaves`` with ``part`` scaled to the targets; leaves with no part left are dropped.
+
+    Leaves under the same targets are scaled alike, so only their sums reach the driver.
+    """
+    spark, stated = leaves.sparkSession, targets.select(*LEVELS, "weight").collect()
+    if any(r["weight"] is None or not 0 <= r["weight"] <= 1 for r in stated):
+        raise ValueError("target weights are shares between 0 and 1")
+    if not stated:
+        return leaves
+    numbered = spark.createDataFrame([(i, *r[:3]) for i, r in enumerate(stated)],
+                                     "nth int, t_domain string, t_lang string, t_source string")
+    meets = F.lit(True)
+    for level in LEVELS:
+        meets = meets & (F.col(f"t_{level}").isNull() | (F.col(f"t_{level}") == F.col(level)))
+    under = stored(spark, leaves.join(F.broadcast(numbered), meets, "left").groupBy(
+        *leaves.columns).agg(F.sort_array(F.collect_list("nth")).alias("under")), "targets")
+    groups = under.groupBy("under").agg(F.sum("part").alias("part")).collect()
+    within = np.array([[i in r["under"] for r in groups] for i in range(len(stated))])
+    parts = np.array([r["part"] for r in groups], dtype=float)
+    if not len(parts):
+        return leaves
+    scaled = scaled_to_targets(parts, within, np.array([float(r["weight"]) for r in stated]))
+    factors = spark.createDataFrame(
+        [(r["under"], float(new / old * parts.sum())) for r, new, old in zip(groups, scaled, parts)],
+        "under array<int>, factor double")
+    return under.join(F.broadcast(factors), "under").withColumn(
+        "part", F.col("part") * F.col("factor")).where("part > 0").select(leaves.columns)
+
+
+def budgets(leaves: DataFrame, budget: float | None, smoothing: float, max_epochs: int,
+            targets: DataFrame | None = None) -> DataFrame:
     """(domain, lang, source, tokens, share) for leaf totals (domain, lang, source, tokens).
 
-    A node weighs its tokens to the power ``smoothing`` among its siblings.  Without ``budget``,
-    the total is the smallest that covers every text at least once.
+    A node weighs its tokens to the power ``smoothing`` among its siblings.  ``targets`` (domain,
+    lang, source, weight) states shares of the whole mixture; NULL stands for any value, and what
+    isn't stated keeps its proportions.  Without ``budget``, the total is the smallest that covers
+    every text at least once.
     """
     totals = leaves.withColumn("capacity", F.col("tokens") * float(max_epochs))
     for depth in (1, 2, 3):
@@ -65,9 +119,14 @@ def budgets(leaves: DataFrame, budget: float | None, smoothing: float, max_epoch
             f"w{depth}", F.pow(F.sum("tokens").over(node), F.lit(smoothing))).withColumn(
             "once", F.when(F.row_number().over(node.orderBy(*LEVELS)) == 1, F.col(f"w{depth}"))
         ).withColumn(f"f{depth}", F.col(f"w{depth}") / F.sum("once").over(siblings))
+    totals = totals.withColumn("part", F.col("f1") * F.col("f2") * F.col("f3"))
+    if targets is not None:
+        totals = _aimed(totals.drop("once"), targets)
+        for depth in (1, 2, 3):
+            totals = totals.withColumn(f"w{depth}", F.sum("part").over(
+                Window.partitionBy(*LEVELS[:depth])))
     if budget is None:
-        whole = F.max(F.col("tokens") / (F.col("f1") * F.col("f2") * F.col("f3"))).over(
-            Window.partitionBy(F.lit(0)))
+        whole = F.max(F.col("tokens") / F.col("part")).over(Window.partitionBy(F.lit(0)))
     else:
         whole = F.lit(float(budget))
     totals = totals.withColumn("budget", whole)
@@ -83,9 +142,12 @@ def budgets(leaves: DataFrame, budget: float | None, smoothing: float, max_epoch
 
 def mix(docs: DataFrame, budget: float | None = None, smoothing: float = 0.7, max_epochs: int = 4,
         seed: int = 1, key: str = "doc_id", text: str = "text", lang: str = "lang",
-        source: str = "source") -> DataFrame:
+        source: str = "source", targets: DataFrame | None = None) -> DataFrame:
     """The chosen rows of ``docs`` with the epoch that yields them in a last column ``epoch``.
 
+    ``targets`` are wanted shares of the mixture, as in ``budgets``; a missing language or source is
+    named by an empty string there, and what has a share of 0 is left out.
+
     Texts of a source are ordered by a seeded hash.  Token sums over the hash's leading bits find
     where the last epoch ends, so that only texts sharing those bits with the end are sorted.  The
     text across the end is taken if at least half of it lies before.
@@ -96,7 +158,7 @@ def mix(docs: DataFrame, budget: float | None = None, smoothing: float = 0.7, ma
     slim = stored(spark, docs.select(F.col(key).alias("key"), text_tokens(F.col(text)).alias("tokens"),
                                      *[c.alias(n) for n, c in tree.items()]), "mixing-sizes")
     leaves = slim.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"))
-    shares = stored(spark, budgets(leaves, budget, smoothing, max_epochs).select(
+    shares = stored(spark, budgets(leaves, budget, smoothing, max_epochs, targets).select(
         *LEVELS, F.floor(F.least(F.lit(float(max_epochs)), F.col("share") / F.col("tokens"))
                          + 1e-9).cast("int").alias("epochs"), "tokens", "share").select(
         *LEVELS, "epochs", (F.col("share") - F.col("epochs") * F.col("tokens")).alias("rest")),

@@ -11,6 +11,8 @@ from flowlens.llm import language, mixing, neighbours, packing, pii, quality, si
 from flowlens.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Wanted shares of the mixture by domain, language and source; None stands for any.
+MIXTURE = [("long", None, None, 0.3), (None, "en", None, 0.5)]
 
 
 def _fold(folds: int) -> Column:
@@ -62,10 +64,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents, in which epochs, make up a mixture as large as the corpus."""
+    """Which documents, in which epochs, make up a mixture of stated shares, as large as the corpus."""
     docs = read_table(spark, folder, "documents")
     total = docs.agg(F.sum(mixing.text_tokens(F.col("text")))).first()[0] or 0
-    return mixing.mix(docs, budget=total).select(
+    targets = spark.createDataFrame(MIXTURE, "domain string, lang string, source string, weight double")
+    return mixing.mix(docs, budget=total, targets=targets).select(
         "doc_id", mixing.text_domain(F.col("text")).alias("domain"), "lang", "source", "epoch",
         mixing.text_tokens(F.col("text")).alias("tokens"))
 

@@ -67,6 +67,20 @@ def test_shortage_goes_to_siblings_first(spark):
     assert more[("b", "x", "1")] == 1950 and sum(more.values()) == 3900
 
 
+def test_stated_shares_are_met(spark):
+    leaves = spark.createDataFrame(
+        [(d, lang, s, 1000 + 500 * i) for i, (d, lang, s) in enumerate(
+            (d, lang, s) for d in "ab" for lang in ("x", "y") for s in "123")],
+        "domain string, lang string, source string, tokens long")
+    targets = spark.createDataFrame([(None, None, "1", 0.3), (None, "x", None, 0.5), ("a", "y", "2", 0.0)],
+                                    "domain string, lang string, source string, weight double")
+    found = mixing.budgets(leaves, 9000.0, 0.7, 4, targets).collect()
+    assert abs(sum(r["share"] for r in found) - 9000) < 1e-3
+    assert abs(sum(r["share"] for r in found if r["source"] == "1") - 2700) < 1e-3
+    assert abs(sum(r["share"] for r in found if r["lang"] == "x") - 4500) < 1e-3
+    assert ("a", "y", "2") not in {r[:3] for r in found} and len(found) == 11
+
+
 def test_epochs_repeat_small_sources_and_keep_every_text(spark):
     rows = [(i, "w" * 400, "aa", "big" if i % 10 else None, 5) for i in range(500)] + [
         (900, None, None, None, 5)]
