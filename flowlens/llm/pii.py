@@ -2,15 +2,16 @@
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone numbers whose checks
 pass; those are always reported.  Further, looser generators propose spans in other spellings
-(numbers without a leading plus, "name (at) host", dotted card numbers, IPv6).  Gradient-boosted
-trees, trained on candidates that pass or fail the checks, judge these by format and context; a
-threshold per kind, calibrated on held-out candidates, selects what is reported as well.
+(digits in any grouping or in one run, "name (at) host", IPv6).  Gradient-boosted trees, trained on
+candidates that pass or fail the checks, judge these by format and context; a threshold per kind,
+calibrated on the candidates of all texts but those trained on, selects what is reported as well.
+IPv6 addresses are told by their form alone.
 
 Texts are matched whole.  Patterns repeat single characters only, never groups, so matching takes
 neither deep recursion nor quadratic time on very long texts.  Positions count code points.
 
 Defined results: a NULL text counts as empty; repeated rows are treated alike; where the sample
-holds no failing or no passing candidate, only the strict spans are reported.
+holds no failing or no passing candidate, only strict spans and IPv6 addresses are reported.
 """
 
 from __future__ import annotations
@@ -38,12 +39,18 @@ STRICT = {
 LOOSE = {
     "email": r"[A-Za-z0-9._%+-]{1,64} ?[\[({] ?(?i:at|@) ?[\])}] ?[A-Za-z0-9-]{1,63}"
              r"(?: ?(?:\.|[\[({] ?(?i:dot) ?[\])}]) ?[A-Za-z0-9-]{1,63}){1,4}",
-    "ip": r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Za-z:])",
-    "card": r"(?<![0-9])[0-9]{4}(?:[./_] ?[0-9]{4}){3}(?![0-9])",
-    "phone": r"(?<![0-9A-Za-z.+-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3}[ .-][0-9]{4}"
-             r"(?![0-9A-Za-z])",
+    "ip": r"(?<![0-9A-Za-z:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[A-Fa-f:]{0,35}[0-9])"
+          r"(?=[0-9A-Fa-f:]{0,35}::)(?![0-9A-Fa-f:]{0,35}::[0-9A-Fa-f:]{1,35}::)(?:[0-9A-Fa-f]{0,4}:){2,7}(?:[0-9A-Fa-f]{1,4}|(?<=::)))"
+          r"(?![0-9A-Za-z]|:[0-9A-Za-z:])",
+    "card": r"(?<![0-9A-Za-z])[0-9]{2,7}(?:[ ./_-]{1,2}[0-9]{2,7}){1,7}(?![0-9A-Za-z])",
+    # A date in front of other digits isn't a phone number.
+    "phone": r"(?<![0-9A-Za-z.+-])(?!(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-])"
+             r"(?![0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2})"
+             r"(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ ./-]{0,2}(?<![0-9])[0-9]{2,9}){1,6}(?![0-9A-Za-z])",
 }
-#: Other runs with many digits, such as keys and serial numbers: examples of what isn't personal.
+#: How many digits a loose spelling has.
+LOOSE_DIGITS = {"card": (13, 19), "phone": (9, 15)}
+#: Other runs with many digits: phone numbers as well as keys and serial numbers.
 NUMBERS = r"(?<![0-9A-Za-z])[0-9A-Za-z]{0,40}[0-9]{4}[0-9A-Za-z]{0,40}"
 CUES = {"email": "(?i)mail|contact|write", "ip": r"(?i)\bip\b|host|address|server",
         "card": "(?i)card|visa|pay|credit", "phone": "(?i)phone|tel|call|mobile|fax"}
@@ -122,7 +129,7 @@ def _joined(text: Column, kind: str) -> Column:
 NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9](?:[ -]?[0-9]){12}",
          "phone": r"\+[0-9]"}
 LOOSE_NEEDS = {"email": r"(?i)[\[({] ?(?:at|@) ?[\])}]", "ip": "[0-9A-Fa-f]:[0-9A-Fa-f]",
-               "card": "[0-9]{4}[./_]", "phone": r"[0-9]{3}[ .-][0-9]{4}"}
+               "card": "[0-9]{2}[ ./_-]{1,2}[0-9]{2}", "phone": r"[0-9]\)?[ ./-]{0,2}[0-9]{2}"}
 
 
 def _found(text: Column, needs: str, matches: Column) -> Column:
@@ -133,7 +140,8 @@ def proposals(text: Column) -> Column:
     """Array of (kind, source, start, end, value, before, after) for a text column.
 
     ``source`` is ``passed`` or ``failed`` for strict matches by their checks, ``loose`` for
-    other spellings, ``number`` for further runs of digits.
+    other spellings, ``number`` for further runs of 9 to 19 digits and ``other`` for those with
+    letters or of another length.
     """
     clean = F.when(text.rlike(f"[{BLANK}{HYPHEN}{DOT}]"), F.regexp_replace(
         text, f"[{BLANK}{HYPHEN}{DOT}]", "\ufffd")).otherwise(F.coalesce(text, F.lit("")))
@@ -151,29 +159,52 @@ def proposals(text: Column) -> Column:
                 _found(t, NEEDS[kind], _matches(_joined(t, kind), STRICT[kind])),
                 lambda s, k=kind: F.lit(k),
                 lambda s, k=kind: F.when(_passes(k, s["value"]), "passed").otherwise("failed")))
-            parts.append(marked(_found(t, LOOSE_NEEDS[kind], _matches(t, LOOSE[kind])),
-                                lambda s, k=kind: F.lit(k), lambda s: F.lit("loose")))
+            loose = _found(t, LOOSE_NEEDS[kind], _matches(t, LOOSE[kind]))
+            if kind in LOOSE_DIGITS:
+                fewest, most = LOOSE_DIGITS[kind]
+                loose = F.filter(loose, lambda s: F.length(_digits(s["value"])).between(fewest, most))
+            parts.append(marked(loose, lambda s, k=kind: F.lit(k), lambda s: F.lit("loose")))
         parts.append(marked(_found(t, "[0-9]{4}", _matches(t, NUMBERS)),
                             lambda s: F.when(F.length(_digits(s["value"])) > 12, "card").otherwise(
-                                "phone"), lambda s: F.lit("number")))
+                                "phone"), lambda s: F.when(
+                                    s["value"].rlike("^[0-9]{9,19}$"), "number").otherwise("other")))
         return F.concat(*parts)
 
     return _let(clean, every)
 
 
+def _cued(span: Column) -> Column:
+    """Whether a word that announces the span's kind stands before it."""
+    cue = F.lit(False)
+    for kind, words in CUES.items():
+        cue = cue | ((span["kind"] == kind) & span["before"].rlike(words))
+    return cue
+
+
 def figures(span: Column) -> Column:
     """What the trees see of a candidate: format and context, not the strict anchors."""
     value = span["value"]
     digits = F.length(_digits(value))
     groups = F.size(F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0)))
-    cue = F.lit(False)
-    for kind, words in CUES.items():
-        cue = cue | ((span["kind"] == kind) & span["before"].rlike(words))
+    letters = F.length(F.regexp_replace(value, "[^A-Za-z]", ""))
     kinds = [(span["kind"] == k).cast("double") for k in KINDS]
     return F.array(*kinds, *[c.cast("double") for c in (
-        digits, F.length(value), groups, F.length(F.regexp_replace(value, "[^A-Za-z]", "")),
+        digits, F.length(F.ltrim(value, F.lit("+"))), groups, letters,
         F.when(digits.between(13, 19), _luhn(value)).otherwise(False),
-        span["before"].rlike("[0-9A-Za-z]$"), span["after"].rlike("^[0-9A-Za-z]"), cue)])
+        span["before"].rlike("[0-9A-Za-z]$"), span["after"].rlike("^[0-9A-Za-z]"), _cued(span))])
+
+
+def _labelled(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """(key, kind, figures, label) of the candidates whose label is known.
+
+    Those that pass their checks are positive.  Failing ones are negative, and so are other numbers,
+    save for plain ones after a word such as "call", which may be personal.
+    """
+    spans = docs.select(F.col(key).alias("key"), F.explode(F.filter(
+        proposals(F.col(text)), lambda s: s["source"].isin("passed", "failed", "other") | (
+            (s["source"] == "number") & ~_cued(s)))).alias("span"))
+    return spans.select("key", F.col("span.kind").alias("kind"), figures(F.col("span")).alias(
+        "figures"), (F.col("span.source") == "passed").cast("int").alias("label"))
 
 
 def _tree_column(lines: list[str], feature: Column) -> Column:
@@ -192,21 +223,18 @@ def fit(docs: DataFrame, text: str = "text", key: str = "doc_id", max_texts: int
         precision: float = 0.98, trees: int = 12, depth: int = 3):
     """Train on a bounded sample; returns (score expression, threshold per kind) or None.
 
-    At most about ``max_texts`` texts, picked by a hash of ``key``, yield candidates.  Those
-    that pass their checks are positive, failing ones and other numbers negative.  A quarter is
-    held out; each kind's threshold is the lowest at which the held-out precision reaches
-    ``precision``.
+    The trees learn from three quarters of the candidates in at most about ``max_texts`` texts,
+    picked by a hash of ``key``.  All other candidates of all texts set the thresholds: each kind's
+    is the lowest at which precision reaches ``precision``.  A kind without any that passed its
+    checks takes the threshold of all kinds together.
     """
     spark = docs.sparkSession
     share = min(1.0, max_texts / max(docs.count(), 1))
     draw = F.pmod(F.xxhash64(F.lit("pii sample"), F.col(key)), F.lit(1 << 20))
-    picked = docs.where(draw < int(share * (1 << 20))).select(
-        F.col(key).alias("key"), F.explode(proposals(F.col(text))).alias("span"))
-    known = stored(spark, picked.where("span.source <> 'loose'").select(
-        "key", F.col("span.kind").alias("kind"), figures(F.col("span")).alias("figures"),
-        (F.col("span.source") == "passed").cast("int").alias("label")), "pii-candidates")
+    picked = draw < int(share * (1 << 20))
     held = F.pmod(F.xxhash64(F.lit("held"), "key", "figures"), F.lit(4)) == 0
-    rows = known.withColumn("features", array_to_vector("figures"))
+    rows = stored(spark, _labelled(docs.where(picked), text, key), "pii-candidates").withColumn(
+        "features", array_to_vector("figures"))
     train = rows.where(~held)
     if train.select("label").distinct().count() < 2:
         return None
@@ -219,33 +247,48 @@ def fit(docs: DataFrame, text: str = "text", key: str = "doc_id", max_texts: int
                       for lines, weight in zip(printed, model.treeWeights)), F.lit(0.0))
         return 1 / (1 + F.exp(-2 * margin))
 
-    bins = rows.where(held).groupBy("kind", F.floor(score(F.col("figures")) * 50).alias("bin")).agg(
+    # The sample's held-out candidates are stored already; the other texts are read here.
+    others = _labelled(docs.where(~picked), text, key) if share < 1 else rows.limit(0)
+    tested = rows.where(held).select("kind", "figures", "label").unionByName(
+        others.select("kind", "figures", "label"))
+    bins = tested.groupBy("kind", F.floor(score(F.col("figures")) * 50).alias("bin")).agg(
         F.sum("label").alias("right"), F.count("*").alias("all")).collect()
+    return score, chosen_thresholds([tuple(r) for r in bins], precision)
+
+
+def chosen_thresholds(bins: list[tuple[str, int, int, int]], precision: float) -> dict[str, float]:
+    """The threshold of each kind from counts (kind, score bin, right, all)."""
     thresholds = {}
     for kind in KINDS:
-        own = [r for r in bins if r["kind"] == kind]
+        own = [b for b in bins if b[0] == kind]
+        if not sum(b[2] for b in own):
+            own = bins
         for cut in range(49, 24, -1):
-            above = [r for r in own if r["bin"] >= cut]
-            if above and sum(r["right"] for r in above) >= precision * sum(r["all"] for r in above):
+            above = [b for b in own if b[1] >= cut]
+            if above and sum(b[2] for b in above) >= precision * sum(b[3] for b in above):
                 thresholds[kind] = cut / 50
-    return score, thresholds
+    return thresholds
 
 
 def detected(text: Column, model) -> Column:
     """Array of (kind, source, start, end) by kind and start: strict spans and selected others.
 
-    A further candidate that overlaps a strict span is left out.
+    A further candidate that overlaps a strict span is left out, and so is a plain number within
+    another spelling.
     """
     def chosen(spans: Column) -> Column:
         strict = F.filter(spans, lambda s: s["source"] == "passed")
         if model is None:
-            return strict
+            return F.filter(spans, lambda s: (s["source"] == "passed") | (
+                (s["source"] == "loose") & (s["kind"] == "ip")))
         score, thresholds = model
         limit = F.create_map(*[F.lit(x) for k in KINDS for x in (k, thresholds.get(k, 2.0))])
-        others = F.filter(spans, lambda s: (s["source"] == "loose") & ~F.exists(
-            strict, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-        return F.concat(strict, F.filter(others, lambda s: _let(
-            figures(s), lambda f: score(f)) >= limit[s["kind"]]))
+        others = F.filter(spans, lambda s: s["source"].isin("loose", "number") & ~F.exists(
+            spans, lambda b: ((b["source"] == "passed") | (
+                (b["source"] == "loose") & (s["source"] == "number"))) & (
+                b["start"] < s["end"]) & (s["start"] < b["end"])))
+        return F.concat(strict, F.filter(others, lambda s: (s["kind"] == "ip") | (_let(
+            figures(s), lambda f: score(f)) >= limit[s["kind"]])))
 
     order = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)])
     return F.transform(F.sort_array(F.transform(_let(proposals(text), chosen), lambda s: F.struct(

@@ -236,6 +236,31 @@ def test_other_spellings_are_learned_and_redacted(spark):
     assert texts[901] is None and texts[902] == "nothing 12 here"
 
 
+def test_rare_spellings_are_redacted(spark):
+    pick = random.Random(4)
+    number = lambda: f"{pick.randrange(10 ** 9, 10 ** 10)}"
+    rows = [(i, f"call +{number()} or +33 {pick.randrange(1, 9)} 12 34 {pick.randrange(10, 99)} 78, order "
+                f"{number()} key {pick.getrandbits(80):020x}7654321 at 10.{i % 250}.3.{pick.randrange(250)} "
+                f"not 10.{pick.randrange(256, 999)}.3.4 card 4111 1111 1111 1111") for i in range(400)]
+    odd = {"call 5551234567 now": "call [PHONE] now", "call 06 12 34 56 78 now": "call [PHONE] now",
+           "tel 030 12345678.": "tel [PHONE].", "host 2001:db8::1 up": "host [IP] up",
+           "card 3782.822463.10005 ok": "card [CARD] ok", "order 5551234567 sent": "order 5551234567 sent",
+           "on 2024-01-15 12:30 std::a f :: b": "on 2024-01-15 12:30 std::a f :: b"}
+    docs = spark.createDataFrame(rows + [(1000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in pii.redact(docs).where("doc_id >= 1000").collect()}
+    assert {t: found[1000 + i] for i, t in enumerate(odd)} == odd
+
+
+def test_thresholds_come_from_all_texts(spark):
+    # Addresses are in a few texts only, far fewer than the sample of a tenth would need.
+    rows = [(i, f"call +1555{i:07} key {i:06}abcdef{i:06}" + (f" a{i}@b.org" if i % 500 == 7 else ""))
+            for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    _, thresholds = pii.fit(docs, max_texts=300)
+    assert "phone" in thresholds and "email" in thresholds
+    assert pii.chosen_thresholds([("email", 45, 0, 5), ("phone", 45, 900, 900)], 0.98)["email"] <= 0.9
+
+
 def test_toxicity_on_held_out_rows(spark):
     rows = made_texts(600, seed=11)
     marked = [(i, t + (" you glorp" if i % 4 == 0 else ""), "x") for i, t, _ in rows]
