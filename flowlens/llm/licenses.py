@@ -1,7 +1,7 @@
 """Licence scan: statements matched to templates, then inherited down the directory tree.
 
-Statements anywhere in a file, and licence files as a whole, are compared with known wordings by
-the cosine of sparse TF-IDF vectors.  A file without a statement of its own takes the licence of
+Statements anywhere in a file, also amid other words, and whole licence texts are compared with known
+wordings by the cosine of sparse TF-IDF vectors.  A file without a statement of its own takes the licence of
 the nearest directory above it that has a licence file.
 
 Defined results: a NULL or empty text has no statement; a NULL path inherits nothing; of several
@@ -11,6 +11,7 @@ licence files in a directory the best match counts, ties going to the smaller li
 from __future__ import annotations
 
 import math
+import pkgutil
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -43,28 +44,75 @@ TEMPLATES = [
             "restriction."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
                 "v. 2.0."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software: you can redistribute it and/or modify it "
+                "under the terms of the GNU General Public License as published by the "
+                "Free Software Foundation, version 2."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, "
+                 "version 2.1."),
+    ("LGPL-2.1", "This program is free software: you can redistribute it and/or modify it "
+                 "under the terms of the GNU Lesser General Public License as published by"
+                 " the Free Software Foundation, version 2.1."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, "
+                 "version 3."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it "
+                 "under the terms of the GNU Lesser General Public License as published by"
+                 " the Free Software Foundation, version 3."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, "
+                 "version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it "
+                 "under the terms of the GNU Affero General Public License as published by"
+                 " the Free Software Foundation, version 3."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("ISC", "Licensed under the ISC License."),
     ("proprietary", "All rights reserved."),
 ]
 CUE = re.compile(r"licen[sc]|copyright|rights reserved|redistribut|permission is", re.I)
 TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)?")
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.-][^/]*)?$"
 MIN_COSINE = 0.6
+#: From this cosine on, a whole licence text counts before any single statement in it.
+WHOLE_COSINE = 0.9
+CUE_WORD = re.compile(r"licen[sc]|copyright|reserved|redistribut|permission")
+#: Licences whose full text comes with the package.
+WHOLE_TEXTS = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1",
+               "LGPL-3.0", "MIT", "MPL-2.0")
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """Licence names and full texts."""
+    return [(name, pkgutil.get_data("flowlens.llm", f"licence_texts/{name}.txt").decode())
+            for name in WHOLE_TEXTS]
 
 
 def _terms(text: str) -> Counter:
-    words = TERM.findall(text.lower())
+    return _counted(TERM.findall(text.lower()))
+
+
+def _counted(words: list[str]) -> Counter:
     return Counter(words + [f"{a} {b}" for a, b in zip(words, words[1:])])
 
 
 class Matcher:
     """Best template by TF-IDF cosine; inverse frequencies are those among the templates."""
 
-    def __init__(self, templates: list[tuple[str, str]]):
+    def __init__(self, templates: list[tuple[str, str]], whole: list[tuple[str, str]] = ()):
         counted = [(name, _terms(text)) for name, text in templates]
         seen = Counter(t for _, terms in counted for t in terms)
         self.rare = {t: 1 + math.log((1 + len(counted)) / (1 + n)) for t, n in seen.items()}
         self.unknown = 1 + math.log(1 + len(counted))
         self.templates = [(name, *self._vector(terms)) for name, terms in counted]
+        #: Where each cue word stands: (template, its place, the template's length in words).
+        self.places: dict[str, list[tuple[int, int, int]]] = {}
+        for nth, (_, text) in enumerate(templates):
+            words = TERM.findall(text.lower())
+            for at, word in enumerate(words):
+                if CUE_WORD.search(word):
+                    self.places.setdefault(word, []).append((nth, at, len(words)))
+        self.whole = []
+        for name, text in whole:
+            words = TERM.findall(text.lower())
+            self.whole.append((name, *self._vector(_counted(words)), words[:4], len(words)))
 
     def _vector(self, terms: Counter) -> tuple[dict[str, float], float]:
         vector = {t: n * self.rare.get(t, self.unknown) for t, n in terms.items()}
@@ -78,20 +126,53 @@ class Matcher:
                     for name, known, length in self.templates), key=lambda x: (x[0], x[1]))
 
 
+    def _cosine(self, words: list[str], known: dict[str, float], length: float) -> float:
+        vector, size = self._vector(_counted(words))
+        return sum(v * known.get(t, 0.0) for t, v in vector.items()) / (size * length) if size else 0.0
+
+    def amid(self, words: list[str]) -> set[tuple[float, str]]:
+        """Cosines of each template with the words that lie like it around a cue word they share."""
+        windows = {(nth, max(0, at - place), at - place + size) for at, word in enumerate(words)
+                   for nth, place, size in self.places.get(word, ())}
+        return {(self._cosine(words[start:end], *self.templates[nth][1:]), self.templates[nth][0])
+                for nth, start, end in windows}
+
+    def entire(self, words: list[str]) -> set[tuple[float, str]]:
+        """Cosines of whole licence texts with all words and with those from their opening words on."""
+        found = set()
+        for name, known, length, opening, size in self.whole:
+            starts = [at for at, word in enumerate(words) if word == opening[0]
+                      and words[at:at + len(opening)] == opening and 2 * (len(words) - at) > size]
+            pieces = [words[at:at + size] for at in starts[:1] + starts[1:][-1:]]
+            if size < 2 * len(words) < 4 * size:
+                pieces.append(words)
+            found |= {(self._cosine(piece, known, length), name) for piece in pieces}
+        return found
+
+    def licence(self, text: str | None) -> tuple[float, str]:
+        """The best match in a text: whole licences first, reserved rights last."""
+        if not isinstance(text, str) or not CUE.search(text):
+            return 0.0, ""
+        lines = [x for x in text.split("\n") if CUE.search(x)]
+        words = TERM.findall(text.lower())
+        entire = [x for x in self.entire(words) if x[0] >= WHOLE_COSINE]
+        if entire:
+            return max(entire)
+        # A long wording wraps over lines, so they are also compared taken together.
+        found = self.amid(words) | {self.best(x) for x in (*lines, " ".join(lines))}
+        return max(found, key=lambda x: (x[0] >= MIN_COSINE and x[1] != "proprietary", *x))
+
+
 def statements(text: Column, templates: list[tuple[str, str]] | None = None) -> Column:
     """struct(license, score) of the best-matching statement in each whole text, or NULLs."""
-    matcher = Matcher(templates or TEMPLATES)
+    matcher = Matcher(templates) if templates else Matcher(TEMPLATES, whole_texts())
 
     @F.pandas_udf("license string, score double")
     def match(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for text in texts:
-                lines = [x for x in text.split("\n") if CUE.search(x)] if isinstance(
-                    text, str) and CUE.search(text) else []
-                # A long wording wraps over lines, so they are also compared taken together.
-                score, name = max((matcher.best(x) for x in (*lines, " ".join(lines))),
-                                  default=(0.0, ""))
+                score, name = matcher.licence(text)
                 rows.append((name, score) if score >= MIN_COSINE else (None, None))
             yield pd.DataFrame(rows, columns=["license", "score"])
 

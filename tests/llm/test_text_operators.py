@@ -291,6 +291,22 @@ def tree(spark):
         (8, "top.txt", "")], "doc_id long, path string, text string")
 
 
+def test_licences_amid_other_words_and_neighbouring_versions():
+    whole = dict(licenses.whole_texts())
+    matcher = licenses.Matcher(licenses.TEMPLATES, licenses.whole_texts())
+    apache = "Licensed under the Apache License, Version 2.0."
+    free = "modify it under the terms of the GNU General Public License as published by the Free Software Foundation"
+    texts = {f"Copyright 2020 Jane Doe and the Foo project authors. {apache} See the docs for more.": "Apache-2.0",
+             f"/*! foo v1.2 (c) Jane Doe | {apache} */ var a=1;function b(c){{return c+a}}": "Apache-2.0",
+             f"This program is free software; you can redistribute it and/or {free}; version 2.": "GPL-2.0",
+             f"This program is free software: you can redistribute it and/or {free}, version 3.": "GPL-3.0",
+             "Copyright 2020 Jane Doe. All rights reserved. No part may be copied by anyone.": "proprietary"}
+    texts |= {f"Copyright 2020 Jane Doe. All rights reserved.\n\n{text}": name for name, text in whole.items()}
+    assert {t[:90]: matcher.licence(t)[1] for t in texts} == {t[:90]: name for t, name in texts.items()}
+    assert all(matcher.licence(t)[1] == name for t, name in texts.items())
+    assert matcher.licence("She lost her license on the way to the coast.")[0] < licenses.MIN_COSINE
+
+
 def test_licences_come_from_the_nearest_directory(tree):
     found = {r["doc_id"]: (r["license"], r["via"], r["from_directory"])
              for r in licenses.scan(tree).collect()}
