@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import language, mixing, neighbours, packing, pii, quality, simhash, toxicity, warc
+from flowlens.llm import (bpe, language, mixing, neighbours, packing, pii, quality, simhash, toxicity,
+                          warc, whitening)
 from flowlens.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -96,3 +97,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.judge(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "severity")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every finite vector, in steps of 1/1024."""
+    vectors = read_table(spark, folder, "embeddings")
+    steps = vectors.where(whitening.finite(F.col("embedding"))).select(
+        "vec_id", whitening.whole_numbers(F.col("embedding"), 1024, 100_000).alias("embedding"))
+    return whitening.whiten(steps).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of byte-level BPE tokens of every document, with digests of its ids and of their text."""
+    ranks = tokenizer_ranks()
+    ids = F.col("ids")
+    return bpe.encoded(read_table(spark, folder, "documents"), ranks).select(
+        "doc_id", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded(ids, ranks, spark), 256).alias("decoded_sha256"))
