@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Folders of intermediate tables that this process has written and not yet removed.
+_written: set[str] = set()
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(master: str = "local[*]", app_name: str = "flowlens",
@@ -97,8 +103,39 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
     Used where one job reuses an expensive intermediate: it is computed once, later stages
     start from the stored table rather than from the lineage, and a lost executor costs a
-    re-read, not a recomputation.
+    re-read, not a recomputation.  ``discard`` and ``intermediates`` remove such tables.
     """
     path = run_folder(spark, name)
+    _written.add(path)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _folder_of[table] = path
+    return table
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    if path in _written:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _written.discard(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables written by ``stored`` that nothing will read any more."""
+    for table in tables:
+        if table in _folder_of:
+            _remove(table.sparkSession, _folder_of.pop(table))
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove every table that ``stored`` writes inside this block, once the block ends.
+
+    Write the job's result inside the block: what is evaluated later can't read them any more.
+    """
+    before = set(_written)
+    try:
+        yield
+    finally:
+        for path in _written - before:
+            _remove(spark, path)
