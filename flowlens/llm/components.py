@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.session import stored
+from flowlens.session import discard, stored
 
 
 def _toward_smallest(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
 
     Each round links every node's larger neighbours, then its smaller ones, to the smallest node
     it knows, until the edges are stars.  Rounds grow with the logarithm of the longest path.
-    Every round is written to shared storage, so that a lost executor costs a re-read.  Minima
+    Every round is written to shared storage, so that a lost executor costs a re-read, and replaces
+    the one before.  Minima
     are combined before the shuffle and joined back, so a hub's edges needn't meet in one task.
     """
     spark = edges.sparkSession
@@ -32,10 +33,12 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
                                                   F.col("near").alias("far")))
         large = _toward_smallest(both).where(F.col("far") > F.col("near")).select(
             F.col("far").alias("near"), F.col("low").alias("far")).distinct()
-        small = _toward_smallest(stored(spark, large, "edges"))
-        current = stored(spark, small.select(F.col("far").alias("near"), F.col("low").alias("far"))
+        large = stored(spark, large, "edges")
+        small = _toward_smallest(large)
+        earlier, current = current, stored(spark, small.select(F.col("far").alias("near"), F.col("low").alias("far"))
                          .unionByName(small.select("near", F.col("low").alias("far")))
                          .where(F.col("near") != F.col("far")).distinct(), "edges")
+        discard(earlier, large)
         # An order-free digest of the edge set: unchanged edges are the fixed point.
         state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("near", "far")),
                             F.sum(F.xxhash64("far", "near") % 1000003)).first()

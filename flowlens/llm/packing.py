@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from flowlens.llm.bpe import Vocabulary
 from flowlens.session import stored
 
 MAX_TOKENS = 2048
@@ -32,6 +34,8 @@ END_ID = 1
 #: How the byte-level vocabulary splits text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
+#: White space of this length makes the tokenizer's pattern run out of stack.
+LONG_WHITE_SPACE = re.compile(r"\s{10000}")
 
 
 @lru_cache(maxsize=2)
@@ -45,6 +49,19 @@ def tokenizer(ranks: bytes, pattern: str = SPLIT_PATTERN):
                              special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def _vocabulary(ranks: bytes) -> Vocabulary:
+    return Vocabulary.from_ranks(ranks)
+
+
+def token_ids(text: str, ranks: bytes) -> np.ndarray:
+    """Ids of any text; a special token's name inside it is ordinary text."""
+    if len(text) >= 10_000 and LONG_WHITE_SPACE.search(text):
+        data = np.frombuffer(text.encode("utf-8"), np.uint8)
+        return np.concatenate(list(_vocabulary(ranks).encode_text(data)))
+    return tokenizer(ranks).encode_to_numpy(text, disallowed_special=()).astype("<u4")
+
+
 def token_pieces(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text",
                  max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
     """One row per piece: key, start, length, ids_crc32, doc_tokens, and its local rank.
@@ -58,15 +75,12 @@ def token_pieces(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str =
                         + [StructField(n, LongType()) for n in names])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = tokenizer(vocabulary.value), TaskContext.get().partitionId(), Counter()
+        part, seen = TaskContext.get().partitionId(), Counter()
         end = np.asarray([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows, pieces = [], []
             for row, value in enumerate(batch.column(1)):
-                content = value.as_py()
-                # A special token's name inside a text is ordinary text.
-                ids = encoder.encode_to_numpy(content or "", disallowed_special=())
-                ids = ids.astype("<u4").tobytes() + end
+                ids = token_ids(value.as_py() or "", vocabulary.value).tobytes() + end
                 for at in range(0, len(ids), 4 * max_tokens):
                     piece = ids[at:at + 4 * max_tokens]
                     size = len(piece) // 4

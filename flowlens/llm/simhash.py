@@ -245,18 +245,23 @@ def keep_first(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str =
     """One row of each near-duplicate group: that with the group's smallest key.
 
     Where rows repeat that key, any one of them stays, as does any one row of a group whose keys
-    are all NULL.
+    are all NULL.  Texts are shuffled once, at every size of the corpus; only if keys repeat, a second
+    pass picks one row for each of these.
     """
     groups = stored(docs.sparkSession, _grouped(docs, shingle, distance, key, text).where(
         F.col(key).eqNullSafe(F.col("component.id")) & (
             F.col(key).isNotNull() | (F.col("code") == F.col("component.code")))).groupBy(
         key, F.when(F.col(key).isNull(), F.col("code")).alias("code")).count(), "kept")
     kept = groups.where(F.col(key).isNotNull())
-    once = docs.join(kept.where("count = 1"), key, "left_semi")
-    again = docs.join(kept.where("count > 1"), key, "left_semi").dropDuplicates([key])
-    nameless = docs.where(F.col(key).isNull()).withColumn(
-        "_fingerprint", fingerprints(F.col(text), shingle))
-    nameless = nameless.join(groups.where(F.col(key).isNull()).select(
-        F.col("code").alias("_fingerprint")), "_fingerprint", "left_semi").dropDuplicates(
-        ["_fingerprint"])
-    return once.unionByName(again).unionByName(nameless.select(docs.columns)).select(docs.columns)
+    # The keys kept grow with the corpus, so they are never broadcast.
+    out = docs.join(kept.where("count = 1").hint("shuffle_hash"), key, "left_semi").select(docs.columns)
+    repeated = kept.where("count > 1")
+    if not repeated.isEmpty():
+        out = out.unionByName(docs.join(repeated, key, "left_semi").dropDuplicates([key]))
+    nameless = groups.where(F.col(key).isNull()).select(F.col("code").alias("_fingerprint"))
+    if not nameless.isEmpty():
+        hashed = docs.where(F.col(key).isNull()).withColumn(
+            "_fingerprint", fingerprints(F.col(text), shingle))
+        out = out.unionByName(hashed.join(nameless, "_fingerprint", "left_semi").dropDuplicates(
+            ["_fingerprint"]).select(docs.columns))
+    return out
