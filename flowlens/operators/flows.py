@@ -4,11 +4,11 @@ A conversation is one capture, one protocol and an unordered pair of endpoints.
 conversation, frames (ordered by millisecond time, then frame number) start a new session after
 a silence of ``idle_ms`` or more, and a new flow once ``active_ms`` or more have passed since the
 current flow's first frame (the clock restarts at each cut).  The active cut is a recurrence,
-so it is computed in one streaming pass over frames that are hash-partitioned by conversation
-and sorted within each partition: ``mapInPandas`` walks the sorted batches carrying only the
-current conversation's last time, session, flow number and flow start, and finds cut points
-with a binary search per long session.  No group is ever collected.  All per-flow figures are
-then a single built-in aggregation over the same partitioning.
+so it is computed in one streaming pass over frames that are hash-partitioned by conversation and
+time slab and sorted within each partition: ``mapInPandas`` walks the sorted batches carrying only
+the last time, session, flow number and flow start, and finds cut points with a binary search per
+long session.  Where a session goes on from one slab to the next, ``cuts`` tells which flow is in
+progress, so even one unbroken session is walked by many tasks.  No group is ever collected.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowlens.operators.cuts import flows_entering, slab_links
 from flowlens.session import ship_package, stored
 from flowlens.schemas import ACTIVE_TIMEOUT_MS, CAPTURE_MAGICS, CAPTURE_SUFFIXES, \
     CONVERSATION_KEY, FLOW_COLUMNS, FLOW_KEY, IDLE_TIMEOUT_MS, TCP_FLAG_BITS
@@ -80,6 +81,11 @@ def with_conversation_key(frames: DataFrame) -> DataFrame:
 
 #: All that the walk over sorted frames reads besides the conversation key.
 FRAME_COLUMNS = ["packet_no", "ts_ms", "from_a", "length", "tcp_flags"]
+#: Frame number of a row that isn't a frame: it opens a slab in which a session goes on, with the time
+#: of the frame before as ``ts_ms`` and the start of the flow in progress as ``length``.
+CARRIED = -1
+SLAB_MS = 3_600_000
+WALK_KEY = [*CONVERSATION_KEY, "slab"]
 ASSIGNED_FIELDS = [
     T.StructField("session_no", T.IntegerType()),
     T.StructField("flow_no", T.IntegerType()),
@@ -89,11 +95,15 @@ ASSIGNED_FIELDS = [
 ]
 
 
-def _flow_walker(key_cols: list[str], idle_ms: int, active_ms: int):
-    """Per-partition pass over frames sorted by conversation, time and frame number."""
+def _flow_walker(idle_ms: int, active_ms: int):
+    """Per-partition pass over frames sorted by conversation, slab, time and frame number.
+
+    Yields walked frames and whether each is its slab's first of a flow.  Sessions and flows are
+    numbered within the slab; those that go on from an earlier one have number 0.
+    """
 
     def walk(batches):
-        carry = None  # (key tuple, last ts, session no, flow no, flow start ts)
+        carry = None  # (key, last ts, session no, flow no, flow start ts, last row only opened a slab)
         last_frame = None  # (capture_file, packet_no) of the previous row
         for pdf in batches:
             if len(pdf) == 0:
@@ -106,13 +116,15 @@ def _flow_walker(key_cols: list[str], idle_ms: int, active_ms: int):
             if last_frame is not None:
                 repeat[0] = cf[0] == last_frame[0] and pn[0] == last_frame[1]
             last_frame = (cf[-1], pn[-1])
+            repeat &= pn != CARRIED
             if repeat.any():
                 pdf = pdf[~repeat].reset_index(drop=True)
             n = len(pdf)
             if n == 0:
                 continue
-            keys = [pdf[c].to_numpy() for c in key_cols]
+            keys = [pdf[c].to_numpy() for c in WALK_KEY]
             ts = pdf["ts_ms"].to_numpy(np.int64)
+            opens_slab = pdf["packet_no"].to_numpy() == CARRIED
             same = np.ones(n, dtype=bool)
             for arr in keys:
                 same[1:] &= arr[1:] == arr[:-1]
@@ -123,12 +135,14 @@ def _flow_walker(key_cols: list[str], idle_ms: int, active_ms: int):
             prev[0] = carry[1] if same[0] else ts[0]
             new_session = ~same | (ts - prev >= idle_ms)
             flow_start = new_session.copy()
+            begun = ts.copy()
+            begun[opens_slab] = pdf["length"].to_numpy()[opens_slab].astype(np.int64)
             # Segments are sessions (or the carried session's continuation at index 0).
             seg_begin = np.flatnonzero(new_session)
             if n and not new_session[0]:
                 seg_begin = np.concatenate(([0], seg_begin))
             seg_end = np.append(seg_begin[1:], n)
-            first_ts = ts[seg_begin].copy()
+            first_ts = begun[seg_begin]
             if not new_session[0]:
                 first_ts[0] = carry[4]
             long_seg = np.flatnonzero(ts[seg_end - 1] - first_ts >= active_ms)
@@ -149,102 +163,111 @@ def _flow_walker(key_cols: list[str], idle_ms: int, active_ms: int):
             cf = np.cumsum(flow_start)
             carried = last_conv < 0
             safe = np.where(carried, 0, last_conv)
-            session_no = np.where(carried, (carry[2] if carry else 0) + cs, cs - cs[safe] + 1)
-            flow_no = np.where(carried, (carry[3] if carry else 0) + cf, cf - cf[safe] + 1)
+            first_no = np.where(opens_slab[safe], 0, 1)
+            session_no = np.where(carried, (carry[2] if carry else 0) + cs, cs - cs[safe] + first_no)
+            flow_no = np.where(carried, (carry[3] if carry else 0) + cf, cf - cf[safe] + first_no)
             gap = (ts - prev).astype(np.float64)
             gap[flow_start] = np.nan
             starts = np.flatnonzero(flow_start)
-            last_flow_start = ts[starts[-1]] if len(starts) else carry[4]
+            last_flow_start = begun[starts[-1]] if len(starts) else carry[4]
+            after_opening = np.append(carry is not None and carry[5], opens_slab[:-1])
             carry = (tuple(arr[-1] for arr in keys), int(ts[-1]), int(session_no[-1]),
-                     int(flow_no[-1]), int(last_flow_start))
+                     int(flow_no[-1]), int(last_flow_start), bool(opens_slab[-1]))
             out = pdf.copy()
             out["session_no"] = session_no.astype(np.int32)
             out["flow_no"] = flow_no.astype(np.int32)
             out["session_start"] = new_session
             out["flow_start"] = flow_start
             out["gap_ms"] = gap
-            yield out
+            frames = ~opens_slab
+            if frames.any():
+                yield out[frames].reset_index(drop=True), (flow_start | after_opening)[frames]
     return walk
 
 
-def _in_pieces(keyed: DataFrame, idle_ms: int, slab_ms: int) -> DataFrame:
-    """Keyed frames with their conversation's ``piece`` (see ``conversation_pieces``)."""
-    pieces = conversation_pieces(keyed, idle_ms, slab_ms)
-    return keyed.withColumn("slab", F.floor(F.col("ts_ms") / slab_ms)).join(
-        pieces, [*CONVERSATION_KEY, "slab"]).drop("slab")
+def _walkable(frames: DataFrame, idle_ms: int, active_ms: int, slab_ms: int) -> DataFrame:
+    """Frames by conversation, slab and time, each slab opened by what it carries on."""
+    keyed = with_conversation_key(frames)
+    rows = keyed.select(*CONVERSATION_KEY, F.floor(F.col("ts_ms") / slab_ms).alias("slab"), *FRAME_COLUMNS)
+    opening = flows_entering(keyed, idle_ms, active_ms, slab_ms).select(
+        *WALK_KEY, F.lit(CARRIED).cast("long").alias("packet_no"), F.col("before").alias("ts_ms"),
+        F.lit(False).alias("from_a"), F.col("entered").alias("length"), F.lit(0).alias("tcp_flags"))
+    return rows.unionByName(opening).repartition(*WALK_KEY).sortWithinPartitions(
+        *WALK_KEY, "ts_ms", "packet_no")
 
 
 def _numbered(local: DataFrame, numbers: list[str]) -> DataFrame:
-    """Shift each piece's local ``numbers`` by those of the conversation's earlier pieces."""
-    before = Window.partitionBy(*CONVERSATION_KEY).orderBy("piece").rowsBetween(
+    """Shift each slab's local ``numbers`` by those of the conversation's earlier slabs."""
+    before = Window.partitionBy(*CONVERSATION_KEY).orderBy("slab").rowsBetween(
         Window.unboundedPreceding, -1)
-    last = local.groupBy(*CONVERSATION_KEY, "piece").agg(*[F.max(c).alias(f"_{c}") for c in numbers])
-    offsets = last.select(*CONVERSATION_KEY, "piece", *[
+    last = local.groupBy(*WALK_KEY).agg(*[F.max(c).alias(f"_{c}") for c in numbers])
+    offsets = last.select(*WALK_KEY, *[
         F.coalesce(F.sum(f"_{c}").over(before), F.lit(0)).alias(f"_{c}") for c in numbers])
-    return local.join(offsets, [*CONVERSATION_KEY, "piece"]).withColumns({
+    return local.join(offsets, WALK_KEY).withColumns({
         c: (F.col(c) + F.col(f"_{c}")).cast("int") for c in numbers}).drop(
-        "piece", *[f"_{c}" for c in numbers])
+        "slab", *[f"_{c}" for c in numbers])
 
 
 def idle_sessions(frames: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
-                  slab_ms: int = 3_600_000) -> DataFrame:
+                  slab_ms: int = SLAB_MS) -> DataFrame:
     """``capture_file, packet_no, session_no`` of distinct frames, by built-in windows only.
 
     A session starts ``idle_ms`` or more after the conversation's previous frame.
     """
-    placed = _in_pieces(with_conversation_key(frames), idle_ms, slab_ms).select(
-        *CONVERSATION_KEY, "piece", "packet_no", "ts_ms")
-    order = Window.partitionBy(*CONVERSATION_KEY, "piece").orderBy("ts_ms", "packet_no")
-    starts = F.coalesce(F.col("ts_ms") - F.lag("ts_ms").over(order) >= idle_ms, F.lit(True))
+    keyed = with_conversation_key(frames)
+    going_on = slab_links(keyed, idle_ms, slab_ms).where("before IS NOT NULL").select(*WALK_KEY, "before")
+    placed = keyed.select(*CONVERSATION_KEY, F.floor(F.col("ts_ms") / slab_ms).alias("slab"), "packet_no",
+                          "ts_ms").join(going_on, WALK_KEY, "left")
+    order = Window.partitionBy(*WALK_KEY).orderBy("ts_ms", "packet_no")
+    previous = F.coalesce(F.lag("ts_ms").over(order), F.col("before"))
+    starts = F.coalesce(F.col("ts_ms") - previous >= idle_ms, F.lit(True))
     local = placed.withColumn("_start", starts.cast("int")).withColumn(
         "session_no", F.sum("_start").over(order.rowsBetween(
             Window.unboundedPreceding, Window.currentRow)).cast("int"))
-    return _numbered(stored(frames.sparkSession, local.drop("_start", "ts_ms"), "sessions"),
+    return _numbered(stored(frames.sparkSession, local.drop("_start", "ts_ms", "before"), "sessions"),
                      ["session_no"]).select("capture_file", "packet_no", "session_no")
 
 
 def assign_flows(frames: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
-                 active_ms: int = ACTIVE_TIMEOUT_MS, slab_ms: int = 3_600_000) -> DataFrame:
+                 active_ms: int = ACTIVE_TIMEOUT_MS, slab_ms: int = SLAB_MS) -> DataFrame:
     """Frames (``capture_scan`` output) with conversation key, session and flow numbers.
 
     Adds ``ts_ms``, the endpoint columns, ``from_a``, ``session_no`` and ``flow_no`` (both from
     1 within the conversation), ``session_start``, ``flow_start`` and ``gap_ms`` (time since
     the previous frame of the same flow, NULL at a flow's first frame).  Copies of a frame
-    are dropped.  Frames are walked per conversation piece (see ``conversation_pieces``), so
-    a busy conversation is spread over tasks; numbers are shifted by per-piece offsets.
+    are dropped.  Frames are walked per conversation and slab, so a busy conversation is spread
+    over tasks; numbers are shifted by those of earlier slabs.
     """
     spark = frames.sparkSession
     ship_package(spark)
-    placed = _in_pieces(with_conversation_key(frames), idle_ms, slab_ms).select(
-        *CONVERSATION_KEY, "piece", *FRAME_COLUMNS)
-    walk_key = [*CONVERSATION_KEY, "piece"]
-    ordered = (placed.repartition(*walk_key)
-               .sortWithinPartitions(*walk_key, "ts_ms", "packet_no"))
-    schema = T.StructType(placed.schema.fields + ASSIGNED_FIELDS)
-    # Read twice (piece counts and numbering), so the walk's result is stored once.
-    local = stored(spark, ordered.mapInPandas(_flow_walker(walk_key, idle_ms, active_ms), schema),
+    ordered = _walkable(frames, idle_ms, active_ms, slab_ms)
+    walker = _flow_walker(idle_ms, active_ms)
+
+    def walk(batches):
+        for walked, _ in walker(batches):
+            yield walked
+
+    # Read twice (slab counts and numbering), so the walk's result is stored once.
+    local = stored(spark, ordered.mapInPandas(walk, T.StructType(ordered.schema.fields + ASSIGNED_FIELDS)),
                    "walked-frames")
     return _numbered(local, ["session_no", "flow_no"])
 
 
+SUMMED = ["packets", "bytes", "packets_a", "packets_b", "bytes_a", "bytes_b", "squared_bytes",
+          "gaps", "gap_sum", "squared_gaps", *TCP_FLAG_BITS]
 SEGMENT_FIELDS = [
     T.StructField("first_ms", T.LongType()), T.StructField("last_ms", T.LongType()),
-    T.StructField("packets", T.LongType()), T.StructField("bytes", T.LongType()),
     T.StructField("first_from_a", T.BooleanType()),
-    T.StructField("packets_a", T.LongType()), T.StructField("packets_b", T.LongType()),
-    T.StructField("bytes_a", T.LongType()), T.StructField("bytes_b", T.LongType()),
-    T.StructField("mean_ps", T.DoubleType()), T.StructField("stddev_ps", T.DoubleType()),
-    T.StructField("mean_piat_ms", T.DoubleType()), T.StructField("stddev_piat_ms", T.DoubleType()),
-    *[T.StructField(name, T.LongType()) for name in TCP_FLAG_BITS],
+    *[T.StructField(name, T.LongType()) for name in SUMMED],
 ]
 
 
-def _segment_totals(pdf: pd.DataFrame, key: list[str]) -> pd.DataFrame:
+def _segment_totals(pdf: pd.DataFrame, first: np.ndarray, key: list[str]) -> pd.DataFrame:
     """Mergeable figures of each flow in walked frames; the first row may continue a flow.
 
-    All are whole numbers, so their sums are exact however the frames fall into batches.
+    All are whole numbers, so their sums are exact however the frames fall into batches and slabs.
     """
-    starts = np.flatnonzero(pdf["flow_start"].to_numpy(bool))
+    starts = np.flatnonzero(first)
     if not len(starts) or starts[0]:
         starts = np.concatenate(([0], starts))
     n = np.diff(np.append(starts, len(pdf)))
@@ -271,96 +294,69 @@ def _segment_totals(pdf: pd.DataFrame, key: list[str]) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
-SUMMED = ["packets", "bytes", "packets_a", "packets_b", "bytes_a", "bytes_b", "squared_bytes",
-          "gaps", "gap_sum", "squared_gaps", *TCP_FLAG_BITS]
-
-
 def _merge_totals(a: dict, b: dict) -> dict:
     """Figures of one flow from those of an earlier and a later stretch of its frames."""
     return {**a, "last_ms": b["last_ms"], **{name: int(a[name]) + int(b[name]) for name in SUMMED}}
 
 
-def _finished(totals: pd.DataFrame) -> pd.DataFrame:
-    """Totals of whole flows with means and sample deviations in place of the squares."""
-    for count, total, squares, unit in (("packets", "bytes", "squared_bytes", "ps"),
-                                        ("gaps", "gap_sum", "squared_gaps", "piat_ms")):
-        # Python integers: the difference of large squares must not be rounded.
-        n, x, xx = (totals[c].to_numpy().astype(object) for c in (count, total, squares))
-        spread = (n * xx - x * x).astype(np.float64)
-        n = n.astype(np.float64)
-        totals[f"mean_{unit}"] = x.astype(np.float64) / np.maximum(n, 1)
-        totals[f"stddev_{unit}"] = np.sqrt(spread / np.maximum(n * (n - 1), 1))
-    return totals.drop(columns=["squared_bytes", "gaps", "gap_sum", "squared_gaps"])
-
-
-def _flow_assembler(key_cols: list[str], idle_ms: int, active_ms: int):
-    """Walk sorted frames and emit each flow once all its frames have been seen.
+def _flow_assembler(idle_ms: int, active_ms: int):
+    """Walk sorted frames and emit each flow's figures once all its frames of a slab have been seen.
 
     Between batches only the open flow's totals are kept, never its frames.
     """
-    walk = _flow_walker(key_cols, idle_ms, active_ms)
-    out_key = key_cols + ["flow_no"]
+    walk = _flow_walker(idle_ms, active_ms)
+    out_key = [*WALK_KEY, "flow_no"]
 
     def assemble(batches):
         held = None
-        for walked in walk(batches):
-            totals = _segment_totals(walked, out_key)
+        for walked, first in walk(batches):
+            totals = _segment_totals(walked, first, out_key)
             if held is not None:
-                if walked["flow_start"].iloc[0]:
-                    yield _finished(pd.DataFrame([held]))
+                if first[0]:
+                    yield pd.DataFrame([held])
                 else:
                     merged = pd.DataFrame([_merge_totals(held, totals.iloc[0].to_dict())])
                     totals = pd.concat([merged, totals.iloc[1:]], ignore_index=True)
             held = totals.iloc[-1].to_dict()
             if len(totals) > 1:
-                yield _finished(totals.iloc[:-1].copy())
+                yield totals.iloc[:-1]
         if held is not None:
-            yield _finished(pd.DataFrame([held]))
+            yield pd.DataFrame([held])
     return assemble
 
 
-def conversation_pieces(keyed: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
-                        slab_ms: int = 3_600_000) -> DataFrame:
-    """``piece`` number of every (conversation, time slab), from 1.
-
-    A new piece starts at a slab whose first frame comes ``idle_ms`` or more after the last
-    frame of the conversation's previous non-empty slab: that frame starts a session, so the
-    pieces can be walked independently.  The table has one row per conversation and slab
-    (aggregated map-side), so its window is small even for a conversation with a large share
-    of all frames.
-    """
-    slabs = keyed.groupBy(*CONVERSATION_KEY, F.floor(F.col("ts_ms") / slab_ms).alias("slab")) \
-        .agg(F.min("ts_ms").alias("_first"), F.max("ts_ms").alias("_last"))
-    w = Window.partitionBy(*CONVERSATION_KEY).orderBy("slab")
-    prev_last = F.lag("_last").over(w)
-    starts = slabs.withColumn(
-        "_start", (prev_last.isNull() | (F.col("_first") - prev_last >= idle_ms)).cast("int"))
-    return starts.select(*CONVERSATION_KEY, "slab", F.sum("_start").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int").alias("piece"))
+def _spread(count: str, total: str, squares: str) -> tuple[Column, Column]:
+    """Mean and sample deviation from whole sums; the difference of large squares isn't rounded."""
+    n, x, xx = (F.col(c).cast("decimal(19,0)") for c in (count, total, squares))
+    apart = (n * xx - x * x).cast("double")
+    n = F.col(count).cast("double")
+    return (F.col(total) / F.greatest(n, F.lit(1.0)),
+            F.sqrt(apart / F.greatest(n * (n - 1), F.lit(1.0))))
 
 
 def assemble_flows(frames: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
-                   active_ms: int = ACTIVE_TIMEOUT_MS, slab_ms: int = 3_600_000) -> DataFrame:
+                   active_ms: int = ACTIVE_TIMEOUT_MS, slab_ms: int = SLAB_MS) -> DataFrame:
     """Per-flow figures straight from the sorted walk, copies of a frame dropped on the way.
 
-    Frames are partitioned by conversation and piece (see ``conversation_pieces``), so a busy
-    conversation with idle gaps is spread over many tasks; each piece's flows are numbered
-    locally and shifted by the flow counts of the conversation's earlier pieces.
+    Frames are partitioned by conversation and slab and shuffled once.  Each slab's flows are numbered
+    locally and shifted by the flow counts of earlier slabs; the parts of a flow that crosses slabs
+    are then added up.
     """
     spark = frames.sparkSession
     ship_package(spark)
-    placed = _in_pieces(with_conversation_key(frames), idle_ms, slab_ms).select(
-        *CONVERSATION_KEY, "piece", *FRAME_COLUMNS)
-    walk_key = [*CONVERSATION_KEY, "piece"]
-    ordered = (placed.repartition(*walk_key)
-               .sortWithinPartitions(*walk_key, "ts_ms", "packet_no"))
-    key_fields = {f.name: f for f in placed.schema.fields}
-    schema = T.StructType([key_fields[c] for c in walk_key]
+    ordered = _walkable(frames, idle_ms, active_ms, slab_ms)
+    key_fields = {f.name: f for f in ordered.schema.fields}
+    schema = T.StructType([key_fields[c] for c in WALK_KEY]
                           + [T.StructField("flow_no", T.IntegerType())] + SEGMENT_FIELDS)
-    # Read twice (piece counts and numbering), so the flows are stored once.
-    local = stored(spark, ordered.mapInPandas(_flow_assembler(walk_key, idle_ms, active_ms),
-                                              schema), "walked-flows")
-    return _orient(_numbered(local, ["flow_no"]))
+    # Read twice (slab counts and numbering), so the flows are stored once.
+    local = stored(spark, ordered.mapInPandas(_flow_assembler(idle_ms, active_ms), schema), "walked-flows")
+    flows = _numbered(local, ["flow_no"]).groupBy(*FLOW_KEY).agg(
+        F.min_by("first_from_a", "first_ms").alias("first_from_a"), F.min("first_ms").alias("first_ms"),
+        F.max("last_ms").alias("last_ms"), *[F.sum(c).alias(c) for c in SUMMED])
+    mean_ps, stddev_ps = _spread("packets", "bytes", "squared_bytes")
+    mean_piat, stddev_piat = _spread("gaps", "gap_sum", "squared_gaps")
+    return _orient(flows.withColumns({"mean_ps": mean_ps, "stddev_ps": stddev_ps, "mean_piat_ms": mean_piat,
+                                      "stddev_piat_ms": stddev_piat}))
 
 
 def flow_aggregates(assigned: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import csv, fs
+from pyarrow import csv
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from flowlens.operators import flows as fl
 from flowlens.schemas import CONVERSATION_KEY, FLOW_COLUMNS, FLOW_KEY, FLOW_TYPES
-from flowlens.session import run_folder, stored
+from flowlens.session import file_system, run_folder, stored
 from flowlens.sources.tables import read_table
 
 
@@ -129,14 +130,14 @@ def write_flow_files(flows: DataFrame, out: str) -> None:
     """One headed CSV per capture with flows, under ``out/flows`` and its manifest name.
 
     Rows are partitioned and sorted by file name and written as they stream by.  A file appears
-    under its name only when complete, so a repeated task replaces it by an equal one.
+    under its name only when complete, so a repeated task or a later run replaces it.
     """
     columns = [F.col(c) for c in FLOW_COLUMNS]
     rows = flows.select(F.regexp_replace("capture_file", r"\.[^./]*$", ".csv").alias("csv_file"),
                         *columns).repartition("csv_file").sortWithinPartitions("csv_file")
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(out)
+        system, root = file_system(out)
         name = partial = writer = None
 
         def finish() -> None:
@@ -167,22 +168,24 @@ def run_extraction(spark: SparkSession, packets: DataFrame, captures: DataFrame,
                    rules: DataFrame, out: str) -> DataFrame:
     """Extract every capture: flow CSVs and a manifest under ``out``; returns the flows.
 
-    Flows are written once as Parquet (``out/flow_table``) and everything else reads that,
+    Flows are written once as Parquet (``out/flow_table/run=<id>``) and everything else reads that,
     so the assembly runs a single time and later steps do not depend on its lineage.  An
-    unreadable capture only shows up as 'error' in the manifest.  ``out`` must be a new folder,
-    so that no file of an earlier run remains among the results.
+    unreadable capture only shows up as 'error' in the manifest (``out/manifest/run=<id>``).  A later
+    run into the same folder replaces the captures' CSV files and returns its own flows only; ids of
+    runs sort by time.
     """
+    run = f"run={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     flows = fl.export_columns(fl.build_flows(fl.capture_scan(packets, captures, dedupe=False),
                                              rules))
-    flows.write.parquet(f"{out}/flow_table")
-    table = spark.read.parquet(f"{out}/flow_table")
+    flows.write.parquet(f"{out}/flow_table/{run}")
+    table = spark.read.parquet(f"{out}/flow_table/{run}")
     write_flow_files(table, out)
-    manifest(captures, table).write.parquet(f"{out}/manifest")
+    manifest(captures, table).write.parquet(f"{out}/manifest/{run}")
     return table
 
 
 def extract_flow_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Extract all captures into per-capture CSV files and a manifest in a new run folder."""
+    """Extract all captures into per-capture CSV files and a manifest in a new folder."""
     return run_extraction(spark, read_table(spark, folder, "packet_records"),
                           read_table(spark, folder, "capture_files"),
                           read_table(spark, folder, "app_rules"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -113,6 +115,11 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return table
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as tasks open it, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     if path in _written:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

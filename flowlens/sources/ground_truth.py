@@ -31,12 +31,12 @@ def ground_truth_scan_delimited(lines: DataFrame) -> DataFrame:
     Lines are trimmed and empty ones skipped; the first of the others is dropped unless its first field,
     without '.' and '-', is all digits (a header); lines under seven fields are dropped.
     """
-    firsts = lines.where(F.trim("text") != "").groupBy("source_file").agg(
+    trimmed = lines.select("source_file", "line_no", F.regexp_replace(
+        "text", r"^\s+|\s+$", "").alias("_line")).where(F.col("_line") != "")
+    firsts = trimmed.groupBy("source_file").agg(
         F.min("line_no").alias("_first_no"),
-        F.min_by("text", "line_no").contains("\t").alias("_tabbed"))
-    trimmed = lines.select("source_file", "line_no",
-                           F.regexp_replace("text", r"^\s+|\s+$", "").alias("_line"))
-    joined = trimmed.where(F.col("_line") != "").join(firsts, "source_file")
+        F.min_by("_line", "line_no").contains("\t").alias("_tabbed"))
+    joined = trimmed.join(firsts, "source_file")
     fields = F.when(F.col("_tabbed"), F.split("_line", "\t", -1)) \
         .otherwise(F.split("_line", " +", -1))
     with_fields = joined.withColumn("_f", fields)

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from flowlens.operators import cuts
 from flowlens.operators import flows as fl
 from flowlens.sources.tables import read_table
 
@@ -157,20 +158,56 @@ def test_a_flow_over_many_batches_has_the_same_figures():
     rng = np.random.default_rng(3)
     n = 400
     frames = pd.DataFrame({
-        "capture_file": "c.pcap", "protocol": np.repeat([6, 17], n // 2), "packet_no": range(n),
+        "capture_file": "c.pcap", "protocol": np.repeat([6, 17], n // 2), "end_a_ip": "a", "end_a_port": 1,
+        "end_b_ip": "b", "end_b_port": 2, "slab": 0, "packet_no": range(n),
         "ts_ms": np.concatenate([np.sort(rng.integers(0, 300_000, n // 2)) for _ in range(2)]),
         "from_a": rng.random(n) < 0.5, "length": rng.integers(60, 1500, n),
         "tcp_flags": rng.integers(0, 32, n)})
 
     def run(size):
         parts = [frames.iloc[i:i + size].reset_index(drop=True) for i in range(0, n, size)]
-        return pd.concat(fl._flow_assembler(["capture_file", "protocol"], 60_000, 120_000)(parts),
-                         ignore_index=True)
+        return pd.concat(fl._flow_assembler(60_000, 120_000)(parts), ignore_index=True)
 
     whole = run(n)
     assert len(whole) == 6 and whole["packets"].sum() == n
     first = frames.iloc[:whole["packets"][0]]
-    assert np.isclose(whole["stddev_ps"][0], first["length"].std())
-    assert np.isclose(whole["stddev_piat_ms"][0], first["ts_ms"].diff().std())
+    assert whole["squared_bytes"][0] == (first["length"] ** 2).sum()
+    assert whole["squared_gaps"][0] == (first["ts_ms"].diff().dropna() ** 2).sum()
     for size in (1, 7, 64):
         pd.testing.assert_frame_equal(run(size)[whole.columns], whole, check_dtype=False)
+
+
+def _session(kind: str, seed: int) -> list[int]:
+    """Made-up frame times in ms of one long session: never silent for 60 s, or hardly ever."""
+    rng = np.random.default_rng(seed)
+    if kind == "regular":
+        return list(range(0, 4_000_000, 7_919))
+    top = 59_999 if kind == "unbroken" else 62_000
+    return np.cumsum(rng.choice([0, 1, 3_000, 20_000, top], 900)).tolist()
+
+
+@pytest.mark.parametrize("slab_ms", [50_000, 400_000])
+def test_long_sessions_are_cut_alike_in_many_slabs(spark, monkeypatch, slab_ms):
+    monkeypatch.setattr(cuts, "FAN_IN", 10)
+    rows, expected, kinds = [], [], {80: "regular", 81: "unbroken", 82: "broken"}
+    for port, kind in kinds.items():
+        begun = last = None
+        for i, t in enumerate(_session(kind, port)):
+            rows.append(("c.pcap", len(rows) + 1, _at(t), "10.0.0.1", "10.0.0.2", 1234, port, 6, 60 + i, 16))
+            if last is None or t - last >= 60_000 or t - begun >= 120_000:
+                begun = t
+                expected.append([port, t, t, 0, 0])
+            last = t
+            flow = expected[-1]
+            flow[2:] = [t, flow[3] + 1, flow[4] + 60 + i]
+    start = EPOCH.replace(tzinfo=datetime.timezone.utc).timestamp()
+    frames = _frames(spark, rows)
+    found = fl.assemble_flows(frames, slab_ms=slab_ms).orderBy("port_dst", "flow_no").collect()
+    assert [[f.port_dst, round(1000 * (f.first_timestamp - start)), round(1000 * (f.last_timestamp - start)),
+             f.packets, f.bytes] for f in found] == expected
+    by_port = [sum(1 for e in expected if e[0] == p) for p in kinds]
+    assert [f.flow_no for f in found] == [i + 1 for n in by_port for i in range(n)]
+    walked = fl.flow_aggregates(fl.assign_flows(frames, slab_ms=slab_ms)).select(found[0].__fields__)
+    assert all(np.allclose([a.mean_piat_ms, a.stddev_piat_ms, a.stddev_ps],
+                           [b.mean_piat_ms, b.stddev_piat_ms, b.stddev_ps]) and a[:9] == b[:9]
+               for a, b in zip(found, walked.orderBy("port_dst", "flow_no").collect(), strict=True))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowlens.plans import extraction, ingest
 from flowlens.schemas import FLOW_COLUMNS
-from flowlens.session import run_folder
+from flowlens.session import checkpoint_root, discard, intermediates, run_folder, stored
 from flowlens.sources import flow_csv, ground_truth
 from flowlens.sources.tables import read_table
 
@@ -51,6 +51,7 @@ def test_positional_attack_lists(spark):
         ("s.gt", 2, "5000 6000 1.1.1.1 3.3.3.3 x 25 6"),
         ("s.gt", 3, "5000 6000 1.1.1.1"),
         ("s.gt", 4, ""),
+        ("r.gt", 1, "\r"), ("r.gt", 2, "start end source destination port port protocol\r"),
     ]
     got = {(r.source_file, r.line_no): r for r in
            ground_truth.ground_truth_scan_delimited(spark.createDataFrame(rows, LINES)).collect()}
@@ -62,9 +63,11 @@ def test_positional_attack_lists(spark):
 
 def test_flow_files_round_trip(spark, folder):
     out = run_folder(spark, "round-trip")
-    flows = extraction.run_extraction(
-        spark, read_table(spark, folder, "packet_records"),
-        read_table(spark, folder, "capture_files"), read_table(spark, folder, "app_rules"), out)
+    packets, captures, rules = (read_table(spark, folder, t) for t in (
+        "packet_records", "capture_files", "app_rules"))
+    extraction.run_extraction(spark, packets.where("length < 200"), captures, rules, out)
+    # The second run replaces the files of the first.
+    flows = extraction.run_extraction(spark, packets, captures, rules, out)
     files = {os.path.relpath(os.path.join(root, f), f"{out}/flows")
              for root, _, names in os.walk(f"{out}/flows") for f in names if f.endswith(".csv")}
     manifest = extraction.manifest(read_table(spark, folder, "capture_files"), flows).collect()
@@ -96,6 +99,7 @@ def test_reading_a_folder_with_different_headers(spark, tmp_path):
     (tmp_path / "in" / "x" / "1.csv").write_text("ip_src,packets\n10.0.0.1,5\n10.0.0.2,6\n")
     (tmp_path / "in" / "2.csv").write_text("packets,ip_src\n7,10.0.0.3\n")
     (tmp_path / "in" / "bad.csv").write_text("\x01\x02\nzz\n")
+    (tmp_path / "in" / "2.csv.bak").write_text("packets,ip_src\n8,10.0.0.4\n")
     ok, _, unreadable = flow_csv.read_flow_folder(spark, str(tmp_path / "in"))
     assert sorted((r.source_file, r.line_no, r.ip_src, r.packets) for r in ok.collect()) == [
         ("2.csv", 2, "10.0.0.3", 7), ("x/1.csv", 2, "10.0.0.1", 5), ("x/1.csv", 3, "10.0.0.2", 6)]
@@ -145,3 +149,14 @@ def test_incremental_extraction_resumes(spark, folder):
     full = extraction.extract_flows(spark, folder)
     assert final.count() == full.count()
     assert final.exceptAll(full).count() == 0
+
+
+def test_intermediate_tables_are_removed(spark):
+    root = checkpoint_root(spark)
+    before = set(os.listdir(root))
+    with intermediates(spark):
+        first = stored(spark, spark.range(5), "first")
+        second = stored(spark, first.where("id > 1"), "second")
+        discard(first)
+        assert second.count() == 3 and len(set(os.listdir(root)) - before) == 1
+    assert set(os.listdir(root)) == before
