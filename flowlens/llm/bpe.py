@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -100,12 +100,14 @@ class Vocabulary:
     """A vocabulary under a minimal perfect hash: ``tokens`` and ``ids`` lie in slot order.
 
     ``shifts`` holds one number for each bucket of tokens: how often to step from a token's first
-    slot to its own, or, for a token alone in its bucket, -1 less its slot.
+    slot to its own, or, for a token alone in its bucket, -1 less its slot.  Vocabularies of the same ``name``,
+    a digest of the rank file, are equal.
     """
 
-    tokens: pa.Array
-    ids: np.ndarray
-    shifts: np.ndarray
+    name: str
+    tokens: pa.Array = field(compare=False)
+    ids: np.ndarray = field(compare=False)
+    shifts: np.ndarray = field(compare=False)
 
     @classmethod
     def from_ranks(cls, content: bytes) -> Vocabulary:
@@ -137,7 +139,7 @@ class Vocabulary:
         shifts[bucket[alone]] = -1 - slots[alone]
         by_slot = np.argsort(slots)
         ids = np.array([int(rank) for _, rank in pairs], dtype=np.int64)
-        return cls(tokens.take(pa.array(by_slot)), ids[by_slot], shifts)
+        return cls(xxhash.xxh3_128_hexdigest(content), tokens.take(pa.array(by_slot)), ids[by_slot], shifts)
 
     @cached_property
     def ranks(self) -> dict[bytes, int]:
@@ -218,16 +220,15 @@ class Vocabulary:
 
     def merge_all(self, words: pa.Array) -> list[tuple[int, ...]]:
         """``merge`` for every word; short ones are remembered for later batches."""
-        known, out = self.merged_words, []
-        for word, heap in zip(words.to_pylist(), self.first_pairs(words)):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.merge(word, heap)
-                if len(known) >= KNOWN_WORDS:
-                    known.clear()
-                if len(word) < 64:
-                    known[word] = ids
-            out.append(ids)
+        known, texts = self.merged_words, words.to_pylist()
+        out = [known.get(word) for word in texts]
+        new = [i for i, ids in enumerate(out) if ids is None]
+        if len(known) + len(new) > KNOWN_WORDS:
+            known.clear()
+        for i, heap in zip(new, self.first_pairs(words.take(pa.array(new, pa.int64())))):
+            out[i] = self.merge(texts[i], heap)
+            if len(texts[i]) < 64:
+                known[texts[i]] = out[i]
         return out
 
     def encode(self, data: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -271,6 +272,12 @@ class Vocabulary:
                 size *= 2
 
 
+@lru_cache(maxsize=1)
+def resident(vocabulary: Vocabulary) -> Vocabulary:
+    """The vocabulary as a worker process first received it, with all merged words it remembers."""
+    return vocabulary
+
+
 def _hashed(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(bucket, first slot, step) of every word, the latter two still to be taken modulo the slots."""
     digest = xxhash.xxh3_64_intdigest
@@ -286,7 +293,7 @@ def encoded(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "tex
     schema = StructType([StructField(key, docs.schema[key].dataType), StructField("ids", BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value
+        vocabulary = resident(shared.value)
         for batch in batches:
             texts = pc.fill_null(batch.column(1).cast(pa.large_binary()), b"")
             sizes = pc.binary_length(texts).to_numpy()
@@ -315,14 +322,17 @@ def decoded(ids: Column, ranks: bytes, spark) -> Column:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        by_id = shared.value.by_id
+        by_id = resident(shared.value).by_id
 
         def content(packed: bytes | None) -> bytes | None:
             if packed is None:
                 return None
-            known = np.minimum(np.frombuffer(packed, "<u4"), len(by_id) - 1)
-            return b"".join(b"".join(by_id.take(pa.array(known[at:at + WINDOW])).to_pylist())
-                            for at in range(0, len(known), WINDOW))
+            known, parts = np.minimum(np.frombuffer(packed, "<u4"), len(by_id) - 1), []
+            for at in range(0, len(known), WINDOW):
+                tokens = by_id.take(pa.array(known[at:at + WINDOW]))
+                end = np.frombuffer(tokens.buffers()[1], np.int32)[len(tokens)]
+                parts.append(tokens.buffers()[2].slice(0, int(end)).to_pybytes())
+            return b"".join(parts)
 
         for packed in batches:
             yield packed.map(content, na_action=None)
