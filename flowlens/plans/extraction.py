@@ -98,19 +98,23 @@ def extract_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def manifest(captures: DataFrame, flows: DataFrame) -> DataFrame:
-    """Per capture-named file: status, flow count and output file name, plus a total row.
+    """``capture_status`` of the capture-named files in a capture list, told by their magic number."""
+    return capture_status(captures.where(fl.is_capture_name(F.col("capture_file"))).select(
+        "capture_file", F.col("magic").isin(*fl.CAPTURE_MAGICS).alias("readable")), flows)
+
+
+def capture_status(files: DataFrame, flows: DataFrame) -> DataFrame:
+    """Per file (``capture_file, readable``): status, flow count and output file name, plus a total.
 
     ``flows`` are extracted flows with ``capture_file``; they are counted per capture
     (combined map-side) before the join with the capture list.
     """
     counts = flows.groupBy("capture_file").agg(F.count(F.lit(1)).alias("_n"))
-    files = captures.where(fl.is_capture_name(F.col("capture_file"))).select(
-        "capture_file", F.col("magic").isin(*fl.CAPTURE_MAGICS).alias("_known"))
     rows = files.join(counts, "capture_file", "left").select(
         "capture_file",
-        F.when(~F.col("_known"), "error").when(F.coalesce("_n", F.lit(0)) == 0, "empty")
+        F.when(~F.col("readable"), "error").when(F.coalesce("_n", F.lit(0)) == 0, "empty")
         .otherwise("done").alias("status"),
-        F.when(F.col("_known"), F.coalesce("_n", F.lit(0))).otherwise(F.lit(0))
+        F.when(F.col("readable"), F.coalesce("_n", F.lit(0))).otherwise(F.lit(0))
         .cast("bigint").alias("flow_count"))
     rows = rows.withColumn("csv_file", F.when(
         F.col("status") == "done", F.regexp_replace("capture_file", r"\.[^./]*$", ".csv")))

@@ -117,9 +117,18 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path as tasks open it, and the path within it."""
+    if path.startswith("file:"):  # such names may hold blanks, which no URI may
+        return fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
     return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """A folder's full name with its file system, as Spark reports the paths of files in it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(path).toString()
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     if path in _written:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
