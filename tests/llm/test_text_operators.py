@@ -307,6 +307,47 @@ def test_licences_amid_other_words_and_neighbouring_versions():
     assert matcher.licence("She lost her license on the way to the coast.")[0] < licenses.MIN_COSINE
 
 
+GNU_HEADER = """
+# {subject} is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {full} Public License as published by
+# the Free Software Foundation; either version {version} of the License, or
+# (at your option) any later version.
+#
+# It is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.
+"""
+
+
+@pytest.mark.parametrize("name,full,version", [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")])
+def test_usual_headers_of_related_licences(name, full, version):
+    matcher = licenses.Matcher(licenses.TEMPLATES, licenses.whole_texts())
+    header = GNU_HEADER.format(subject="This program", full=full, version=version)
+    assert matcher.licence(header)[1] == f"{name}-or-later"
+    assert matcher.licence("int main() { return 0; }\n" * 50 + header.replace("\n# ", " "))[1] == f"{name}-or-later"
+    only = header.replace("either version", "version").replace(
+        "of the License, or\n# (at your option) any later version.", "only.")
+    assert matcher.licence(only)[1] == name
+
+
+def test_whole_texts_identifiers_and_unknown_relatives():
+    whole = dict(licenses.whole_texts())
+    matcher = licenses.Matcher(licenses.TEMPLATES, licenses.whole_texts())
+    assert {name: matcher.licence(text)[1] for name, text in whole.items()} == {name: name for name in whole}
+    between = whole["MIT"] + whole["Apache-2.0"] * 2 + whole["MIT"]
+    assert matcher.licence(between)[1] in ("MIT", "Apache-2.0")
+    for text, name in {
+            "// SPDX-License-Identifier: MIT": "MIT",
+            "/* SPDX-License-Identifier: (GPL-2.0-only OR BSD-2-Clause) */": "GPL-2.0-only OR BSD-2-Clause",
+            "This program and the accompanying materials are made available under the terms of the Eclipse "
+            "Public License v1.0 which accompanies this distribution.": "EPL-1.0",
+            "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0"}.items():
+        assert matcher.licence(text)[1] == name
+    # No template has these versions or variants, so no relative is named instead.
+    for text in ("Licensed under CC BY-NC-ND 4.0.", "Licensed under the Apache License, Version 1.1."):
+        assert matcher.licence(text)[0] < licenses.MIN_COSINE
+
+
 def test_licences_come_from_the_nearest_directory(tree):
     found = {r["doc_id"]: (r["license"], r["via"], r["from_directory"])
              for r in licenses.scan(tree).collect()}
