@@ -7,9 +7,6 @@ a mixture, and a stopped run changes nothing.  Folders of earlier runs are left
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +16,7 @@ from flowlens.operators.labels import label_balance, truth_keys, with_labels
 from flowlens.plans.detectors import run_detector_benchmark
 from flowlens.plans.extraction import capture_status, write_flow_files
 from flowlens.schemas import FLOW_COLUMNS
-from flowlens.session import file_system, intermediates, stored
+from flowlens.session import current, intermediates, new_run_id, stored, switch_to
 from flowlens.sources.captures import read_capture_folder
 from flowlens.sources.flow_csv import read_flow_folder
 from flowlens.sources.ground_truth import read_attack_files
@@ -28,25 +25,9 @@ from flowlens.sources.ground_truth import read_attack_files
 ATTACK_FILE, RULE_FILE = "attack_records.csv", "app_rules.csv"
 
 
-def new_run(out: str) -> str:
-    """A folder for one run's results; names sort by time."""
-    return f"{out}/runs/{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-
-
-def publish(out: str, run: str) -> None:
-    """Make ``run`` the current results of ``out``."""
-    system, root = file_system(out)
-    partial = f"{root}/current.{uuid.uuid4().hex}"
-    with system.open_output_stream(partial) as file:
-        file.write(run.rsplit("/", 1)[-1].encode())
-    system.move(partial, f"{root}/current")
-
-
 def current_run(out: str) -> str:
     """The folder with the current results of ``out``."""
-    system, root = file_system(out)
-    with system.open_input_stream(f"{root}/current") as file:
-        return f"{out}/runs/{file.read().decode()}"
+    return f"{out}/runs/{current(out)}"
 
 
 def run_capture_load(spark: SparkSession, source: str, out: str) -> DataFrame:
@@ -92,30 +73,33 @@ def _judged(spark: SparkSession, flows: DataFrame, attacks: str, run: str) -> No
 
 def run_capture_extraction(spark: SparkSession, source: str, out: str, rules: str | None = None) -> DataFrame:
     """First half: captures below ``source`` to one flow CSV each, with a manifest."""
-    run = new_run(out)
+    run_id = new_run_id()
+    run = f"{out}/runs/{run_id}"
     with intermediates(spark):
         flows = _extracted(spark, source, rules or f"{source}/{RULE_FILE}", run)
-    publish(out, run)
+    switch_to(out, run_id)
     return flows
 
 
 def run_flow_analysis(spark: SparkSession, source: str, out: str, attacks: str | None = None) -> DataFrame:
     """Second half: flow CSV files below ``source`` to labelled flows, scores and a recommended model."""
-    run = new_run(out)
+    run_id = new_run_id()
+    run = f"{out}/runs/{run_id}"
     with intermediates(spark):
         rows = read_flow_folder(spark, source)[0].where(~F.col("source_file").isin(ATTACK_FILE, RULE_FILE))
         _judged(spark, stored(spark, rows.select("source_file", *FLOW_COLUMNS), "flows"),
                 attacks or f"{source}/{ATTACK_FILE}", run)
-    publish(out, run)
+    switch_to(out, run_id)
     return spark.read.parquet(f"{run}/labelled_flows")
 
 
 def run_analysis(spark: SparkSession, source: str, out: str, attacks: str | None = None,
                  rules: str | None = None) -> DataFrame:
     """Both halves; returns the labelled flow table."""
-    run = new_run(out)
+    run_id = new_run_id()
+    run = f"{out}/runs/{run_id}"
     with intermediates(spark):
         flows = _extracted(spark, source, rules or f"{source}/{RULE_FILE}", run)
         _judged(spark, flows, attacks or f"{source}/{ATTACK_FILE}", run)
-    publish(out, run)
+    switch_to(out, run_id)
     return spark.read.parquet(f"{run}/labelled_flows")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flowlens.operators import evaluate as ev
 from flowlens.operators import features as feat
 from flowlens.operators import splits as sp
+from flowlens.operators.drift import feature_drift
 from flowlens.operators.bayes import feature_ranges, holdout_task, nb_parameters, nb_predict, \
     rescale
 from flowlens.operators.hosts import with_fan
@@ -296,6 +297,24 @@ def score_new_flows(spark: SparkSession, folder: str) -> DataFrame:
     return score_flows(spark, _flows(spark, folder), new, _truth(spark, folder))
 
 
+def sensor_drift(spark: SparkSession, known_flows: DataFrame, new_flows: DataFrame,
+                 apps: list[str] | None = None) -> DataFrame:
+    """How far each feature of a new sensor's flows lies from the flows that detectors were trained on.
+
+    Fan values count both tables together, whatever the application.  See ``feature_drift``.
+    """
+    columns = [APP, "ip_src", "ip_dst", *[
+        c for c in FEATURE_COLUMNS if c not in ("fan_out_src", "fan_in_dst")]]
+    both = known_flows.select(F.lit(True).alias("known"), *columns).unionByName(
+        new_flows.select(F.lit(False).alias("known"), *columns))
+    return feature_drift(spark, sp.filter_applications(with_fan(both), apps), FEATURE_COLUMNS)
+
+
+def sensor_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Newly parsed CSV flows compared with all exported flows, by application and feature."""
+    return sensor_drift(spark, _flows(spark, folder), flow_csv_scan(read_table(spark, folder, "flow_lines")))
+
+
 def run_capture_detection(spark: SparkSession, train_flows: DataFrame, captured: DataFrame,
                           truth: DataFrame, out: str) -> DataFrame:
     """Score captured flows, write ``out/alerts``, and measure each detector.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Iterator
 
@@ -15,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from flowlens.operators import flows as fl
 from flowlens.schemas import CONVERSATION_KEY, FLOW_COLUMNS, FLOW_KEY, FLOW_TYPES
-from flowlens.session import file_system, run_folder, stored
+from flowlens.session import file_system, new_run_id, run_folder, stored
 from flowlens.sources.tables import read_table
 
 
@@ -178,7 +177,7 @@ def run_extraction(spark: SparkSession, packets: DataFrame, captures: DataFrame,
     run into the same folder replaces the captures' CSV files and returns its own flows only; ids of
     runs sort by time.
     """
-    run = f"run={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    run = f"run={new_run_id()}"
     flows = fl.export_columns(fl.build_flows(fl.capture_scan(packets, captures, dedupe=False),
                                              rules))
     flows.write.parquet(f"{out}/flow_table/{run}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -122,6 +123,29 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
 
 
+def new_run_id() -> str:
+    """A name for one run's folder; names sort by time."""
+    return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
+def switch_to(folder: str, name: str) -> None:
+    """Let the small file ``current`` in ``folder`` name what readers should use from now on."""
+    system, root = file_system(folder)
+    partial = f"{root}/current.{uuid.uuid4().hex}"
+    with system.open_output_stream(partial) as file:
+        file.write(name.encode())
+    system.move(partial, f"{root}/current")
+
+
+def current(folder: str) -> str | None:
+    """What ``switch_to`` named last; None if nothing yet."""
+    system, root = file_system(folder)
+    if system.get_file_info(f"{root}/current").type == fs.FileType.NotFound:
+        return None
+    with system.open_input_stream(f"{root}/current") as file:
+        return file.read().decode()
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """A folder's full name with its file system, as Spark reports the paths of files in it."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)

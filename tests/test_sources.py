@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowlens.plans import extraction, ingest
@@ -115,6 +116,27 @@ def test_merge_replaces_a_file_named_by_digits(spark, folder):
         ("007", 2)]
 
 
+def test_a_stopped_merge_changes_nothing(spark, folder, monkeypatch):
+    path = f"{run_folder(spark, 'merge')}/table"
+    rows = ingest.union_flows(spark, folder).limit(1)
+
+    def load(**files):
+        lines = spark.createDataFrame([(name, i) for name, n in files.items() for i in range(n)],
+                                      "source_file string, line_no long")
+        return rows.drop("source_file", "line_no").crossJoin(lines)
+
+    def counts(table):
+        return {r.source_file: r["count"] for r in table.groupBy("source_file").count().collect()}
+
+    assert counts(ingest.merge_flow_files(spark, path, load(a=3, b=2))) == {"a": 3, "b": 2}
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ingest, "switch_to", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest.merge_flow_files(spark, path, load(a=9, c=9))
+    assert counts(ingest.read_merged_flows(spark, path)) == {"a": 3, "b": 2}
+    assert counts(ingest.merge_flow_files(spark, path, load(b=1, c=4))) == {"a": 3, "b": 1, "c": 4}
+
+
 def test_changed_capture_without_flows_replaces_the_old_ones(spark, folder):
     out = run_folder(spark, "emptied")
     packets, captures, rules = (read_table(spark, folder, t) for t in (
