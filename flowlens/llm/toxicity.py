@@ -122,8 +122,8 @@ def score(docs: DataFrame, labels: DataFrame, train: Column, key: str = "doc_id"
     """(key, score) for every row of ``docs``: the calibrated probability of label 1.
 
     ``train`` is a condition on ``key`` choosing the labels to learn from; at most about
-    ``max_labelled`` of them are used, picked by a hash.  Three quarters of these fit the trees,
-    one quarter the calibration.
+    ``max_labelled`` of them are used, picked by a hash.  Three quarters of these give the
+    lexicon and fit the trees, one quarter the calibration.
     """
     spark = docs.sparkSession
     usable = labels.where(train & F.col(label).isNotNull()).groupBy(key).agg(
@@ -131,10 +131,11 @@ def score(docs: DataFrame, labels: DataFrame, train: Column, key: str = "doc_id"
     count = usable.count()
     draw = F.pmod(F.xxhash64(F.lit("toxicity sample"), F.col(key)), F.lit(1 << 20))
     picked = stored(spark, usable.where(draw < F.lit(int((1 << 20) * min(
-        1.0, max_labelled / max(count, 1))))), "labelled")
+        1.0, max_labelled / max(count, 1))))).withColumn(
+        "part", F.pmod(F.xxhash64(F.lit("calibration"), F.col(key)), F.lit(4))), "labelled")
     # The picked keys and labels are bounded by max_labelled, a few hundred kilobytes.
     texts = stored(spark, docs.select(key, F.col(text).alias("text")).join(
-        F.broadcast(picked), key).select("text", "toxic").repartition(8), "labelled-texts")
+        F.broadcast(picked.where("part > 0")), key).select("text", "toxic").repartition(8), "labelled-texts")
     lexicon = spark.sparkContext.broadcast(learn_lexicon(texts))
 
     @F.pandas_udf("array<double>")
@@ -145,8 +146,7 @@ def score(docs: DataFrame, labels: DataFrame, train: Column, key: str = "doc_id"
 
     figures = stored(spark, docs.select(key, features(F.col(text)).alias("figures")), "figures")
     rows = figures.withColumn("features", array_to_vector("figures"))
-    known = stored(spark, figures.join(F.broadcast(picked), key).withColumn(
-        "part", F.pmod(F.xxhash64(F.lit("calibration"), F.col(key)), F.lit(4))), "known")
+    known = stored(spark, figures.join(F.broadcast(picked), key), "known")
     known = known.withColumn("features", array_to_vector("figures"))
     fit, held = known.where("part > 0"), known.where("part = 0")
     classes = {r["toxic"] for r in fit.select("toxic").distinct().collect()}
