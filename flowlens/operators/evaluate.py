@@ -18,7 +18,7 @@ from flowlens.operators.bayes import all_tasks, feature_ranges, holdout_task, nb
 from flowlens.operators.features import apply_standard_scaler, feature_vector, \
     fit_standard_scaler
 from flowlens.operators.hosts import with_fan
-from flowlens.operators.knn import majority_vote, nearest_neighbours
+from flowlens.operators.knn import BLOCK_ROWS, majority_vote, nearest_neighbours
 from flowlens.operators.labels import truth_keys, with_labels
 from flowlens.operators.splits import kept_flows, stratified_split
 from flowlens.schemas import CLASS_NAMES, DEFAULT_FOLDS, DEFAULT_K, DEFAULT_SEED
@@ -93,7 +93,7 @@ def evaluation_rows(splits: DataFrame, schemes: tuple[str, ...] = SCHEMES) -> Da
 
 def predict(splits: DataFrame, models: tuple[str, ...] = MODELS, k: int = DEFAULT_K,
             folds: int = DEFAULT_FOLDS, schemes: tuple[str, ...] = SCHEMES,
-            block_rows: int = 2048) -> DataFrame:
+            block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per scored row and model: ``application_name, scheme, fold, model, flow_id, label,
     prediction``.  A model group without training rows predicts 0."""
     train = splits.where(F.col("split") == "train").select(

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators import evaluate as ev
+from flowlens.operators import knn
 from flowlens.operators import splits as sp
 from flowlens.operators.bayes import holdout_task, nb_parameters
 from flowlens.operators.knn import nearest_neighbours
 from flowlens.plans import detectors
 from flowlens.schemas import FEATURE_COLUMNS
+from flowlens.session import stored
 
 
 @pytest.fixture(scope="module")
@@ -194,6 +196,31 @@ def test_pruned_knn_matches_brute_force_on_awkward_groups(spark):
     assert qid + 1 not in mine
 
 
+def test_knn_stores_about_as_many_rows_as_it_is_given(spark, monkeypatch):
+    # Made-up points, enough for several leaves of the search tree.
+    rng = np.random.default_rng(11)
+    points = rng.normal(size=(6000, 4)).astype(np.float32)
+    rows = spark.createDataFrame([(i, "A", p.tolist(), i % 2) for i, p in enumerate(points)],
+                                 "id bigint, application_name string, features array<float>, label int")
+    written = []
+
+    def counted(session, table, name):
+        kept = stored(session, table, name)
+        written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(knn, "stored", counted)
+    got = knn.nearest_neighbours(
+        rows.where("id < 2000").select(F.col("id").alias("qid"), "application_name", "features"),
+        rows.where("id >= 2000").select(F.col("id").alias("tid"), "application_name", "features", "label")
+    ).orderBy("qid", "neighbour_rank").collect()
+    assert sum(written) <= 1.5 * len(points)
+    q, t = points[:2000].astype(np.float64), points[2000:].astype(np.float64)
+    far = sum((q[:, j:j + 1] - t[:, j]) ** 2 for j in range(4))
+    expect = np.argsort(far, axis=1, kind="stable")[:, :5] + 2000
+    assert [r.tid for r in got] == expect.ravel().tolist()
+
+
 def test_naive_bayes_matches_numpy(spark, split_rows):
     app = "HTTP"
     rows = [r for r in split_rows if r.application_name == app and r.split == "train"]
