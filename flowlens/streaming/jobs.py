@@ -14,25 +14,16 @@ from flowlens.functions.columns import safe_ratio
 from flowlens.operators.labels import ground_truth_scan, truth_keys
 from flowlens.schemas import KEY_COLUMNS
 from flowlens.session import run_folder
-from flowlens.sources.tables import read_table
+from flowlens.sources.tables import BATCH_BYTES, read_table, table_stream
 
 ALERT_COLUMNS = ["flow_id", "source_file", "first_timestamp", "ip_src", "port_src", "ip_dst",
                  "port_dst", "protocol", "application_name"]
 
 
-def flow_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """``flow_records`` as a file stream, with the schema of the stored table."""
-    base = folder.rstrip("/")
-    path = f"{base}/flow_records.parquet"
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hpath).isDirectory():
-        return reader.parquet(path)
-    # A table stored as a single file: stream its folder, admitting only that file.
-    return reader.option("pathGlobFilter", "flow_records.parquet").parquet(base)
+def flow_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1,
+                bytes_per_trigger: int | None = None) -> DataFrame:
+    """``flow_records`` as a file stream; see ``table_stream``."""
+    return table_stream(spark, folder, "flow_records", files_per_trigger, bytes_per_trigger)
 
 
 def run_attack_alerts(flows: DataFrame, keys: DataFrame, out: str) -> None:
@@ -50,7 +41,7 @@ def streaming_attack_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for exported flows matching a known attack key, from a stream of flows."""
     out = run_folder(spark, "streaming_attack_alerts")
     keys = truth_keys(ground_truth_scan(read_table(spark, folder, "attack_records")))
-    run_attack_alerts(flow_stream(spark, folder), keys, out)
+    run_attack_alerts(flow_stream(spark, folder, bytes_per_trigger=BATCH_BYTES), keys, out)
     return spark.read.parquet(f"{out}/alerts").select(*ALERT_COLUMNS)
 
 
@@ -88,7 +79,7 @@ def latest_fan_out(spark: SparkSession, out: str) -> DataFrame:
 def streaming_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     """Running fan-out per source from a stream of flows; returns the final counts."""
     out = run_folder(spark, "streaming_fan_out")
-    run_fan_out(flow_stream(spark, folder), out)
+    run_fan_out(flow_stream(spark, folder, bytes_per_trigger=BATCH_BYTES), out)
     return latest_fan_out(spark, out)
 
 
@@ -123,5 +114,5 @@ def streaming_label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Running label balance from a stream of flows; returns the final two rows."""
     out = run_folder(spark, "streaming_label_balance")
     keys = truth_keys(ground_truth_scan(read_table(spark, folder, "attack_records")))
-    run_label_balance(flow_stream(spark, folder), keys, out)
+    run_label_balance(flow_stream(spark, folder, bytes_per_trigger=BATCH_BYTES), keys, out)
     return balance_from_totals(spark, out)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators import hosts, labels
@@ -33,6 +34,25 @@ def test_running_fan_out_equals_batch(spark, folder):
                      collect_pandas(hosts.fan_out(read_table(spark, folder, "flow_records"))))
 
 
+def test_many_small_files_are_streamed_in_one_batch(spark, tmp_path):
+    # Made-up flows between a few addresses, in twelve files.
+    flows = spark.range(60).select((F.col("id") % 3).cast("string").alias("ip_src"),
+                                   (F.col("id") % 7).cast("string").alias("ip_dst"))
+    flows.repartition(12).write.parquet(str(tmp_path / "flow_records.parquet"))
+    batches = []
+
+    def seen(stream, out):
+        run(stream, out)
+        batches.extend(spark.read.parquet(f"{out}/updates").select("batch_id").distinct().collect())
+
+    run = jobs.run_fan_out
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jobs, "run_fan_out", seen)
+        got = jobs.streaming_fan_out(spark, str(tmp_path)).collect()
+    assert len(batches) == 1
+    assert sorted(map(tuple, got)) == [("0", 7), ("1", 7), ("2", 7)]
+
+
 def test_running_label_balance_equals_batch(spark, folder):
     got = jobs.streaming_label_balance(spark, folder)
     flows = read_table(spark, folder, "flow_records")
