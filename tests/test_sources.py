@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,18 @@ from flowlens.sources.tables import read_table
 LINES = "source_file string, line_no bigint, text string"
 
 
+def test_flow_csv_is_parsed_as_a_session_s_first_query(spark, tmp_path):
+    # Made-up lines; how Spark numbers columns differs in a fresh session.
+    spark.createDataFrame([("a.csv", 1, "ip_src,packets"), ("a.csv", 2, "10.0.0.1,3")], LINES).write.parquet(
+        str(tmp_path / "lines"))
+    code = ("import sys; from flowlens.session import build_session; "
+            "from flowlens.sources.flow_csv import flow_csv_scan; "
+            "print('rows', flow_csv_scan(build_session('local[1]').read.parquet(sys.argv[1])).count())")
+    run = subprocess.run([sys.executable, "-c", code, str(tmp_path / "lines")], capture_output=True, text=True,
+                         cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))), timeout=300)
+    assert "rows 1" in run.stdout, run.stderr[-2000:]
+
+
 def test_flow_csv_binds_by_name_and_isolates_bad_input(spark):
     # Made-up flow files: a reordered header, a quoted comma, a CR line end, a decimal port,
     # a short line, a bad number and a file whose header is junk.
