@@ -110,3 +110,40 @@ def test_flow_starts_follow_the_timeouts():
     got = np.flatnonzero(flow_starts(ts, 60_000, 120_000)).tolist()
     # Active cuts at 150 s and 300 s; 359,999 follows within 60 s; 420,000 is 60,001 later.
     assert got == [0, 3, 6, 8]
+
+
+def test_one_state_holds_many_conversations():
+    """Made-up frames: a's flow has gone idle, b's is cut after 120 s and its second part stays open."""
+    import pandas as pd
+    from flowlens.streaming.flow_assembly import _assembler
+
+    class State:
+        exists, value, timeout = False, None, None
+        get = property(lambda self: self.value)
+
+        def getCurrentWatermarkMs(self):
+            return 130_000
+
+        def update(self, value):
+            self.exists, self.value = True, value
+
+        def setTimeoutTimestamp(self, at):
+            self.timeout = at
+
+        def remove(self):
+            self.exists = False
+
+    times = {"a": [1_000, 2_000], "b": [5_000, 50_000, 90_000, 126_000]}
+    frames = pd.DataFrame([
+        {"capture_file": "x.pcap", "protocol": 6, "end_a_ip": name, "end_a_port": 1, "end_b_ip": "z",
+         "end_b_port": 2, "packet_no": at, "ts_ms": at, "from_a": True,
+         "length": 100, "tcp_flags": 2} for name in times for at in times[name]])
+    state = State()
+    got = pd.concat(_assembler(60_000, 120_000)((7,), iter([frames[3:], frames[:4]]), state))
+    assert sorted(zip(got["end_a_ip"], got["first_ms"], got["last_ms"], got["packets"])) == [
+        ("a", 1_000, 2_000, 2), ("b", 5_000, 90_000, 3)]
+    assert state.exists and state.timeout == 186_000
+    state.getCurrentWatermarkMs = lambda: 186_000
+    rest = pd.concat(_assembler(60_000, 120_000)((7,), iter([]), state))
+    assert rest[["end_a_ip", "first_ms", "packets"]].values.tolist() == [["b", 126_000, 1]]
+    assert not state.exists
