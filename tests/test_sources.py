@@ -196,3 +196,14 @@ def test_intermediate_tables_are_removed(spark):
         discard(first)
         assert second.count() == 3 and len(set(os.listdir(root)) - before) == 1
     assert set(os.listdir(root)) == before
+
+
+def test_only_first_lines_are_split_to_find_headers(spark):
+    from flowlens.sources.flow_csv import parse_flow_lines
+
+    lines = spark.createDataFrame([("a.csv", 1, "nothing,known"), ("a.csv", 2, "1,2")],
+                                  "source_file string, line_no bigint, text string")
+    unreadable = parse_flow_lines(lines)[2]
+    plan = unreadable._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan[plan.index("Aggregate"):]
+    assert [r.source_file for r in unreadable.collect()] == ["a.csv"]
