@@ -26,10 +26,18 @@ def flow_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1,
     return table_stream(spark, folder, "flow_records", files_per_trigger, bytes_per_trigger)
 
 
+def _joined_keys(keys: DataFrame) -> DataFrame:
+    """Attack keys for a join in every micro-batch.
+
+    Broadcasting them would send the whole list through the driver once for each micro-batch.
+    """
+    return keys.hint("shuffle_hash")
+
+
 def run_attack_alerts(flows: DataFrame, keys: DataFrame, out: str) -> None:
     """Append one alert per flow whose directed 5-tuple is a key; runs until the input is
     drained.  The file sink with its checkpoint makes alerts exactly-once across restarts."""
-    alerts = flows.join(keys.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi").select(
+    alerts = flows.join(_joined_keys(keys.select(*KEY_COLUMNS)), KEY_COLUMNS, "left_semi").select(
         *ALERT_COLUMNS)
     query = (alerts.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{out}/checkpoint")

@@ -147,3 +147,9 @@ def test_one_state_holds_many_conversations():
     rest = pd.concat(_assembler(60_000, 120_000)((7,), iter([]), state))
     assert rest[["end_a_ip", "first_ms", "packets"]].values.tolist() == [["b", 126_000, 1]]
     assert not state.exists
+
+
+def test_attack_keys_are_not_broadcast_for_each_batch(spark, folder):
+    flows = read_table(spark, folder, "flow_records")
+    joined = flows.join(jobs._joined_keys(_keys(spark, folder)), jobs.KEY_COLUMNS, "left_semi")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
