@@ -94,7 +94,7 @@ def streaming_fan_out(spark: SparkSession, folder: str) -> DataFrame:
 def run_label_balance(flows: DataFrame, keys: DataFrame, out: str) -> None:
     """Running attack and normal counts; each micro-batch replaces the stored totals."""
     marked = keys.select(*KEY_COLUMNS, F.lit(1).alias("label"))
-    labelled = flows.join(marked, KEY_COLUMNS, "left").select(
+    labelled = flows.join(_joined_keys(marked), KEY_COLUMNS, "left").select(
         F.coalesce("label", F.lit(0)).alias("label"))
     counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("flows"))
     query = (counts.writeStream.outputMode("complete")
