@@ -153,3 +153,21 @@ def test_attack_keys_are_not_broadcast_for_each_batch(spark, folder):
     flows = read_table(spark, folder, "flow_records")
     joined = flows.join(jobs._joined_keys(_keys(spark, folder)), jobs.KEY_COLUMNS, "left_semi")
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_frames_without_flags_count_as_in_batch_assembly(spark, tmp_path):
+    from flowlens.operators import flows as fl
+    from flowlens.streaming import flow_assembly as fa
+    from tests.conftest import data_dir
+
+    source = data_dir("sf0.001")
+    # Some frames lose their flags, which is made up for this test.
+    read_table(spark, source, "packet_records").where("packet_no < 300").withColumn("tcp_flags", F.when(
+        F.col("packet_no") % 3 > 0, F.col("tcp_flags"))).write.parquet(str(tmp_path / "packet_records.parquet"))
+    packets = read_table(spark, str(tmp_path), "packet_records")
+    captures, rules = (read_table(spark, source, t) for t in ("capture_files", "app_rules"))
+    out = run_folder(spark, "flagless-flows")
+    fa.run_stream(fa.frame_stream(spark, str(tmp_path)), captures, rules, out, "1 minute")
+    got = fa.close_remaining(spark, packets, captures, rules, out)
+    expected = fl.export_columns(fl.build_flows(fl.capture_scan(packets, captures), rules))
+    assert_same_rows(collect_pandas(got), collect_pandas(expected))
