@@ -49,7 +49,7 @@ BLOCK_ROWS = 1 << 16
 def _matrix(values: pd.Series) -> np.ndarray:
     if len(values) == 0:
         return np.zeros((0, 0))
-    return np.stack([np.asarray(v, dtype=np.float32) for v in values]).astype(np.float64)
+    return np.concatenate(values.to_list(), dtype=np.float32).reshape(len(values), -1).astype(np.float64)
 
 
 def _halved(points: np.ndarray, most: int, names: Iterator[int]):
@@ -118,8 +118,15 @@ class _Leaves:
         self.tree = _halved(points, LEAF_ROWS, count())
         leaf = _routed(self.tree, points)
         self.rows = np.split(np.argsort(leaf, kind="stable"), np.cumsum(np.bincount(leaf))[:-1])
-        self.low = np.array([points[r].min(axis=0) for r in self.rows])
-        self.high = np.array([points[r].max(axis=0) for r in self.rows])
+        self.root = self._boxed(self.tree)
+
+    def _boxed(self, node) -> tuple:
+        """(low, high, parts) of a tree's node: the box around its rows, and its two parts or its leaf."""
+        if isinstance(node, int):
+            points = self.points[self.rows[node]]
+            return points.min(axis=0), points.max(axis=0), node
+        parts = self._boxed(node[2]), self._boxed(node[3])
+        return np.minimum(parts[0][0], parts[1][0]), np.maximum(parts[0][1], parts[1][1]), parts
 
     def _close(self, leaf: int, q: np.ndarray, q_excl: np.ndarray, bound: np.ndarray, k: int):
         """(query, training row, distance) of all pairs that can be among the ``k`` nearest."""
@@ -163,26 +170,25 @@ class _Leaves:
         """Distances and row numbers of each query's ``k`` nearest rows within ``bound``.
 
         Missing ones have an infinite distance.  All queries that visit a leaf do so together: first
-        those that fall into it, then those whose bound reaches its box.
+        those that fall into it, then those whose bound reaches its box.  The latter are found on the way
+        down the tree, where each box turns away the queries that needn't see its parts.
         """
         state = (bound.copy(), np.full((len(q), k), np.inf),
                  np.full((len(q), k), len(self.points), dtype=np.int64))
         home = _routed(self.tree, q)
         for leaf, asks in _grouped(home):
             self._visit(leaf, asks, q, q_excl, state)
-        reached = [np.zeros((3, 0))]
-        for at in range(0, len(q), QUERY_CHUNK):
-            gaps = _gaps(q[at:at + QUERY_CHUNK], self.low, self.high)
-            wanted = _within(gaps, state[0][at:at + QUERY_CHUNK, None])
-            wanted[np.arange(len(gaps)), home[at:at + QUERY_CHUNK]] = False
-            rows, leaves = np.nonzero(wanted)
-            reached.append(np.stack([rows + at, leaves, gaps[rows, leaves]]))
-        asking, leaves, gaps = np.concatenate(reached, axis=1)
-        asking = asking.astype(np.int64)
-        for leaf, pairs in _grouped(leaves.astype(np.int64)):
-            pairs = pairs[_within(gaps[pairs], state[0][asking[pairs]])]
-            if len(pairs):
-                self._visit(leaf, asking[pairs], q, q_excl, state)
+        todo = [(self.root, np.arange(len(q)))]
+        while todo:
+            (low, high, parts), asks = todo.pop()
+            gaps = np.maximum(np.maximum(low - q[asks], q[asks] - high), 0)
+            asks = asks[_within(np.sqrt((gaps * gaps).sum(axis=1)), state[0][asks])]
+            if isinstance(parts, int):
+                asks = asks[home[asks] != parts]
+                if len(asks):
+                    self._visit(parts, asks, q, q_excl, state)
+            elif len(asks):
+                todo += [(part, asks) for part in parts]
         return state[1:]
 
 
@@ -299,8 +305,10 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int = 5,
                 out[rows] = _routed(trees.value[name], _matrix(features.iloc[rows]))
         return pd.Series(out)
 
-    copies = Window.partitionBy("group_key", "t_features", "t_excl").orderBy("tid")
-    t = t.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
+    # Rows are sorted by a hash first: comparing whole vectors takes several times as long.
+    copies = Window.partitionBy("_hash", "group_key", "t_features", "t_excl").orderBy("tid")
+    t = t.withColumn("_hash", F.xxhash64("t_features")).withColumn("_copy", F.row_number().over(copies)).where(
+        F.col("_copy") <= k).drop("_copy", "_hash")
     t = stored(spark, t.withColumn("cell", cell_of("group_key", "t_features")), "cells")
     first_row = t.select(F.size("t_features")).first()
     slots = [F.col("t_features")[i].cast("double") for i in range(first_row[0] if first_row else 0)]

@@ -221,6 +221,25 @@ def test_knn_stores_about_as_many_rows_as_it_is_given(spark, monkeypatch):
     assert [r.tid for r in got] == expect.ravel().tolist()
 
 
+def test_neighbour_search_compares_a_query_with_few_boxes(monkeypatch):
+    # Made-up points in at least 64 leaves.
+    rng = np.random.default_rng(5)
+    points, q = rng.random((1 << 15, 3)), rng.random((1000, 3))
+    compared, within = [], knn._within
+
+    def counted(gaps, bound):
+        compared.append(np.size(gaps))
+        return within(gaps, bound)
+
+    monkeypatch.setattr(knn, "_within", counted)
+    best, row = knn._Leaves(points, np.zeros(len(points), dtype=np.int64)).search(
+        q, np.full(len(q), -1), np.full(len(q), np.inf), 5)
+    assert sum(compared) < 40 * len(q)
+    far = sum((q[:, j:j + 1] - points[:, j]) ** 2 for j in range(3))
+    assert (row == np.argsort(far, axis=1, kind="stable")[:, :5]).all()
+    assert (best == np.sqrt(np.take_along_axis(far, row, axis=1))).all()
+
+
 def test_naive_bayes_matches_numpy(spark, split_rows):
     app = "HTTP"
     rows = [r for r in split_rows if r.application_name == app and r.split == "train"]
