@@ -17,7 +17,7 @@ from flowlens.operators.knn import majority_vote, nearest_neighbours
 from flowlens.operators.labels import ground_truth_scan, truth_keys, with_labels
 from flowlens.plans.extraction import extract_flows
 from flowlens.schemas import DEFAULT_K, FEATURE_COLUMNS
-from flowlens.session import run_folder, stored
+from flowlens.session import discard, intermediates, run_folder, stored
 from flowlens.sources.flow_csv import flow_csv_scan
 from flowlens.sources.tables import read_table
 
@@ -41,15 +41,17 @@ def _label_splits(spark: SparkSession, folder: str) -> DataFrame:
 def _splits(spark: SparkSession, folder: str) -> DataFrame:
     """Kept applications' labelled, standardised flows with split and fold, stored once for
     the stages of one job."""
-    return stored(spark, ev.detector_splits(spark, _flows(spark, folder), _truth(spark, folder)),
-                  "splits")
+    with intermediates(spark) as keep:
+        return keep(stored(spark, ev.detector_splits(spark, _flows(spark, folder), _truth(spark, folder)),
+                           "splits"))
 
 
 def _predictions(spark: SparkSession, folder: str, schemes: tuple[str, ...],
                  models: tuple[str, ...] = ev.MODELS) -> DataFrame:
     """Stored predictions of the given schemes and models."""
-    return stored(spark, ev.predict(_splits(spark, folder), models=models, schemes=schemes),
-                  "predictions")
+    with intermediates(spark) as keep:
+        return keep(stored(spark, ev.predict(_splits(spark, folder), models=models, schemes=schemes),
+                           "predictions"))
 
 
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,16 +161,20 @@ def knn_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def alarm_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Missed attacks against false alarms per number of attack neighbours that raise an alarm."""
-    rows = stored(spark, ev.detector_rows(spark, _flows(spark, folder), _truth(spark, folder)),
-                  "detector_rows")
-    # A flow is among its own nearest, so one more is searched and the flow itself left out.
-    near = nearest_neighbours(
-        rows.select(F.col("flow_id").alias("qid"), APP, "features"),
-        rows.select(F.col("flow_id").alias("tid"), APP, "features", "label"), k=DEFAULT_K + 1)
-    order = Window.partitionBy("qid").orderBy("neighbour_rank")
-    others = near.where(F.col("qid") != F.col("tid")).withColumn(
-        "nth", F.row_number().over(order)).where(F.col("nth") <= DEFAULT_K)
-    return ev.alarm_curve(others, rows)
+    with intermediates(spark) as keep:
+        rows = keep(stored(spark, ev.detector_rows(spark, _flows(spark, folder), _truth(spark, folder)),
+                           "detector_rows"))
+    with intermediates(spark) as keep:
+        # A flow is among its own nearest, so one more is searched and the flow itself left out.
+        near = nearest_neighbours(
+            rows.select(F.col("flow_id").alias("qid"), APP, "features"),
+            rows.select(F.col("flow_id").alias("tid"), APP, "features", "label"), k=DEFAULT_K + 1)
+        order = Window.partitionBy("qid").orderBy("neighbour_rank")
+        others = near.where(F.col("qid") != F.col("tid")).withColumn(
+            "nth", F.row_number().over(order)).where(F.col("nth") <= DEFAULT_K)
+        curve = keep(stored(spark, ev.alarm_curve(others, rows), "alarm_curve"))
+    discard(rows)
+    return curve
 
 
 def _holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,9 +233,11 @@ def run_detector_benchmark(spark: SparkSession, flows: DataFrame, truth: DataFra
     data rather than from the whole lineage.  Returns the stored scores.
     """
     sp.application_sizes(spark, flows).write.mode("overwrite").parquet(f"{out}/sizes")
-    ev.detector_splits(spark, flows, truth).write.mode("overwrite").parquet(f"{out}/splits")
+    with intermediates(spark):
+        ev.detector_splits(spark, flows, truth).write.mode("overwrite").parquet(f"{out}/splits")
     splits = spark.read.parquet(f"{out}/splits")
-    ev.predict(splits).write.mode("overwrite").parquet(f"{out}/predictions")
+    with intermediates(spark):
+        ev.predict(splits).write.mode("overwrite").parquet(f"{out}/predictions")
     preds = spark.read.parquet(f"{out}/predictions")
     ev.score(preds).write.mode("overwrite").parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")

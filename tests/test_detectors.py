@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from flowlens.operators.bayes import holdout_task, nb_parameters
 from flowlens.operators.knn import nearest_neighbours
 from flowlens.plans import detectors
 from flowlens.schemas import FEATURE_COLUMNS
-from flowlens.session import stored
+from flowlens.session import checkpoint_root, stored
 
 
 @pytest.fixture(scope="module")
@@ -240,6 +241,15 @@ def test_neighbour_search_compares_a_query_with_few_boxes(monkeypatch):
     assert (best == np.sqrt(np.take_along_axis(far, row, axis=1))).all()
 
 
+def test_alarm_curve_leaves_only_its_result_on_disk(spark, folder):
+    root = checkpoint_root(spark)
+    before = set(os.listdir(root))
+    curve = detectors.alarm_threshold_curve(spark, folder)
+    left = set(os.listdir(root)) - before
+    assert [name.rsplit("-", 1)[0] for name in left] == ["alarm_curve"]
+    assert curve.count() > 0
+
+
 def test_naive_bayes_matches_numpy(spark, split_rows):
     app = "HTTP"
     rows = [r for r in split_rows if r.application_name == app and r.split == "train"]
