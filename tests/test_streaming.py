@@ -149,6 +149,42 @@ def test_one_state_holds_many_conversations():
     assert not state.exists
 
 
+def test_frames_wait_unassembled_until_flows_can_be_final(monkeypatch):
+    """Made-up frames: without a watermark they are only kept, and walked once there is one."""
+    import pandas as pd
+    from flowlens.streaming import flow_assembly as fa
+
+    class State:
+        exists, watermark = False, 0
+        get = property(lambda self: self.value)
+
+        def getCurrentWatermarkMs(self):
+            return self.watermark
+
+        def update(self, value):
+            self.exists, self.value = True, value
+
+        def setTimeoutTimestamp(self, at):
+            self.timeout = at
+
+        def remove(self):
+            self.exists = False
+
+    walked, starts = [], fa.flow_starts
+    monkeypatch.setattr(fa, "flow_starts", lambda ts, *a: walked.append(len(ts)) or starts(ts, *a))
+    frames = pd.DataFrame([
+        {"capture_file": "x.pcap", "protocol": 6, "end_a_ip": "a", "end_a_port": 1, "end_b_ip": "z",
+         "end_b_port": 2, "packet_no": at, "ts_ms": at, "from_a": True, "length": 100,
+         "tcp_flags": 2} for at in (2_000, 1_000, 1_000)])
+    state = State()
+    assert list(fa._assembler(60_000, 120_000)((7,), iter([frames]), state)) == []
+    assert walked == [] and state.exists and state.timeout == 1_001
+    state.watermark = 62_000
+    got = pd.concat(fa._assembler(60_000, 120_000)((7,), iter([]), state))
+    assert got[["first_ms", "last_ms", "packets"]].values.tolist() == [[1_000, 2_000, 2]]
+    assert walked == [2] and not state.exists
+
+
 def test_attack_keys_are_not_broadcast_for_each_batch(spark, folder):
     flows = read_table(spark, folder, "flow_records")
     joined = flows.join(jobs._joined_keys(_keys(spark, folder)), jobs.KEY_COLUMNS, "left_semi")
