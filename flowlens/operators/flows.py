@@ -196,13 +196,17 @@ def _walkable(frames: DataFrame, idle_ms: int, active_ms: int, slab_ms: int) ->
         *WALK_KEY, "ts_ms", "packet_no")
 
 
-def _numbered(local: DataFrame, numbers: list[str]) -> DataFrame:
-    """Shift each slab's local ``numbers`` by those of the conversation's earlier slabs."""
+def _numbered(local: DataFrame, numbers: list[str], last: DataFrame | None = None) -> DataFrame:
+    """Shift each slab's local ``numbers`` by those of the conversation's earlier slabs.
+
+    ``last`` has by how much each slab shifts later ones; by default, by its highest numbers.
+    """
     before = Window.partitionBy(*CONVERSATION_KEY).orderBy("slab").rowsBetween(
         Window.unboundedPreceding, -1)
-    last = local.groupBy(*WALK_KEY).agg(*[F.max(c).alias(f"_{c}") for c in numbers])
+    if last is None:
+        last = local.groupBy(*WALK_KEY).agg(*[F.max(c).alias(c) for c in numbers])
     offsets = last.select(*WALK_KEY, *[
-        F.coalesce(F.sum(f"_{c}").over(before), F.lit(0)).alias(f"_{c}") for c in numbers])
+        F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}") for c in numbers])
     return local.join(offsets, WALK_KEY).withColumns({
         c: (F.col(c) + F.col(f"_{c}")).cast("int") for c in numbers}).drop(
         "slab", *[f"_{c}" for c in numbers])
@@ -210,22 +214,28 @@ def _numbered(local: DataFrame, numbers: list[str]) -> DataFrame:
 
 def idle_sessions(frames: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,
                   slab_ms: int = SLAB_MS) -> DataFrame:
-    """``capture_file, packet_no, session_no`` of distinct frames, by built-in windows only.
+    """``capture_file, packet_no, session_no`` of frames, copies dropped, by built-in windows only.
 
-    A session starts ``idle_ms`` or more after the conversation's previous frame.
+    A session starts ``idle_ms`` or more after the conversation's previous frame.  Frames are shuffled
+    once, by conversation and slab, and numbered within the slab; both the slabs' totals and the result
+    are made from there.
     """
-    keyed = with_conversation_key(frames)
-    going_on = slab_links(keyed, idle_ms, slab_ms).where("before IS NOT NULL").select(*WALK_KEY, "before")
-    placed = keyed.select(*CONVERSATION_KEY, F.floor(F.col("ts_ms") / slab_ms).alias("slab"), "packet_no",
-                          "ts_ms").join(going_on, WALK_KEY, "left")
+    placed = with_conversation_key(frames).select(
+        *CONVERSATION_KEY, F.floor(F.col("ts_ms") / slab_ms).alias("slab"), "packet_no", "ts_ms").where(
+        " AND ".join(f"{c} IS NOT NULL" for c in WALK_KEY)).repartition(*WALK_KEY)
     order = Window.partitionBy(*WALK_KEY).orderBy("ts_ms", "packet_no")
-    previous = F.coalesce(F.lag("ts_ms").over(order), F.col("before"))
-    starts = F.coalesce(F.col("ts_ms") - previous >= idle_ms, F.lit(True))
-    local = placed.withColumn("_start", starts.cast("int")).withColumn(
-        "session_no", F.sum("_start").over(order.rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)).cast("int"))
-    return _numbered(stored(frames.sparkSession, local.drop("_start", "ts_ms", "before"), "sessions"),
-                     ["session_no"]).select("capture_file", "packet_no", "session_no")
+    # Copies of a frame sort next to each other: the first is kept.
+    distinct = placed.withColumns({
+        "_copy": F.coalesce(F.lag("packet_no").over(order) == F.col("packet_no"), F.lit(False)),
+        "_start": F.coalesce(F.col("ts_ms") - F.lag("ts_ms").over(order) >= idle_ms, F.lit(True))}).where(
+        "NOT _copy")
+    local = distinct.withColumn("session_no", F.count_if("_start").over(order.rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)))
+    slabs = local.groupBy(*WALK_KEY).agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"),
+                                         F.max("session_no").alias("session_no"))
+    # A session that goes on in the next slab is counted there.
+    last = slab_links(slabs, idle_ms).withColumn("session_no", F.col("session_no") - F.col("onward").cast("int"))
+    return _numbered(local, ["session_no"], last).select("capture_file", "packet_no", "session_no")
 
 
 def assign_flows(frames: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS,

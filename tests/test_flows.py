@@ -211,3 +211,28 @@ def test_long_sessions_are_cut_alike_in_many_slabs(spark, monkeypatch, slab_ms):
     assert all(np.allclose([a.mean_piat_ms, a.stddev_piat_ms, a.stddev_ps],
                            [b.mean_piat_ms, b.stddev_piat_ms, b.stddev_ps]) and a[:9] == b[:9]
                for a, b in zip(found, walked.orderBy("port_dst", "flow_no").collect(), strict=True))
+
+
+@pytest.mark.parametrize("slab_ms", [50_000, 400_000, 3_600_000])
+def test_idle_sessions_are_numbered_over_slabs_and_frames_are_shuffled_once(spark, tmp_path, slab_ms):
+    # Made-up sessions; every third frame stands there three times, and some frames are not IP.
+    rows, expected = [], []
+    for port, kind in {80: "regular", 81: "unbroken", 82: "broken"}.items():
+        last, session = None, 0
+        for t in _session(kind, port):
+            session += last is None or t - last >= 60_000
+            last, number = t, len(rows) + 1
+            rows += [("c.pcap", number, _at(t), "10.0.0.1", "10.0.0.2", 1234, port, 6, 60, 16)] * (
+                3 if number % 3 == 0 else 1)
+            expected.append(("c.pcap", number, session))
+    rows += [("c.pcap", len(rows) + 1, _at(0), None, "10.0.0.2", None, None, 6, 60, None),
+             ("c.pcap", len(rows) + 2, _at(0), "10.0.0.1", "10.0.0.2", None, None, None, 60, None),
+             ("c.pcap", len(rows) + 3, _at(0), "10.0.0.1", "10.0.0.2", None, None, 1, 60, None)]
+    expected.append(("c.pcap", len(rows), 1))
+    spark.createDataFrame(rows, PACKET_SCHEMA).write.parquet(f"{tmp_path}/frames")
+    captures = spark.createDataFrame([("c.pcap", "a1b2c3d4", 1, 65535, 100, EPOCH)], CAPTURE_SCHEMA)
+    found = fl.idle_sessions(fl.capture_scan(spark.read.parquet(f"{tmp_path}/frames"), captures, dedupe=False),
+                             slab_ms=slab_ms)
+    assert sorted(map(tuple, found.collect())) == expected
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
