@@ -21,7 +21,7 @@ def fan_out(flows: DataFrame) -> DataFrame:
 
 def fan_in(flows: DataFrame) -> DataFrame:
     """``ip_dst, fan_in``: distinct non-NULL sources per non-NULL destination, over all flows."""
-    pairs = flows.where(F.col("ip_dst").isNotNull()).select("ip_dst", "ip_src").distinct()
+    pairs = flows.where(F.col("ip_dst").isNotNull()).select("ip_src", "ip_dst").distinct()
     return pairs.groupBy("ip_dst").agg(F.count("ip_src").alias("fan_in"))
 
 
@@ -34,7 +34,8 @@ def with_fan(flows: DataFrame, degrees_from: DataFrame | None = None) -> DataFra
     table and broadcasts it only when it is small, else keeps the shuffle join and splits the
     partition of a hot destination (skew join).
     """
-    base = flows if degrees_from is None else degrees_from
+    # A flow without both addresses counts for neither degree; without it, both use the same distinct pairs.
+    base = (flows if degrees_from is None else degrees_from).where("ip_src IS NOT NULL AND ip_dst IS NOT NULL")
     out_deg = fan_out(base).withColumnRenamed("fan_out", "fan_out_src")
     in_deg = fan_in(base).withColumnRenamed("fan_in", "fan_in_dst")
     return (flows.join(out_deg, "ip_src", "left").join(in_deg, "ip_dst", "left")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import evaluate as ev
 from flowlens.operators import features, hosts, incidents, splits
+from flowlens.operators.hosts import with_fan
 from flowlens.operators.knn import majority_vote
 from flowlens.plans.enrichment import vectorised_export
 from flowlens.sources.ground_truth import read_attack_files
@@ -40,6 +41,22 @@ def test_confusion_report_names_present_classes_only(spark):
                              ("B", "Normal", "Normal", 1)]
 
 
+def _scans(df):
+    """Times that a collected result read files."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0].count("FileScan")
+
+
+def test_fan_values_share_the_distinct_pairs(spark, tmp_path):
+    spark.createDataFrame([(1, "a", "x"), (2, "a", "y"), (3, "a", "y"), (4, "b", "y"), (5, "c", None),
+                           (6, None, "x"), (7, "a", None), (8, None, None), (4, "b", "y")],
+                          "flow_id long, ip_src string, ip_dst string").write.parquet(f"{tmp_path}/flows")
+    found = with_fan(spark.read.parquet(f"{tmp_path}/flows"))
+    assert _scans(found) == 2
+    assert _rows(found, "flow_id", "fan_out_src", "fan_in_dst") == [
+        (1, 2, 1), (2, 2, 2), (3, 2, 2), (4, 1, 2), (4, 1, 2), (5, 0, 0), (6, 0, 1), (7, 2, 0), (8, 0, 0)]
+
+
 def test_votes_and_alarm_thresholds(spark):
     near = spark.createDataFrame([(1, 1), (1, 0), (2, 1), (2, 1), (2, 0), (3, 0)],
                                  "qid long, neighbour_label int")
