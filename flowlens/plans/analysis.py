@@ -63,12 +63,13 @@ def _judged(spark: SparkSession, flows: DataFrame, attacks: str, run: str) -> No
     """Labelled flows, ``label_totals`` and the detectors' results below ``run``."""
     truth = stored(spark, read_attack_files(spark, attacks)[0], "attacks")
     with_labels(with_fan(flows), truth_keys(truth)).write.parquet(f"{run}/labelled_flows")
-    label_balance(spark.read.parquet(f"{run}/labelled_flows")).write.parquet(f"{run}/label_totals")
+    labelled = spark.read.parquet(f"{run}/labelled_flows")
+    label_balance(labelled).write.parquet(f"{run}/label_totals")
     name = flows.columns[0]
-    known = flows.withColumn("flow_id", F.xxhash64(
+    known = labelled.withColumn("flow_id", F.xxhash64(
         name, "protocol", "ip_src", "port_src", "ip_dst", "port_dst", "first_timestamp")).withColumnRenamed(
         name, "source_file")
-    run_detector_benchmark(spark, known, truth, f"{run}/detectors")
+    run_detector_benchmark(spark, known, None, f"{run}/detectors")
 
 
 def run_capture_extraction(spark: SparkSession, source: str, out: str, rules: str | None = None) -> DataFrame:

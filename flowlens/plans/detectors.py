@@ -223,10 +223,11 @@ def cv_fold_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ev.cv_fold_summary(cross_validate(spark, folder))
 
 
-def run_detector_benchmark(spark: SparkSession, flows: DataFrame, truth: DataFrame,
+def run_detector_benchmark(spark: SparkSession, flows: DataFrame, truth: DataFrame | None,
                            out: str) -> DataFrame:
     """Split, cross-validate, hold out, rank and recommend; every stage is written to ``out``.
 
+    ``truth`` is None if the flows have their fan degrees and labels already.
     Writes ``sizes`` (every modelled application and whether it was kept or skipped),
     ``splits``, ``predictions``, ``scores``, ``confusion_report``, ``model_comparison`` and
     ``recommendation``.  Each written table is read back, so later stages start from stored

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from flowlens.operators import evaluate as ev
 from flowlens.operators import features, hosts, incidents, splits
 from flowlens.operators.hosts import with_fan
 from flowlens.operators.knn import majority_vote
+from flowlens.operators.labels import ground_truth_scan, truth_keys, with_labels
 from flowlens.plans.enrichment import vectorised_export
 from flowlens.sources.ground_truth import read_attack_files
+from flowlens.sources.tables import read_table
 
 SCORES = ("application_name string, model string, tp long, fp long, fn long, tn long, "
           "accuracy double, f1 double")
@@ -47,6 +50,15 @@ def _scans(df):
     return df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0].count("FileScan")
 
 
+def test_confusion_report_reads_predictions_once_for_each_figure(spark, tmp_path):
+    spark.createDataFrame([("A", "nb", 0, 0), ("A", "nb", None, 1), ("B", "nb", 1, 1)],
+                          "application_name string, model string, label int, prediction int").write.parquet(
+        f"{tmp_path}/predictions")
+    report = ev.confusion_report(spark.read.parquet(f"{tmp_path}/predictions"))
+    assert _scans(report) == 3  # classes, cells and metrics
+    assert report.where("application_name = 'A' AND true_class IS NULL").count() == 3
+
+
 def test_fan_values_share_the_distinct_pairs(spark, tmp_path):
     spark.createDataFrame([(1, "a", "x"), (2, "a", "y"), (3, "a", "y"), (4, "b", "y"), (5, "c", None),
                            (6, None, "x"), (7, "a", None), (8, None, None), (4, "b", "y")],
@@ -57,6 +69,16 @@ def test_fan_values_share_the_distinct_pairs(spark, tmp_path):
         (1, 2, 1), (2, 2, 2), (3, 2, 2), (4, 1, 2), (4, 1, 2), (5, 0, 0), (6, 0, 1), (7, 2, 0), (8, 0, 0)]
 
 
+def test_detector_rows_take_fan_values_and_labels_that_flows_have(spark, folder):
+    flows, truth = read_table(spark, folder, "flow_records"), ground_truth_scan(
+        read_table(spark, folder, "attack_records"))
+    known = with_labels(with_fan(flows), truth_keys(truth))
+    found, expected = (_rows(ev.detector_rows(spark, *given), "flow_id", "application_name", "label", "features")
+                       for given in ((known, None), (flows, truth)))
+    assert [r[:3] for r in found] == [r[:3] for r in expected]
+    assert np.allclose([r[3] for r in found], [r[3] for r in expected], atol=1e-5)
+
+
 def test_votes_and_alarm_thresholds(spark):
     near = spark.createDataFrame([(1, 1), (1, 0), (2, 1), (2, 1), (2, 0), (3, 0)],
                                  "qid long, neighbour_label int")
